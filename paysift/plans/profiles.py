@@ -19,6 +19,95 @@ from paysift.schemas import STAFF_PROFILE
 from paysift.sources import fs
 from paysift.sources.parquet import parquet_write
 
+# DuckDB reference SQL over ``profile_lines``: the staff_profile rules written
+# out field by field (integer and floating grammars, Java-style trimming and
+# hexadecimal floating literals), as an independent statement of the loader.
+_INTEGER_RE = "[+-]?[0-9]+"
+_FLOAT_RE = (
+    r"[\x00-\x20]*[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)[\x00-\x20]*"
+)
+
+
+def _int_ok(f: str, sql_type: str) -> str:
+    return f"(regexp_full_match({f}, '{_INTEGER_RE}') AND TRY_CAST({f} AS {sql_type}) IS NOT NULL)"
+
+
+def _float_value(f: str, sql_type: str) -> str:
+    bare = rf"regexp_replace(regexp_replace({f}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[fFdD]$', '')"
+    hexadecimal = (
+        f"((coalesce(TRY_CAST('0x' || regexp_extract({bare}, '0[xX]([0-9a-fA-F]*)', 1) AS HUGEINT), 0)"
+        f" + coalesce(TRY_CAST('0x' || regexp_extract({bare}, '\\.([0-9a-fA-F]*)', 1) AS HUGEINT), 0)"
+        f" / pow(16, length(regexp_extract({bare}, '\\.([0-9a-fA-F]*)', 1))))"
+        f" * pow(2, CAST(regexp_extract({bare}, '[pP]([+-]?[0-9]+)', 1) AS INTEGER))"
+        f" * CASE WHEN starts_with({bare}, '-') THEN -1 ELSE 1 END)"
+    )
+    return (
+        f"CASE WHEN {f} = '' OR NOT regexp_full_match({f}, '{_FLOAT_RE}') THEN NULL "
+        f"WHEN regexp_matches({bare}, '0[xX]') THEN CAST({hexadecimal} AS {sql_type}) "
+        f"ELSE TRY_CAST({bare} AS {sql_type}) END"
+    )
+
+
+_PROFILE_CHECKS_SQL = f"""
+WITH split AS (
+  SELECT source_file, line_no, value,
+         CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS fields
+  FROM profile_lines WHERE length(value) > 0
+), judged AS (
+  SELECT *, CAST(len(fields) AS INTEGER) AS n_fields,
+    CASE WHEN len(fields) <> 7 THEN 'field_count'
+         WHEN fields[1] = '' OR NOT {_int_ok('fields[1]', 'INTEGER')} THEN 'employee_id'
+         WHEN fields[3] <> '' AND NOT {_int_ok('fields[3]', 'INTEGER')} THEN 'grade'
+         WHEN fields[4] <> '' AND NOT {_int_ok('fields[4]', 'BIGINT')} THEN 'badge_no'
+         WHEN fields[5] <> '' AND NOT regexp_full_match(fields[5], '{_FLOAT_RE}') THEN 'fte'
+         WHEN fields[6] <> '' AND NOT regexp_full_match(fields[6], '{_FLOAT_RE}') THEN 'hourly_rate'
+    END AS failure
+  FROM split
+), typed AS (
+  SELECT source_file, line_no, value, n_fields, failure,
+         CAST(nullif(fields[1], '') AS INTEGER) AS employee_id,
+         CASE WHEN fields[2] <> '' THEN lower(fields[2]) = 'true' END AS active,
+         CAST(nullif(fields[3], '') AS INTEGER) AS grade,
+         CAST(nullif(fields[4], '') AS BIGINT) AS badge_no,
+         {_float_value('fields[5]', 'FLOAT')} AS fte,
+         {_float_value('fields[6]', 'DOUBLE')} AS hourly_rate,
+         nullif(fields[7], '') AS title
+  FROM judged WHERE failure IS NULL
+)
+"""
+
+INVALID_PROFILE_LINES_SQL = (
+    _PROFILE_CHECKS_SQL
+    + "SELECT source_file, line_no, n_fields, CASE WHEN failure <> 'field_count' THEN failure END AS column "
+    + "FROM judged WHERE failure IS NOT NULL"
+)
+
+LOADED_PROFILES_SQL = (
+    _PROFILE_CHECKS_SQL
+    + "SELECT employee_id, active, grade, badge_no, fte, hourly_rate, title FROM typed"
+)
+
+PROFILES_CAST_TO_SCHEMA_SQL = (
+    _PROFILE_CHECKS_SQL
+    + """SELECT j.source_file, j.line_no, t.employee_id, t.active, t.grade, t.badge_no, t.fte, t.hourly_rate,
+       t.title, j.failure AS error
+FROM judged j LEFT JOIN typed t USING (source_file, line_no)
+WHERE j.n_fields = 7"""
+)
+
+PROFILE_FIELDS_EMPTY_AS_NULL_SQL = """
+WITH split AS (
+  SELECT source_file, line_no,
+         CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS fields
+  FROM profile_lines WHERE length(value) > 0
+)
+SELECT source_file, line_no, list_transform(fields, lambda x: nullif(x, '')) AS fields
+FROM split WHERE len(fields) = 7
+"""
+
 # DuckDB reference SQL over ``staff_profiles``.
 MAX_RATE_BY_GRADE_SQL = """
 SELECT grade, greatest(coalesce(max(hourly_rate) FILTER (WHERE NOT isnan(hourly_rate)), 0), 0)::DOUBLE AS max_rate

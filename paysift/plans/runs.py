@@ -22,7 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.plans.loader import LoadResult, csv_to_parquet
+from paysift.plans.loader import SALARY_LINE_CHECKS_SQL, LoadResult, csv_to_parquet
 from paysift.plans.salary import LABEL, max_salary_by_employee
 from paysift.operators.groups import global_max
 from paysift.schemas import MAX_SALARY_BY_EMPLOYEE, SALARY_QUERY_COLUMNS, require_columns
@@ -30,6 +30,23 @@ from paysift.sources import fs
 from paysift.sources.parquet import parquet_scan
 from paysift.sources.text import text_kv_write
 
+# DuckDB reference SQL over ``salary_lines``: the strict load followed by the
+# salary query.
+MAX_SALARY_FROM_LINES_SQL = (
+    SALARY_LINE_CHECKS_SQL
+    + """, loaded AS (
+  SELECT CAST(fields[1] AS INTEGER) AS employee_id, CAST(fields[2] AS INTEGER) AS department_id,
+         CAST(fields[3] AS INTEGER) AS salary
+  FROM judged
+  WHERE reason IS NULL AND source_file NOT IN (SELECT source_file FROM judged WHERE reason IS NOT NULL)
+), by_employee AS (
+  SELECT greatest(max(salary), 0) AS salary FROM loaded
+  GROUP BY employee_id HAVING min(department_id) = max(department_id)
+)
+SELECT 'MaxSalary' AS label, max(salary) AS max_salary FROM by_employee HAVING count(*) > 0
+"""
+)
+
 _MANIFEST = "_INPUT.json"
 _ATTEMPT = "attempt-"
 

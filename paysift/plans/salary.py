@@ -42,6 +42,8 @@ MAX_SALARY_SQL = (
     + "SELECT 'MaxSalary' AS label, max(salary) AS max_salary FROM by_employee HAVING count(*) > 0"
 )
 
+PER_EMPLOYEE_TEXT_LINES_SQL = _BY_EMPLOYEE_CTE + "SELECT concat(employee_id, chr(9), salary) AS value FROM by_employee"
+
 SINGLE_DEPARTMENT_SQL = """
 SELECT employee_id, min(department_id) AS department_id
 FROM salary_records GROUP BY employee_id

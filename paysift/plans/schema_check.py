@@ -22,6 +22,24 @@ SELECT schema_name, field_no, column_name, spark_type, nullable,
 FROM typed
 """
 
+STORED_VS_DECLARED_SALARY_SCHEMA_SQL = """
+WITH declared AS (
+  SELECT column_name,
+         CASE avro_type WHEN 'int' THEN 'int' WHEN 'long' THEN 'bigint' WHEN 'boolean' THEN 'boolean'
+                        WHEN 'float' THEN 'float' WHEN 'double' THEN 'double' WHEN 'string' THEN 'string'
+                        WHEN 'enum' THEN 'string' WHEN 'bytes' THEN 'binary' END AS declared_type
+  FROM schema_columns WHERE schema_name = 'employee_salary'
+), stored AS (
+  SELECT column_name,
+         CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'BOOLEAN' THEN 'boolean'
+                          WHEN 'FLOAT' THEN 'float' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                          WHEN 'BLOB' THEN 'binary' ELSE lower(column_type) END AS found_type
+  FROM (DESCRIBE salary_records)
+)
+SELECT d.column_name, d.declared_type, s.found_type, coalesce(s.found_type = d.declared_type, false) AS ok
+FROM declared d LEFT JOIN stored s USING (column_name)
+"""
+
 
 def resolve_declared_schema(schema_columns: DataFrame) -> DataFrame:
     """One row per declared field with its Spark type and whether its schema loads.
