@@ -91,9 +91,21 @@ def line_failure(fields: Column, schema: T.StructType) -> Column:
     return case.otherwise(F.lit(None).cast(_FAILURE))
 
 
+def with_failure(lines: DataFrame, failure: Column) -> DataFrame:
+    """Add the ``failure`` column, evaluated exactly once per line.
+
+    The column comes out of a one-row generator (``inline`` of a one-element
+    array). Were it a plain projection, the optimizer would inline it into any
+    filter on it above, re-running the split of the line once per field
+    check; a generator's output is not inlined, so the split happens once and
+    the checks stay in generated code.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(failure.alias("failure")))))
+
+
 def checked_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Non-empty lines with ``fields``, ``n_fields`` and ``failure`` under ``schema``."""
-    return with_fields(non_empty(lines)).withColumn("failure", line_failure(F.col("fields"), schema))
+    return with_failure(with_fields(non_empty(lines)), line_failure(F.col("fields"), schema))
 
 
 def typed_values(fields: Column, schema: T.StructType) -> list[Column]:

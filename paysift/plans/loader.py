@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysift.functions.csv_dialect import split_fields
-from paysift.operators.lines import checked_lines, line_failure, typed_columns
+from paysift.operators.lines import checked_lines, line_failure, typed_columns, with_failure, with_fields
 from paysift.schemas import EMPLOYEE_SALARY
 from paysift.sources import fs
 from paysift.sources.parquet import parquet_write
@@ -153,10 +152,9 @@ def rejected_files(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) ->
     lowest-numbered invalid line. One aggregation by file; a huge file
     collapses map-side to one partial row per input partition.
     """
-    judged = lines.select(
-        "source_file",
-        "line_no",
-        F.when(F.length("value") > 0, line_failure(split_fields("value"), schema)).alias("failure"),
+    judged = with_failure(
+        with_fields(lines.select("source_file", "line_no", "value")),
+        F.when(F.length("value") > 0, line_failure(F.col("fields"), schema)),
     )
     bad = F.col("failure").isNotNull()
     first = F.min(F.when(bad, F.struct(F.col("line_no"), F.col("failure.reason").alias("reason"))))
