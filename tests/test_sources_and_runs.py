@@ -129,3 +129,15 @@ def test_run_writes_no_line_when_nobody_is_kept(spark, scratch):
     out = os.path.join(scratch, "out")
     assert runs.run_max_salary(spark, src, os.path.join(scratch, "tmp"), out).collect() == []
     assert "".join(open(p).read() for p in glob.glob(os.path.join(out, "part-*"))) == ""
+
+
+def test_command_line_runs_the_salary_query(spark, scratch, capsys):
+    from paysift import cli
+
+    src = os.path.join(scratch, "es")
+    records(spark, [(423, 5, 45000), (535, 3, 65000), (423, 5, 55000), (535, 2, 65000)]).write.parquet(src)
+    out = os.path.join(scratch, "out")
+    assert cli.main(["max-salary", src, os.path.join(scratch, "tmp"), out, "--sep", " "]) == 0
+    assert capsys.readouterr().out.strip() == "MaxSalary 55000"
+    text = "".join(open(p).read() for p in glob.glob(os.path.join(out, "part-*")))
+    assert text == "MaxSalary 55000\n"
