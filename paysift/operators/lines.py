@@ -18,6 +18,7 @@ from paysift.functions.csv_dialect import field_count, is_numeric, parse_field,
 FIELD_COUNT = "field_count"
 EMPTY_FIELD = "empty_field"
 NOT_A_NUMBER = "not_a_number"
+REASONS = (FIELD_COUNT, EMPTY_FIELD, NOT_A_NUMBER)
 
 _FAILURE = T.StructType(
     [

@@ -28,7 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysift.operators.lines import checked_lines, line_failure, typed_columns, with_failure, with_fields
+from paysift.operators.lines import (
+    REASONS,
+    checked_lines,
+    line_failure,
+    non_empty,
+    typed_columns,
+    with_failure,
+    with_fields,
+)
 from paysift.schemas import EMPLOYEE_SALARY
 from paysift.sources import fs
 from paysift.sources.parquet import parquet_write
@@ -157,21 +165,29 @@ def rejected_files(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) ->
         F.when(F.length("value") > 0, line_failure(F.col("fields"), schema)),
     )
     bad = F.col("failure").isNotNull()
-    first = F.min(F.when(bad, F.struct(F.col("line_no"), F.col("failure.reason").alias("reason"))))
+    # The first bad line and its reason travel as one long, line_no * 4 + the
+    # reason's code, so the aggregate keeps fixed-width buffers and runs as a
+    # hash aggregate with map-side combine (a struct minimum would force a
+    # sort of every line by file).
+    codes = {reason: i + 1 for i, reason in enumerate(REASONS)}
+    code = F.lit(0)
+    for reason, value in codes.items():
+        code = F.when(F.col("failure.reason") == F.lit(reason), F.lit(value)).otherwise(code)
+    packed = F.col("line_no") * F.lit(4) + code
+    first = F.min(F.when(bad, packed)).alias("first")
+    reason_of = F.lit(None).cast("string")
+    for reason, value in codes.items():
+        reason_of = F.when(F.col("first") % 4 == F.lit(value), F.lit(reason)).otherwise(reason_of)
     return (
         judged.groupBy("source_file")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(bad).alias("n_invalid"),
-            first.alias("first"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(bad).alias("n_invalid"), first)
         .where(F.col("n_invalid") > 0)
         .select(
             "source_file",
             "n_lines",
             "n_invalid",
-            F.col("first.line_no").alias("first_bad_line"),
-            F.col("first.reason").alias("reason"),
+            F.floor(F.col("first") / F.lit(4)).cast("bigint").alias("first_bad_line"),
+            reason_of.alias("reason"),
         )
     )
 
@@ -194,6 +210,16 @@ def without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(keys, "source_file", "left_anti")
 
 
+def accepted_rows(lines: DataFrame, rejected: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) -> DataFrame:
+    """Typed rows of every non-empty line of the files not listed in ``rejected``.
+
+    Every line of an accepted file is valid, so the lines are only split and
+    converted here; the checks already ran when ``rejected`` was computed.
+    """
+    kept = without_files(non_empty(lines.select("source_file", "value")), rejected)
+    return with_fields(kept).select(*typed_columns(F.col("fields"), schema))
+
+
 @dataclass
 class LoadResult:
     """Where a load wrote its outputs, and those outputs read back."""
@@ -223,9 +249,7 @@ def csv_to_parquet(
             raise FileExistsError(f"output path already exists: {p}")
     rejected_files(lines, schema).write.mode("errorifexists").parquet(rejected_output)
     rejected = spark.read.parquet(rejected_output)
-    accepted = without_files(lines, rejected)
-    rows = salary_line_checks(accepted, schema).select(*typed_columns(F.col("fields"), schema))
-    parquet_write(rows, output, codec="snappy")
+    parquet_write(accepted_rows(lines, rejected, schema), output, codec="snappy")
     return LoadResult(spark.read.parquet(output), rejected, output, rejected_output)
 
 

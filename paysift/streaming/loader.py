@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paysift.operators.lines import typed_columns
-from paysift.plans.loader import rejected_files, salary_line_checks, without_files
+from paysift.plans.loader import accepted_rows, rejected_files
 from paysift.plans.profiles import profile_line_checks
 from paysift.schemas import EMPLOYEE_SALARY, STAFF_PROFILE
 from paysift.sources.lines import number_lines
@@ -93,9 +93,7 @@ def load_salary_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outp
     lines = _numbered(batch)
     try:
         rejected_path = write_batch(spark, rejected_files(lines, schema), rejected_output, batch_id)
-        accepted = without_files(lines, spark.read.parquet(rejected_path))
-        rows = salary_line_checks(accepted, schema).select(*typed_columns(F.col("fields"), schema))
-        write_batch(spark, rows, output, batch_id)
+        write_batch(spark, accepted_rows(lines, spark.read.parquet(rejected_path), schema), output, batch_id)
     finally:
         lines.unpersist()
 
