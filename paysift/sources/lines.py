@@ -29,7 +29,13 @@ def number_lines(raw: DataFrame) -> DataFrame:
     split; the per-split offsets form a table with one row per input split,
     joined back by broadcast while its checked size allows. Files never pass
     through one task whole, however large they are.
+
+    ``raw`` is checkpointed first, so the ids are computed once and both
+    passes see the same split layout (a re-scan could split files differently
+    when the cluster's size changes). A line whose split is missing from the
+    offsets fails the job rather than being dropped.
     """
+    raw = raw.checkpoint()
     blocks = raw.groupBy("source_file", "block_start").agg(
         F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n")
     )
@@ -41,8 +47,10 @@ def number_lines(raw: DataFrame) -> DataFrame:
     ).checkpoint()
     if blocks.count() <= BROADCAST_BLOCKS_LIMIT:
         blocks = F.broadcast(blocks)
+    numbered = raw.join(blocks, ["source_file", "block_start"], "left")
+    unmatched = F.raise_error(F.concat(F.lit("no line offset for a split of "), F.col("source_file")))
     return (
-        raw.join(blocks, ["source_file", "block_start"])
+        numbered.where(F.when(F.col("base").isNull(), unmatched).otherwise(F.lit(True)))
         .withColumn("line_no", F.col("rid") - F.col("base") + F.lit(1))
         .drop("rid", "base", "block_start")
     )
@@ -54,8 +62,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Columns: ``source_file`` (the file's path), ``line_no`` (1-based),
     ``arrived_at`` (the file's modification time) and ``value`` (the line
     without its terminator; LF, CRLF and CR all end a line). Large files are
-    split across tasks like any text scan. The counting pass is checkpointed,
-    so the session needs a checkpoint directory.
+    split across tasks like any text scan. The scan is checkpointed once (the
+    session needs a checkpoint directory on shared storage), then numbered.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),

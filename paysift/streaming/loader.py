@@ -83,8 +83,7 @@ def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 
 def _numbered(batch: DataFrame) -> DataFrame:
     """The batch's lines with exact per-file line numbers, kept for the batch's several passes."""
-    lines = number_lines(batch.withColumn("rid", F.monotonically_increasing_id()))
-    return lines.persist()
+    return number_lines(batch.withColumn("rid", F.monotonically_increasing_id())).persist()
 
 
 def load_salary_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, rejected_output: str,
