@@ -87,13 +87,14 @@ def build_per_employee(spark: SparkSession, es: DataFrame, tmp: str) -> str:
     return path
 
 
-def run_max_salary(spark: SparkSession, input_path: str, tmp: str, output: str, sep: str = "\t") -> DataFrame:
+def run_max_salary(spark: SparkSession, input_path: str, tmp: str | None, output: str, sep: str = "\t") -> DataFrame:
     """Run the salary query from Parquet to a one-line text result.
 
     1. Refuse an existing ``output`` before any work.
     2. Check the input's stored schema (employee_id, department_id and salary
        must exist as int) before reading rows.
-    3. Write (or reuse) the per-employee table under ``tmp`` as Parquet.
+    3. Write (or reuse) the per-employee table under ``tmp`` as Parquet; with
+       ``tmp=None`` the whole query runs as one plan without it.
     4. Write ``MaxSalary<sep><value>`` to ``output``; no line when no employee
        is kept.
 
@@ -103,9 +104,15 @@ def run_max_salary(spark: SparkSession, input_path: str, tmp: str, output: str,
     if fs.exists(spark, output):
         raise FileExistsError(f"output path already exists: {output}")
     es = parquet_scan(spark, input_path, SALARY_QUERY_COLUMNS)
-    per_employee_path = build_per_employee(spark, es, tmp)
-    per_employee = spark.read.parquet(per_employee_path)
-    require_columns(per_employee.schema, {f.name: f.dataType for f in MAX_SALARY_BY_EMPLOYEE.fields}, "per-employee table")
+    if tmp is None:
+        per_employee = max_salary_by_employee(es)
+    else:
+        per_employee = spark.read.parquet(build_per_employee(spark, es, tmp))
+        require_columns(
+            per_employee.schema,
+            {f.name: f.dataType for f in MAX_SALARY_BY_EMPLOYEE.fields},
+            "per-employee table",
+        )
     result = global_max(per_employee, "salary", label=LABEL, floor=0, alias="max_salary")
     text_kv_write(result, output, "label", "max_salary", sep)
     return result

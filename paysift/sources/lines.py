@@ -83,3 +83,8 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     no fields. Repeated lines keep their own rows.
     """
     return non_empty(lines).select("source_file", "line_no", split_fields("value").alias("fields"))
+
+
+def csv_scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`csv_scan` over raw export files: ``source_file``, ``line_no``, ``fields``."""
+    return csv_scan(read_text_lines(spark, path))

@@ -141,3 +141,18 @@ def test_command_line_runs_the_salary_query(spark, scratch, capsys):
     assert capsys.readouterr().out.strip() == "MaxSalary 55000"
     text = "".join(open(p).read() for p in glob.glob(os.path.join(out, "part-*")))
     assert text == "MaxSalary 55000\n"
+
+
+def test_run_without_temporary_folder_and_file_scan(spark, scratch):
+    from paysift.sources.lines import csv_scan_files
+
+    src = os.path.join(scratch, "es")
+    records(spark, [(1, 1, -3), (2, 1, 0)]).write.parquet(src)
+    out = os.path.join(scratch, "out")
+    assert [tuple(r) for r in runs.run_max_salary(spark, src, None, out).collect()] == [("MaxSalary", 0)]
+    assert "".join(open(p).read() for p in glob.glob(os.path.join(out, "part-*"))) == "MaxSalary\t0\n"
+    files = os.path.join(scratch, "files")
+    os.makedirs(files)
+    write(os.path.join(files, "x.csv"), "1,2,,\n\n,a\n")
+    got = sorted((r["line_no"], r["fields"]) for r in csv_scan_files(spark, files).collect())
+    assert got == [(1, ["1", "2"]), (3, ["", "a"])]
