@@ -44,7 +44,7 @@ from paysift.sources.parquet import parquet_write
 # Above this many rejected files the anti join shuffles instead of broadcasting.
 BROADCAST_REJECTED_FILES_LIMIT = 1_000_000
 
-# DuckDB reference SQL over the ``salary_lines`` view. ``line_checks`` gives, per
+# The same result in DuckDB SQL, over the ``salary_lines`` view. ``line_checks`` gives, per
 # non-empty line, its field count and the first failing field and reason.
 SALARY_LINE_CHECKS_SQL = """
 WITH split AS (

@@ -19,7 +19,7 @@ from paysift.schemas import STAFF_PROFILE
 from paysift.sources import fs
 from paysift.sources.parquet import parquet_write
 
-# DuckDB reference SQL over ``profile_lines``: the staff_profile rules written
+# The same result in DuckDB SQL, over ``profile_lines``: the staff_profile rules written
 # out field by field (integer and floating grammars, Java-style trimming and
 # hexadecimal floating literals), as an independent statement of the loader.
 _INTEGER_RE = "[+-]?[0-9]+"
@@ -108,7 +108,7 @@ SELECT source_file, line_no, list_transform(fields, lambda x: nullif(x, '')) AS
 FROM split WHERE len(fields) = 7
 """
 
-# DuckDB reference SQL over ``staff_profiles``.
+# The same result in DuckDB SQL, over ``staff_profiles``.
 MAX_RATE_BY_GRADE_SQL = """
 SELECT grade, greatest(coalesce(max(hourly_rate) FILTER (WHERE NOT isnan(hourly_rate)), 0), 0)::DOUBLE AS max_rate
 FROM staff_profiles WHERE grade IS NOT NULL GROUP BY grade

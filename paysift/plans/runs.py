@@ -30,7 +30,7 @@ from paysift.sources import fs
 from paysift.sources.parquet import parquet_scan
 from paysift.sources.text import text_kv_write
 
-# DuckDB reference SQL over ``salary_lines``: the strict load followed by the
+# The same result in DuckDB SQL, over ``salary_lines``: the strict load followed by the
 # salary query.
 MAX_SALARY_FROM_LINES_SQL = (
     SALARY_LINE_CHECKS_SQL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysift.schemas import SchemaError, spark_type_of
 
-# DuckDB reference SQL over ``schema_columns``.
+# The same result in DuckDB SQL, over ``schema_columns``.
 RESOLVED_DECLARED_SCHEMAS_SQL = """
 WITH typed AS (
   SELECT schema_name, field_no, column_name,

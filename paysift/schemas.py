@@ -111,7 +111,7 @@ def declared_schema(schema_columns: DataFrame, schema_name: str) -> T.StructType
     """Build the ``StructType`` of one declared schema from a schema-columns table.
 
     The table has one row per field (schema_name, field_no, column_name,
-    avro_type, nullable). Only the rows of one schema are brought to the driver,
+    avro_type, nullable). Only the rows of one schema are brought to the Spark driver,
     and their number is the schema's width. A schema holding a type the loader
     cannot convert is rejected here, before any line is read.
     """

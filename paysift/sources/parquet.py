@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from paysift.schemas import SALARY_QUERY_COLUMNS, require_columns
 
-# DuckDB reference SQL: the stored EmployeeSalary rows, every repeat kept.
+# The same result in DuckDB SQL: the stored EmployeeSalary rows, every repeat kept.
 EMPLOYEE_SALARY_ROWS_SQL = "SELECT employee_id, department_id, salary, timpestamp FROM salary_records"
 
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches it on the shared tables.
+"""Every query with a DuckDB statement of its result matches it on the shared tables.
 
 Each query runs as a job over a tables folder and is compared, as a multiset
 of rows with the same column names, with the DuckDB statement of the same
@@ -50,7 +50,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_statement(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     job, sql = CASES[name]
     df = job(spark, tables_dir)
