@@ -3,20 +3,29 @@
 Per-employee state is Spark's own streaming aggregation: ``min`` and ``max``
 of the department and ``max`` of the salary per employee, held in the state
 store (fault tolerant through the checkpoint folder, partitioned by employee,
-constant size per employee). Those three values only ever move one way, so
-the state after any prefix of the stream equals the batch aggregate of that
-prefix, whatever the batch sizes or row order. An employee is kept while
-``min = max``; once a second department appears it is gone for good.
-
-* :func:`start_max_salary_by_employee` appends, per micro-batch, the new state
-  of every employee that changed (update mode) to a changelog. A change with
-  ``kept = false`` is the removal of that employee.
-  :func:`current_max_salary_by_employee` folds the changelog into the current
-  per-employee table.
-* :func:`start_max_salary` writes the flagship result after every micro-batch
-  (complete mode over the per-employee state, reduced with one partial and
-  one final max). The value can fall when the top employee shows a second
-  department. :func:`current_max_salary` reads the latest one.
+constant size per employee, combined map-side so a hot employee is one row
+per partition before the shuffle). Those three values only ever move one
+way, so the state after any prefix of the stream equals the batch aggregate
+of that prefix, whatever the batch sizes or row order. An employee is kept
+while ``min = max``; once a second department appears it is gone for good.
+
+Each micro-batch (update mode) hands over the new state of every employee
+that changed, which is appended to a changelog. A change with
+``kept = false`` is the removal of that employee.
+
+* :func:`start_max_salary_by_employee` keeps only the changelog;
+  :func:`current_max_salary_by_employee` folds it into the per-employee table.
+* :func:`start_max_salary` also writes the flagship result after every
+  batch. It keeps a candidate table: every kept employee whose value is at
+  least a threshold (all kept employees while there are few). A kept
+  employee's value only rises and a removal is final, so after a batch the
+  candidates are the old ones minus the changed employees, plus the changed
+  employees that are kept at or above the threshold; the result is their
+  maximum, and it falls when the top employee is removed. When candidates
+  grow past twice :data:`TOP_CANDIDATES` the threshold rises to the value of
+  the ``TOP_CANDIDATES``-th best (ties kept); when every candidate has been
+  removed, the candidates are rebuilt from the whole changelog. Per batch the
+  work is proportional to the batch, not to the number of employees.
 """
 
 from __future__ import annotations
@@ -29,9 +38,15 @@ from pyspark.sql.streaming import StreamingQuery
 from paysift.operators.groups import global_max, require_not_null
 from paysift.plans.salary import LABEL
 from paysift.schemas import EMPLOYEE_SALARY, SALARY_QUERY_COLUMNS, require_columns
-from paysift.streaming.batches import read_committed, read_latest, write_batch
+from paysift.streaming.batches import committed_attempt, committed_batches, read_committed, read_latest, write_batch
 from paysift.streaming.loader import MAX_FILE_AGE, nullable
 
+# How many top kept employees the flagship stream keeps as candidates.
+TOP_CANDIDATES = 10_000
+
+# Candidate tables up to this many rows are broadcast when matched against a batch.
+BROADCAST_CANDIDATES_LIMIT = 2_000_000
+
 CHANGELOG_SCHEMA = T.StructType(
     [
         T.StructField("employee_id", T.IntegerType()),
@@ -43,6 +58,18 @@ CHANGELOG_SCHEMA = T.StructType(
     ]
 )
 
+# Candidates: kept employees and their value (the larger of 0 and their
+# highest salary). One extra row with a NULL employee carries the threshold
+# (NULL when every kept employee is a candidate) and, as its value, the number
+# of candidates.
+CANDIDATES_SCHEMA = T.StructType(
+    [
+        T.StructField("employee_id", T.IntegerType()),
+        T.StructField("value", T.IntegerType()),
+        T.StructField("threshold", T.IntegerType()),
+    ]
+)
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("label", T.StringType()),
@@ -75,26 +102,43 @@ def employee_state(records: DataFrame) -> DataFrame:
     )
 
 
-def _start(stream: DataFrame, mode: str, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def _changelog_rows(changed: DataFrame, batch_id: int) -> DataFrame:
+    return changed.select(
+        "employee_id", "department_lo", "department_hi", "top",
+        (F.col("department_lo") == F.col("department_hi")).alias("kept"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    )
+
+
 def start_max_salary_by_employee(spark: SparkSession, records: DataFrame, changelog: str, checkpoint: str,
                                  trigger: dict | None = None) -> StreamingQuery:
     """Keep the per-employee table current; append each batch's changes to ``changelog``."""
 
     def process(changed: DataFrame, batch_id: int) -> None:
-        out = changed.select(
-            "employee_id", "department_lo", "department_hi", "top",
-            (F.col("department_lo") == F.col("department_hi")).alias("kept"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        write_batch(spark, out, changelog, batch_id)
+        write_batch(spark, _changelog_rows(changed, batch_id), changelog, batch_id)
+
+    return _start(employee_state(records), process, checkpoint, trigger)
+
+
+def fold_changelog(log: DataFrame) -> DataFrame:
+    """Latest per-employee state from changelog rows.
 
-    return _start(employee_state(records), "update", process, checkpoint, trigger)
+    Every row holds an employee's whole state at that batch, and states only
+    move one way, so min/max over all rows is the latest state; replayed
+    batches fold to the same result.
+    """
+    return log.groupBy("employee_id").agg(
+        F.min("department_lo").alias("department_lo"),
+        F.max("department_hi").alias("department_hi"),
+        F.max("top").alias("top"),
+    )
 
 
 def per_employee_rows(state: DataFrame) -> DataFrame:
@@ -108,32 +152,110 @@ def per_employee_rows(state: DataFrame) -> DataFrame:
 
 
 def current_max_salary_by_employee(spark: SparkSession, changelog: str) -> DataFrame:
-    """The per-employee table as of the last committed batch.
+    """The per-employee table as of the last committed batch."""
+    return per_employee_rows(fold_changelog(read_committed(spark, changelog, CHANGELOG_SCHEMA)))
 
-    Every changelog row holds an employee's whole state at that batch, and
-    states only move one way, so folding all rows with min/max gives the
-    latest state; replayed batches fold to the same result.
-    """
-    log = read_committed(spark, changelog, CHANGELOG_SCHEMA)
-    state = log.groupBy("employee_id").agg(
-        F.min("department_lo").alias("department_lo"),
-        F.max("department_hi").alias("department_hi"),
-        F.max("top").alias("top"),
+
+def _kept_values(state: DataFrame) -> DataFrame:
+    return state.where(F.col("department_lo") == F.col("department_hi")).select(
+        "employee_id", F.greatest(F.col("top"), F.lit(0)).cast("int").alias("value")
     )
-    return per_employee_rows(state)
 
 
-def start_max_salary(spark: SparkSession, records: DataFrame, results: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Write the flagship result over all records seen so far after every batch."""
+def next_candidates(spark: SparkSession, changed: DataFrame, previous: DataFrame | None, changelog: str,
+                    k: int = TOP_CANDIDATES) -> DataFrame:
+    """The candidate table after one batch (see the module docstring).
+
+    ``changed`` is the batch's new per-employee states, ``previous`` the
+    candidate table after the batch before (None for the first batch), and
+    ``changelog`` the changelog folder already holding this batch.
+    """
+    threshold = None
+    members = spark.createDataFrame([], "employee_id int, value int")
+    n_members = 0
+    if previous is not None:
+        marker = previous.where(F.col("employee_id").isNull()).select("value", "threshold").collect()
+        if marker:
+            n_members, threshold = marker[0]["value"], marker[0]["threshold"]
+        members = previous.where(F.col("employee_id").isNotNull()).select("employee_id", "value")
+
+    changed_ids = changed.select("employee_id")
+    if n_members <= BROADCAST_CANDIDATES_LIMIT:
+        members_to_match = F.broadcast(members)
+    else:
+        members_to_match = members
+    touched = changed_ids.join(members_to_match.select("employee_id"), "employee_id", "left_semi")
+    fresh = _kept_values(changed)
+    if threshold is not None:
+        fresh = fresh.where(F.col("value") >= F.lit(threshold))
+    candidates = members.join(touched, "employee_id", "left_anti").unionByName(fresh).checkpoint()
+    n = candidates.count()
+
+    if n == 0 and threshold is not None:
+        # Every candidate was removed: rebuild from the whole changelog.
+        candidates = _kept_values(fold_changelog(read_committed(spark, changelog, CHANGELOG_SCHEMA))).checkpoint()
+        threshold = None
+        n = candidates.count()
+
+    if n > 2 * k:
+        best = candidates.orderBy(F.col("value").desc()).limit(k).agg(F.min("value").alias("t")).collect()
+        threshold = best[0]["t"]
+        candidates = candidates.where(F.col("value") >= F.lit(threshold)).checkpoint()
+        n = candidates.count()
+
+    marker_row = spark.createDataFrame([(None, n, threshold)], CANDIDATES_SCHEMA)
+    return candidates.select("employee_id", "value", F.lit(None).cast("int").alias("threshold")).unionByName(marker_row)
+
+
+def _previous(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
+    earlier = [path for b, path in committed_batches(spark, output) if b < batch_id]
+    return spark.read.schema(CANDIDATES_SCHEMA).parquet(earlier[-1]) if earlier else None
+
+
+def max_salary_batch(spark: SparkSession, changed: DataFrame, batch_id: int, output: str,
+                     k: int = TOP_CANDIDATES) -> None:
+    """Process one micro-batch of the flagship stream; a replayed batch does nothing twice."""
+    base = output.rstrip("/")
+    changes, candidates_dir, results = f"{base}/changes", f"{base}/candidates", f"{base}/result"
+    if committed_attempt(spark, results, batch_id):
+        return
+    # The batch is used several times; without caching, every use would run
+    # the source read, the shuffle and the state-store step again.
+    changed = changed.persist()
+    try:
+        write_batch(spark, _changelog_rows(changed, batch_id), changes, batch_id)
+        path = committed_attempt(spark, candidates_dir, batch_id)
+        if path is None:
+            nxt = next_candidates(spark, changed, _previous(spark, candidates_dir, batch_id), changes, k)
+            path = write_batch(spark, nxt, candidates_dir, batch_id)
+    finally:
+        changed.unpersist()
+    members = spark.read.schema(CANDIDATES_SCHEMA).parquet(path).where(F.col("employee_id").isNotNull())
+    result = global_max(members, "value", label=LABEL, floor=0, alias="max_salary")
+    write_batch(spark, result.withColumn("batch_id", F.lit(batch_id).cast("bigint")), results, batch_id)
+
+
+def start_max_salary(spark: SparkSession, records: DataFrame, output: str, checkpoint: str,
+                     trigger: dict | None = None, k: int = TOP_CANDIDATES) -> StreamingQuery:
+    """Write the flagship result over all records seen so far after every batch.
+
+    Under ``output``: ``changes`` (the per-employee changelog),
+    ``candidates`` and ``result`` (one row per batch, or none while no
+    employee is kept).
+    """
+    return _start(
+        employee_state(records),
+        lambda changed, batch_id: max_salary_batch(spark, changed, batch_id, output, k),
+        checkpoint,
+        trigger,
+    )
 
-    def process(state: DataFrame, batch_id: int) -> None:
-        result = global_max(per_employee_rows(state), "salary", label=LABEL, floor=0, alias="max_salary")
-        write_batch(spark, result.withColumn("batch_id", F.lit(batch_id).cast("bigint")), results, batch_id)
 
-    return _start(employee_state(records), "complete", process, checkpoint, trigger)
+def result_history(spark: SparkSession, output: str) -> DataFrame:
+    """The flagship result written after each committed batch."""
+    return read_committed(spark, f"{output.rstrip('/')}/result", RESULT_SCHEMA)
 
 
-def current_max_salary(spark: SparkSession, results: str) -> DataFrame:
+def current_max_salary(spark: SparkSession, output: str) -> DataFrame:
     """The flagship as of the last committed batch; no row when no employee is kept."""
-    return read_latest(spark, results, RESULT_SCHEMA).select("label", "max_salary")
+    return read_latest(spark, f"{output.rstrip('/')}/result", RESULT_SCHEMA).select("label", "max_salary")

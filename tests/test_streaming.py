@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
+
 from paysift.plans import loader, salary
 from paysift.plans.profiles import loadable_profiles
 from paysift.schemas import STAFF_PROFILE
@@ -118,10 +120,10 @@ CHUNKS = [
 ]
 
 
-def _land_chunks(spark, scratch, landing, upto, start=0):
+def _land_chunks(spark, scratch, landing, upto, start=0, chunks=CHUNKS):
     for i in range(start, upto):
         staging = os.path.join(scratch, f"chunk{i}")
-        records(spark, CHUNKS[i], partitions=1).write.parquet(staging)
+        records(spark, chunks[i], partitions=1).write.parquet(staging)
         for name in os.listdir(staging):
             if name.endswith(".parquet"):
                 os.link(os.path.join(staging, name), os.path.join(landing, f"chunk{i}.parquet"))
@@ -129,27 +131,43 @@ def _land_chunks(spark, scratch, landing, upto, start=0):
                 os.utime(os.path.join(landing, f"chunk{i}.parquet"), (stamp, stamp))
 
 
-def test_stream_max_salary_tracks_each_prefix(spark, scratch):
+@pytest.mark.parametrize("k", [10_000, 1])
+def test_stream_max_salary_tracks_each_prefix(spark, scratch, k):
+    """With k=1 the candidate threshold rises, and the last batch removes every
+    candidate, so the candidates are rebuilt from the changelog."""
+    chunks = CHUNKS + [[(5, 5, 1)]]
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     out, ckpt = os.path.join(scratch, "results"), os.path.join(scratch, "ckpt")
 
     def start():
         stream = stream_salary.salary_record_stream(spark, landing, max_files_per_trigger=1)
-        return stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE)
+        return stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, k=k)
 
-    _land_chunks(spark, scratch, landing, 2)
+    _land_chunks(spark, scratch, landing, 2, chunks=chunks)
     run(start())
-    _land_chunks(spark, scratch, landing, len(CHUNKS), start=2)
+    _land_chunks(spark, scratch, landing, len(chunks), start=2, chunks=chunks)
     run(start())
-    per_batch = {r["batch_id"]: r["max_salary"] for r in batches.read_committed(spark, out, stream_salary.RESULT_SCHEMA).collect()}
+    per_batch = {r["batch_id"]: r["max_salary"] for r in stream_salary.result_history(spark, out).collect()}
     prefixes = []
-    for i in range(len(CHUNKS)):
-        rows = [r for chunk in CHUNKS[: i + 1] for r in chunk]
+    for i in range(len(chunks)):
+        rows = [r for chunk in chunks[: i + 1] for r in chunk]
         prefixes.append(salary.max_salary(records(spark, rows)).collect()[0]["max_salary"])
-    assert [per_batch[b] for b in sorted(per_batch)] == prefixes == [100, 300, 200, 250, 250]
+    assert [per_batch[b] for b in sorted(per_batch)] == prefixes == [100, 300, 200, 250, 250, 50]
     final = stream_salary.current_max_salary(spark, out).collect()
-    assert [tuple(r) for r in final] == [("MaxSalary", 250)]
+    assert [tuple(r) for r in final] == [("MaxSalary", 50)]
+
+
+def test_stream_max_salary_writes_no_row_while_nobody_is_kept(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(scratch, "results"), os.path.join(scratch, "ckpt")
+    chunks = [[(1, 1, 10)], [(1, 2, 20)]]
+    _land_chunks(spark, scratch, landing, 2, chunks=chunks)
+    stream = stream_salary.salary_record_stream(spark, landing, max_files_per_trigger=1)
+    run(stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, k=1))
+    assert [r["max_salary"] for r in stream_salary.result_history(spark, out).orderBy("batch_id").collect()] == [10]
+    assert stream_salary.current_max_salary(spark, out).collect() == []
 
 
 def test_stream_per_employee_table_matches_batch(spark, scratch):
