@@ -13,8 +13,12 @@ Each micro-batch (update mode) hands over the new state of every employee
 that changed, which is appended to a changelog. A change with
 ``kept = false`` is the removal of that employee.
 
-* :func:`start_max_salary_by_employee` keeps only the changelog;
-  :func:`current_max_salary_by_employee` folds it into the per-employee table.
+Every :data:`COMPACT_EVERY` batches the folded state is written as a
+snapshot, so reading the current state folds the latest snapshot and the
+batches after it, never the whole history.
+
+* :func:`start_max_salary_by_employee` keeps the changelog and snapshots;
+  :func:`current_max_salary_by_employee` folds them into the per-employee table.
 * :func:`start_max_salary` also writes the flagship result after every
   batch. It keeps a candidate table: every kept employee whose value is at
   least a threshold (all kept employees while there are few). A kept
@@ -24,7 +28,7 @@ that changed, which is appended to a changelog. A change with
   maximum, and it falls when the top employee is removed. When candidates
   grow past twice :data:`TOP_CANDIDATES` the threshold rises to the value of
   the ``TOP_CANDIDATES``-th best (ties kept); when every candidate has been
-  removed, the candidates are rebuilt from the whole changelog. Per batch the
+  removed, the candidates are rebuilt from the current state. Per batch the
   work is proportional to the batch, not to the number of employees.
 """
 
@@ -44,6 +48,9 @@ from paysift.streaming.loader import MAX_FILE_AGE, nullable
 # How many top kept employees the flagship stream keeps as candidates.
 TOP_CANDIDATES = 10_000
 
+# Write a snapshot of the folded per-employee state after every this many batches.
+COMPACT_EVERY = 50
+
 # Candidate tables up to this many rows are broadcast when matched against a batch.
 BROADCAST_CANDIDATES_LIMIT = 2_000_000
 
@@ -117,12 +124,51 @@ def _changelog_rows(changed: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def start_max_salary_by_employee(spark: SparkSession, records: DataFrame, changelog: str, checkpoint: str,
-                                 trigger: dict | None = None) -> StreamingQuery:
-    """Keep the per-employee table current; append each batch's changes to ``changelog``."""
+STATE_COLUMNS = ["employee_id", "department_lo", "department_hi", "top"]
+
+
+def _folders(output: str) -> tuple[str, str]:
+    base = output.rstrip("/")
+    return f"{base}/changes", f"{base}/snapshots"
+
+
+def read_state(spark: SparkSession, output: str) -> DataFrame:
+    """Current per-employee state: the latest snapshot folded with the batches after it."""
+    changes, snapshots = _folders(output)
+    snaps = committed_batches(spark, snapshots)
+    upto = snaps[-1][0] if snaps else -1
+    recent = [path for b, path in committed_batches(spark, changes) if b > upto]
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(CHANGELOG_SCHEMA).parquet(snaps[-1][1]).select(*STATE_COLUMNS))
+    if recent:
+        parts.append(spark.read.schema(CHANGELOG_SCHEMA).parquet(*recent).select(*STATE_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], CHANGELOG_SCHEMA).select(*STATE_COLUMNS)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return fold_changelog(log)
+
+
+def _record_changes(spark: SparkSession, changed: DataFrame, batch_id: int, output: str,
+                    compact_every: int) -> None:
+    """Append the batch's changes; every ``compact_every`` batches also snapshot the state."""
+    changes, snapshots = _folders(output)
+    write_batch(spark, _changelog_rows(changed, batch_id), changes, batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0 and not committed_attempt(spark, snapshots, batch_id):
+        state = read_state(spark, output).select(
+            *STATE_COLUMNS,
+            (F.col("department_lo") == F.col("department_hi")).alias("kept"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        write_batch(spark, state, snapshots, batch_id)
+
+
+def start_max_salary_by_employee(spark: SparkSession, records: DataFrame, output: str, checkpoint: str,
+                                 trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep the per-employee table current under ``output`` (changes and snapshots)."""
 
     def process(changed: DataFrame, batch_id: int) -> None:
-        write_batch(spark, _changelog_rows(changed, batch_id), changelog, batch_id)
+        _record_changes(spark, changed, batch_id, output, compact_every)
 
     return _start(employee_state(records), process, checkpoint, trigger)
 
@@ -151,9 +197,15 @@ def per_employee_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def current_max_salary_by_employee(spark: SparkSession, changelog: str) -> DataFrame:
+def current_max_salary_by_employee(spark: SparkSession, output: str) -> DataFrame:
     """The per-employee table as of the last committed batch."""
-    return per_employee_rows(fold_changelog(read_committed(spark, changelog, CHANGELOG_SCHEMA)))
+    return per_employee_rows(read_state(spark, output))
+
+
+def removals(spark: SparkSession, output: str) -> DataFrame:
+    """Every change that removed an employee (a second department appeared)."""
+    changes, _ = _folders(output)
+    return read_committed(spark, changes, CHANGELOG_SCHEMA).where(~F.col("kept"))
 
 
 def _kept_values(state: DataFrame) -> DataFrame:
@@ -162,13 +214,13 @@ def _kept_values(state: DataFrame) -> DataFrame:
     )
 
 
-def next_candidates(spark: SparkSession, changed: DataFrame, previous: DataFrame | None, changelog: str,
+def next_candidates(spark: SparkSession, changed: DataFrame, previous: DataFrame | None, output: str,
                     k: int = TOP_CANDIDATES) -> DataFrame:
     """The candidate table after one batch (see the module docstring).
 
     ``changed`` is the batch's new per-employee states, ``previous`` the
     candidate table after the batch before (None for the first batch), and
-    ``changelog`` the changelog folder already holding this batch.
+    ``output`` the stream's folder, whose changes already hold this batch.
     """
     threshold = None
     members = spark.createDataFrame([], "employee_id int, value int")
@@ -192,8 +244,8 @@ def next_candidates(spark: SparkSession, changed: DataFrame, previous: DataFrame
     n = candidates.count()
 
     if n == 0 and threshold is not None:
-        # Every candidate was removed: rebuild from the whole changelog.
-        candidates = _kept_values(fold_changelog(read_committed(spark, changelog, CHANGELOG_SCHEMA))).checkpoint()
+        # Every candidate was removed: rebuild from the current state.
+        candidates = _kept_values(read_state(spark, output)).checkpoint()
         threshold = None
         n = candidates.count()
 
@@ -213,20 +265,20 @@ def _previous(spark: SparkSession, output: str, batch_id: int) -> DataFrame | No
 
 
 def max_salary_batch(spark: SparkSession, changed: DataFrame, batch_id: int, output: str,
-                     k: int = TOP_CANDIDATES) -> None:
+                     k: int = TOP_CANDIDATES, compact_every: int = COMPACT_EVERY) -> None:
     """Process one micro-batch of the flagship stream; a replayed batch does nothing twice."""
     base = output.rstrip("/")
-    changes, candidates_dir, results = f"{base}/changes", f"{base}/candidates", f"{base}/result"
+    candidates_dir, results = f"{base}/candidates", f"{base}/result"
     if committed_attempt(spark, results, batch_id):
         return
     # The batch is used several times; without caching, every use would run
     # the source read, the shuffle and the state-store step again.
     changed = changed.persist()
     try:
-        write_batch(spark, _changelog_rows(changed, batch_id), changes, batch_id)
+        _record_changes(spark, changed, batch_id, output, compact_every)
         path = committed_attempt(spark, candidates_dir, batch_id)
         if path is None:
-            nxt = next_candidates(spark, changed, _previous(spark, candidates_dir, batch_id), changes, k)
+            nxt = next_candidates(spark, changed, _previous(spark, candidates_dir, batch_id), output, k)
             path = write_batch(spark, nxt, candidates_dir, batch_id)
     finally:
         changed.unpersist()
@@ -236,16 +288,17 @@ def max_salary_batch(spark: SparkSession, changed: DataFrame, batch_id: int, out
 
 
 def start_max_salary(spark: SparkSession, records: DataFrame, output: str, checkpoint: str,
-                     trigger: dict | None = None, k: int = TOP_CANDIDATES) -> StreamingQuery:
+                     trigger: dict | None = None, k: int = TOP_CANDIDATES,
+                     compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Write the flagship result over all records seen so far after every batch.
 
-    Under ``output``: ``changes`` (the per-employee changelog),
+    Under ``output``: ``changes`` and ``snapshots`` (the per-employee state),
     ``candidates`` and ``result`` (one row per batch, or none while no
     employee is kept).
     """
     return _start(
         employee_state(records),
-        lambda changed, batch_id: max_salary_batch(spark, changed, batch_id, output, k),
+        lambda changed, batch_id: max_salary_batch(spark, changed, batch_id, output, k, compact_every),
         checkpoint,
         trigger,
     )

@@ -131,8 +131,8 @@ def _land_chunks(spark, scratch, landing, upto, start=0, chunks=CHUNKS):
                 os.utime(os.path.join(landing, f"chunk{i}.parquet"), (stamp, stamp))
 
 
-@pytest.mark.parametrize("k", [10_000, 1])
-def test_stream_max_salary_tracks_each_prefix(spark, scratch, k):
+@pytest.mark.parametrize("k,compact_every", [(10_000, 50), (1, 2)])
+def test_stream_max_salary_tracks_each_prefix(spark, scratch, k, compact_every):
     """With k=1 the candidate threshold rises, and the last batch removes every
     candidate, so the candidates are rebuilt from the changelog."""
     chunks = CHUNKS + [[(5, 5, 1)]]
@@ -142,7 +142,8 @@ def test_stream_max_salary_tracks_each_prefix(spark, scratch, k):
 
     def start():
         stream = stream_salary.salary_record_stream(spark, landing, max_files_per_trigger=1)
-        return stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, k=k)
+        return stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, k=k,
+                                              compact_every=compact_every)
 
     _land_chunks(spark, scratch, landing, 2, chunks=chunks)
     run(start())
@@ -170,14 +171,16 @@ def test_stream_max_salary_writes_no_row_while_nobody_is_kept(spark, scratch):
     assert stream_salary.current_max_salary(spark, out).collect() == []
 
 
-def test_stream_per_employee_table_matches_batch(spark, scratch):
+@pytest.mark.parametrize("compact_every", [50, 2])
+def test_stream_per_employee_table_matches_batch(spark, scratch, compact_every):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     out, ckpt = os.path.join(scratch, "changes"), os.path.join(scratch, "ckpt")
 
     def start():
         stream = stream_salary.salary_record_stream(spark, landing, max_files_per_trigger=2)
-        return stream_salary.start_max_salary_by_employee(spark, stream, out, ckpt, trigger=ONCE)
+        return stream_salary.start_max_salary_by_employee(spark, stream, out, ckpt, trigger=ONCE,
+                                                          compact_every=compact_every)
 
     _land_chunks(spark, scratch, landing, 3)
     run(start())
@@ -187,5 +190,5 @@ def test_stream_per_employee_table_matches_batch(spark, scratch):
     want = salary.max_salary_by_employee(records(spark, all_rows)).collect()
     got = stream_salary.current_max_salary_by_employee(spark, out).collect()
     assert bag(got) == bag(want) == bag([(2, 50), (0, 0), (5, 250)])
-    removals = batches.read_committed(spark, out, stream_salary.CHANGELOG_SCHEMA).where("NOT kept").collect()
-    assert sorted({r["employee_id"] for r in removals}) == [1, 4]
+    removed = stream_salary.removals(spark, out).collect()
+    assert sorted({r["employee_id"] for r in removed}) == [1, 4]
