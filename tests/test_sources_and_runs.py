@@ -156,3 +156,35 @@ def test_run_without_temporary_folder_and_file_scan(spark, scratch):
     write(os.path.join(files, "x.csv"), "1,2,,\n\n,a\n")
     got = sorted((r["line_no"], r["fields"]) for r in csv_scan_files(spark, files).collect())
     assert got == [(1, ["1", "2"]), (3, ["", "a"])]
+
+
+def test_command_line_loads_export_files(spark, scratch, capsys):
+    from paysift import cli
+
+    exports = os.path.join(scratch, "exports")
+    os.makedirs(exports)
+    write(os.path.join(exports, "ok.csv"), "1,1,10,5\n2,2,20,5\n\n")
+    write(os.path.join(exports, "bad.csv"), "3,3,30,5\n3,3,x,5\n\n")
+    rows, rejected = os.path.join(scratch, "rows"), os.path.join(scratch, "rejected")
+    assert cli.main(["load-salary", exports, rows, rejected]) == 0
+    assert bag(spark.read.parquet(rows).collect()) == bag([(1, 1, 10, 5), (2, 2, 20, 5)])
+    assert "bad.csv: line 2 not_a_number" in capsys.readouterr().err
+    q_rows, q_lines = os.path.join(scratch, "q_rows"), os.path.join(scratch, "q_lines")
+    assert cli.main(["load-salary", exports, q_rows, q_lines, "--quarantine"]) == 0
+    assert spark.read.parquet(q_rows).count() == 3
+    assert [(r["line_no"], r["reason"]) for r in spark.read.parquet(q_lines).collect()] == [(2, "not_a_number")]
+
+    profiles_dir = os.path.join(scratch, "profiles")
+    os.makedirs(profiles_dir)
+    write(os.path.join(profiles_dir, "p.csv"), "7,TRUE,3,99,0.5,12.5,Lead\n8,true,G7,1,1,1,x\n\n")
+    declared = os.path.join(scratch, "schema_columns")
+    spark.createDataFrame(
+        [("staff_profile", i, n, t, i > 0) for i, (n, t) in enumerate(
+            [("employee_id", "int"), ("active", "boolean"), ("grade", "int"), ("badge_no", "long"),
+             ("fte", "float"), ("hourly_rate", "double"), ("title", "string")])],
+        "schema_name string, field_no int, column_name string, avro_type string, nullable boolean",
+    ).write.parquet(declared)
+    p_rows, p_q = os.path.join(scratch, "p_rows"), os.path.join(scratch, "p_q")
+    assert cli.main(["load-profiles", profiles_dir, declared, p_rows, p_q]) == 0
+    assert [tuple(r) for r in spark.read.parquet(p_rows).collect()] == [(7, True, 3, 99, 0.5, 12.5, "Lead")]
+    assert [(r["line_no"], r["column"]) for r in spark.read.parquet(p_q).collect()] == [(2, "grade")]

@@ -6,6 +6,8 @@ import os
 import time
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from paysift.plans import loader, salary
 from paysift.plans.profiles import loadable_profiles
@@ -192,3 +194,30 @@ def test_stream_per_employee_table_matches_batch(spark, scratch, compact_every):
     assert bag(got) == bag(want) == bag([(2, 50), (0, 0), (5, 250)])
     removed = stream_salary.removals(spark, out).collect()
     assert sorted({r["employee_id"] for r in removed}) == [1, 4]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.integers(1, 6), st.integers(1, 3), st.integers(-50, 500)), min_size=1, max_size=24),
+    cuts=st.lists(st.integers(1, 23), max_size=3),
+    k=st.integers(1, 3),
+)
+def test_stream_max_salary_any_batching(spark, rows, cuts, k):
+    """Random rows cut into random batches: after every batch the streamed
+    value equals the batch query over the rows seen so far."""
+    import tempfile
+
+    scratch = tempfile.mkdtemp(prefix="stream-prop-")
+    bounds = sorted({c for c in cuts if c < len(rows)})
+    chunks = [rows[a:b] for a, b in zip([0] + bounds, bounds + [len(rows)])]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _land_chunks(spark, scratch, landing, len(chunks), chunks=chunks)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    stream = stream_salary.salary_record_stream(spark, landing, max_files_per_trigger=1)
+    run(stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, k=k, compact_every=2))
+    history = {r["batch_id"]: r["max_salary"] for r in stream_salary.result_history(spark, out).collect()}
+    for i in range(len(chunks)):
+        seen = [r for c in chunks[: i + 1] for r in c]
+        want = salary.max_salary(records(spark, seen)).collect()
+        assert history.get(i) == (want[0]["max_salary"] if want else None)
