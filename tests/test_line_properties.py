@@ -113,3 +113,31 @@ def test_resolve_marks_whole_schema_unusable(spark):
     got = {(r["schema_name"], r["field_no"]): (r["spark_type"], r["usable"])
            for r in schema_check.resolve_declared_schema(cols).collect()}
     assert got == {("s", 0): ("bigint", False), ("s", 1): (None, False), ("t", 0): ("string", True)}
+
+
+int32 = st.integers(*INT_RANGE)
+int64 = st.integers(*LONG_RANGE)
+
+
+def spell(n: int, plus: bool, zeros: int) -> str:
+    sign = "-" if n < 0 else ("+" if plus else "")
+    return sign + "0" * zeros + str(abs(n))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(int32, int32, int32, int64), min_size=1, max_size=20),
+    plus=st.booleans(),
+    zeros=st.integers(0, 3),
+    trailing=st.integers(0, 2),
+)
+def test_valid_rows_survive_a_text_round_trip(spark, rows, plus, zeros, trailing):
+    values = [",".join(spell(v, plus, zeros) for v in r) + "," * trailing for r in rows] + [""]
+    parsed = loader.parse_valid_lines(lines_df(spark, values)).collect()
+    assert sorted(tuple(r) for r in parsed) == sorted(rows)
+
+
+def test_quarantine_load_has_no_shuffle(spark, tables):
+    lines = jobs.table(spark, tables, "salary_lines")
+    assert "Exchange" not in _plan(loader.parse_valid_lines(lines))
+    assert "Exchange" not in _plan(loader.validate_salary_lines(lines))
