@@ -221,3 +221,20 @@ def test_stream_max_salary_any_batching(spark, rows, cuts, k):
         seen = [r for c in chunks[: i + 1] for r in c]
         want = salary.max_salary(records(spark, seen)).collect()
         assert history.get(i) == (want[0]["max_salary"] if want else None)
+
+
+def test_stream_line_numbers_exact_when_a_file_spans_many_splits(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    values = [f"{i},true,1,1,1,1,title {i}" if i % 97 else f"{i},true,G{i},1,1,1,x" for i in range(1, 4001)]
+    land(landing, "big.csv", "\n".join(values) + "\n\n")
+    out, quarantine, ckpt = (os.path.join(scratch, n) for n in ("rows", "q", "ckpt"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        run(stream_loader.start_profile_loader(spark, landing, out, quarantine, ckpt, trigger=ONCE))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = sorted((r["line_no"], r["column"]) for r in stream_loader.quarantined_lines(spark, quarantine).collect())
+    assert got == [(i, "grade") for i in range(97, 4001, 97)]
+    assert stream_loader.loaded_rows(spark, out, STAFF_PROFILE).count() == 4000 - len(got)
