@@ -147,6 +147,11 @@ def rejected_salary_files(spark: SparkSession, tables: str) -> DataFrame:
     return loader.rejected_files(table(spark, tables, SALARY_LINES))
 
 
+def salary_load_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """One-row audit of loading the salary export lines."""
+    return loader.load_summary(table(spark, tables, SALARY_LINES))
+
+
 # --- loads -------------------------------------------------------------------
 
 def csv_to_parquet(spark: SparkSession, tables: str) -> DataFrame:

@@ -44,7 +44,7 @@ from paysift.sources.parquet import parquet_write
 # Above this many rejected files the anti join shuffles instead of broadcasting.
 BROADCAST_REJECTED_FILES_LIMIT = 1_000_000
 
-# The same result in DuckDB SQL, over the ``salary_lines`` view. ``line_checks`` gives, per
+# The same results in DuckDB SQL, over the ``salary_lines`` view. ``judged`` gives, per
 # non-empty line, its field count and the first failing field and reason.
 SALARY_LINE_CHECKS_SQL = """
 WITH split AS (
@@ -109,6 +109,38 @@ LOADED_SALARY_ROWS_SQL = (
 
 VALID_SALARY_ROWS_SQL = SALARY_LINE_CHECKS_SQL + _TYPED_VALID_ROWS
 
+SALARY_LOAD_SUMMARY_SQL = (
+    SALARY_LINE_CHECKS_SQL
+    + """, per_file AS (
+  SELECT source_file, count(*) AS n_lines, count(*) FILTER (WHERE length(value) = 0) AS n_empty
+  FROM salary_lines GROUP BY source_file
+), judged_per_file AS (
+  SELECT source_file,
+         count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+         count(*) FILTER (WHERE reason = 'field_count') AS n_field_count,
+         count(*) FILTER (WHERE reason = 'empty_field') AS n_empty_field,
+         count(*) FILTER (WHERE reason = 'not_a_number') AS n_not_a_number
+  FROM judged GROUP BY source_file
+), files AS (
+  SELECT p.source_file, p.n_lines, p.n_empty, coalesce(j.n_valid, 0) AS n_valid,
+         coalesce(j.n_field_count, 0) AS n_field_count, coalesce(j.n_empty_field, 0) AS n_empty_field,
+         coalesce(j.n_not_a_number, 0) AS n_not_a_number
+  FROM per_file p LEFT JOIN judged_per_file j USING (source_file)
+)
+SELECT count(*)::BIGINT AS n_files,
+       coalesce(sum(n_lines), 0)::BIGINT AS n_lines,
+       coalesce(sum(n_empty), 0)::BIGINT AS n_empty,
+       coalesce(sum(n_valid), 0)::BIGINT AS n_valid,
+       coalesce(sum(n_field_count), 0)::BIGINT AS n_field_count,
+       coalesce(sum(n_empty_field), 0)::BIGINT AS n_empty_field,
+       coalesce(sum(n_not_a_number), 0)::BIGINT AS n_not_a_number,
+       count(*) FILTER (WHERE n_field_count + n_empty_field + n_not_a_number > 0)::BIGINT AS n_rejected_files,
+       coalesce(sum(n_valid) FILTER (WHERE n_field_count + n_empty_field + n_not_a_number = 0), 0)::BIGINT
+         AS n_loaded_rows
+FROM files
+"""
+)
+
 SALARY_LINE_FIELDS_SQL = """
 SELECT source_file, line_no,
        CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
@@ -192,6 +224,36 @@ def rejected_files(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) ->
     )
 
 
+def load_summary(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) -> DataFrame:
+    """One-row audit of a salary export load, exactly one row even for no input.
+
+    Files and lines; empty and valid lines; invalid lines by reason; files the
+    strict policy rejects and the rows it loads. A per-file aggregate then a
+    global one, both with fixed-width buffers combined map-side.
+    """
+    judged = with_failure(
+        with_fields(lines.select("source_file", "value")),
+        F.when(F.length("value") > 0, line_failure(F.col("fields"), schema)),
+    )
+    reason = F.col("failure.reason")
+    by_reason = [F.count_if(reason == F.lit(r)).alias(f"n_{r}") for r in REASONS]
+    per_file = judged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.length("value") == 0).alias("n_empty"),
+        F.count_if((F.length("value") > 0) & F.col("failure").isNull()).alias("n_valid"),
+        *by_reason,
+    )
+    invalid = sum((F.col(f"n_{r}") for r in REASONS), F.lit(0))
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ["n_lines", "n_empty", "n_valid"] + [f"n_{r}" for r in REASONS]]
+    return per_file.agg(
+        F.count(F.lit(1)).alias("n_files"),
+        *totals,
+        F.count_if(invalid > 0).alias("n_rejected_files"),
+        F.coalesce(F.sum(F.when(invalid == 0, F.col("n_valid"))), F.lit(0)).cast("bigint").alias("n_loaded_rows"),
+    )
+
+
 def parse_valid_lines(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) -> DataFrame:
     """The typed rows of every valid non-empty line, whatever else its file holds."""
     checked = salary_line_checks(lines, schema)

@@ -196,3 +196,11 @@ def test_profile_schema_binds_by_position(spark):
     rows = converted(spark, ["12, Lead ,3,4,0.5,1.5, Lead "], STAFF_PROFILE)
     # " Lead " is not "true": false. Title keeps its spaces.
     assert rows == [(12, False, 3, 4, 0.5, 1.5, " Lead ", None)]
+
+
+def test_load_summary_counts(spark):
+    summary = loader.load_summary(_files_table(spark, FILES)).collect()
+    assert [tuple(r) for r in summary] == [(4, 17, 4, 6, 2, 2, 3, 3, 3)]
+    assert summary[0].asDict()["n_loaded_rows"] == 3
+    empty = loader.load_summary(_files_table(spark, {})).collect()
+    assert [tuple(r) for r in empty] == [(0,) * 9]
