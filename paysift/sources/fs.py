@@ -6,6 +6,7 @@ local). Only metadata and tiny marker files pass through the Spark driver.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,16 +65,20 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint directory.
 
     On a cluster this is a shared, reliable location (``spark.checkpoint.dir``)
-    that every executor can reach; it is never a machine-local folder.
+    that every executor can reach, and it must be set. Only a local-mode
+    session without one gets a fresh temporary folder, since there the driver
+    and the executors share one machine.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a shared folder before running jobs that stage data"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint directory: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a shared folder before running jobs that stage data"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="paysift-checkpoints-"))
+        d = sc.getCheckpointDir()
     return str(d).rstrip("/")
 
 

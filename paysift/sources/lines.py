@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.operators.lines import non_empty
+from paysift.sources import fs
 from paysift.functions.csv_dialect import split_fields
 
 # Above this many input blocks the block table is joined by a shuffle instead
@@ -35,6 +36,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     when the cluster's size changes). A line whose split is missing from the
     offsets fails the job rather than being dropped.
     """
+    fs.work_dir(raw.sparkSession)
     raw = raw.checkpoint()
     blocks = raw.groupBy("source_file", "block_start").agg(
         F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n")

@@ -42,6 +42,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paysift.operators.groups import global_max, require_not_null
 from paysift.plans.salary import LABEL
 from paysift.schemas import EMPLOYEE_SALARY, SALARY_QUERY_COLUMNS, require_columns
+from paysift.sources.fs import work_dir
 from paysift.streaming.batches import committed_attempt, committed_batches, read_committed, read_latest, write_batch
 from paysift.streaming.loader import MAX_FILE_AGE, nullable
 
@@ -222,6 +223,7 @@ def next_candidates(spark: SparkSession, changed: DataFrame, previous: DataFrame
     candidate table after the batch before (None for the first batch), and
     ``output`` the stream's folder, whose changes already hold this batch.
     """
+    work_dir(spark)
     threshold = None
     members = spark.createDataFrame([], "employee_id int, value int")
     n_members = 0
