@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paysift.operators.groups import global_max, require_not_null
+from paysift.operators.groups import require_not_null
 from paysift.plans.salary import LABEL
 from paysift.schemas import EMPLOYEE_SALARY, SALARY_QUERY_COLUMNS, require_columns
 from paysift.sources.fs import work_dir
@@ -216,12 +216,13 @@ def _kept_values(state: DataFrame) -> DataFrame:
 
 
 def next_candidates(spark: SparkSession, changed: DataFrame, previous: DataFrame | None, output: str,
-                    k: int = TOP_CANDIDATES) -> DataFrame:
-    """The candidate table after one batch (see the module docstring).
+                    k: int = TOP_CANDIDATES) -> tuple[DataFrame, int | None]:
+    """The candidate table after one batch (see the module docstring) and its best value.
 
     ``changed`` is the batch's new per-employee states, ``previous`` the
     candidate table after the batch before (None for the first batch), and
     ``output`` the stream's folder, whose changes already hold this batch.
+    The best value is None when no employee is kept.
     """
     work_dir(spark)
     threshold = None
@@ -233,32 +234,34 @@ def next_candidates(spark: SparkSession, changed: DataFrame, previous: DataFrame
             n_members, threshold = marker[0]["value"], marker[0]["threshold"]
         members = previous.where(F.col("employee_id").isNotNull()).select("employee_id", "value")
 
-    changed_ids = changed.select("employee_id")
     if n_members <= BROADCAST_CANDIDATES_LIMIT:
         members_to_match = F.broadcast(members)
     else:
         members_to_match = members
-    touched = changed_ids.join(members_to_match.select("employee_id"), "employee_id", "left_semi")
+    touched = changed.select("employee_id").join(members_to_match.select("employee_id"), "employee_id", "left_semi")
     fresh = _kept_values(changed)
     if threshold is not None:
         fresh = fresh.where(F.col("value") >= F.lit(threshold))
     candidates = members.join(touched, "employee_id", "left_anti").unionByName(fresh).checkpoint()
-    n = candidates.count()
+    stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("best")).collect()[0]
+    n, best = stats["n"], stats["best"]
 
     if n == 0 and threshold is not None:
         # Every candidate was removed: rebuild from the current state.
         candidates = _kept_values(read_state(spark, output)).checkpoint()
         threshold = None
-        n = candidates.count()
+        stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("best")).collect()[0]
+        n, best = stats["n"], stats["best"]
 
     if n > 2 * k:
-        best = candidates.orderBy(F.col("value").desc()).limit(k).agg(F.min("value").alias("t")).collect()
-        threshold = best[0]["t"]
-        candidates = candidates.where(F.col("value") >= F.lit(threshold)).checkpoint()
-        n = candidates.count()
+        ranked = candidates.orderBy(F.col("value").desc()).limit(k)
+        threshold = ranked.agg(F.min("value").alias("t")).collect()[0]["t"]
+        # Ties at the threshold stay; n remains an upper bound of the size.
+        candidates = candidates.where(F.col("value") >= F.lit(threshold))
 
     marker_row = spark.createDataFrame([(None, n, threshold)], CANDIDATES_SCHEMA)
-    return candidates.select("employee_id", "value", F.lit(None).cast("int").alias("threshold")).unionByName(marker_row)
+    table = candidates.select("employee_id", "value", F.lit(None).cast("int").alias("threshold")).unionByName(marker_row)
+    return table, best
 
 
 def _previous(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
@@ -280,13 +283,16 @@ def max_salary_batch(spark: SparkSession, changed: DataFrame, batch_id: int, out
         _record_changes(spark, changed, batch_id, output, compact_every)
         path = committed_attempt(spark, candidates_dir, batch_id)
         if path is None:
-            nxt = next_candidates(spark, changed, _previous(spark, candidates_dir, batch_id), output, k)
-            path = write_batch(spark, nxt, candidates_dir, batch_id)
+            table, best = next_candidates(spark, changed, _previous(spark, candidates_dir, batch_id), output, k)
+            write_batch(spark, table, candidates_dir, batch_id)
+        else:
+            members = spark.read.schema(CANDIDATES_SCHEMA).parquet(path).where(F.col("employee_id").isNotNull())
+            best = members.agg(F.max("value").alias("best")).collect()[0]["best"]
     finally:
         changed.unpersist()
-    members = spark.read.schema(CANDIDATES_SCHEMA).parquet(path).where(F.col("employee_id").isNotNull())
-    result = global_max(members, "value", label=LABEL, floor=0, alias="max_salary")
-    write_batch(spark, result.withColumn("batch_id", F.lit(batch_id).cast("bigint")), results, batch_id)
+    # Values are already floored at 0; no kept employee means no row.
+    rows = [] if best is None else [(LABEL, int(best), batch_id)]
+    write_batch(spark, spark.createDataFrame(rows, RESULT_SCHEMA).coalesce(1), results, batch_id)
 
 
 def start_max_salary(spark: SparkSession, records: DataFrame, output: str, checkpoint: str,
