@@ -71,8 +71,9 @@ def main(argv: list[str] | None = None) -> int:
             loader.csv_to_parquet_quarantine(spark, lines, args.output, args.rejected)
         else:
             result = loader.csv_to_parquet(spark, lines, args.output, args.rejected)
-            for row in result.rejected.collect():
-                print(f"rejected {row['source_file']}: line {row['first_bad_line']} {row['reason']}", file=sys.stderr)
+            n = result.rejected.count()
+            if n:
+                print(f"{n} rejected file(s); report with first bad line and reason: {args.rejected}", file=sys.stderr)
     elif args.command == "load-profiles":
         schema = declared_schema(spark.read.parquet(args.schema_columns), "staff_profile")
         profiles.load_staff_profiles(spark, read_text_lines(spark, args.source), schema, args.output, args.quarantine)

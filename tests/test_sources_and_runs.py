@@ -168,7 +168,10 @@ def test_command_line_loads_export_files(spark, scratch, capsys):
     rows, rejected = os.path.join(scratch, "rows"), os.path.join(scratch, "rejected")
     assert cli.main(["load-salary", exports, rows, rejected]) == 0
     assert bag(spark.read.parquet(rows).collect()) == bag([(1, 1, 10, 5), (2, 2, 20, 5)])
-    assert "bad.csv: line 2 not_a_number" in capsys.readouterr().err
+    assert "1 rejected file(s)" in capsys.readouterr().err
+    report = [(os.path.basename(r["source_file"]), r["first_bad_line"], r["reason"])
+              for r in spark.read.parquet(rejected).collect()]
+    assert report == [("bad.csv", 2, "not_a_number")]
     q_rows, q_lines = os.path.join(scratch, "q_rows"), os.path.join(scratch, "q_lines")
     assert cli.main(["load-salary", exports, q_rows, q_lines, "--quarantine"]) == 0
     assert spark.read.parquet(q_rows).count() == 3
