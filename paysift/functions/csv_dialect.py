@@ -53,7 +53,7 @@ def split_fields(value: Column | str) -> Column:
     A line made only of commas gives an empty array; leading and inner empty
     fields are kept.
     """
-    trimmed = F.regexp_replace(_col(value), r",+\z", "")
+    trimmed = F.rtrim(_col(value), F.lit(","))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, ",", -1)
     )
