@@ -151,3 +151,19 @@ def cast_to_schema(lines: DataFrame, schema: T.StructType) -> DataFrame:
         *[F.when(ok, v).alias(f.name) for v, f in zip(typed_values(F.col("fields"), schema), schema.fields)],
         F.col("failure.column").alias("error"),
     )
+
+
+def require_conversion(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Typed rows of every non-empty line, failing the job on the first line that does not load.
+
+    The error names the file, the line number, the reason and the column.
+    Use :func:`cast_to_schema` to mark such lines instead.
+    """
+    checked = checked_lines(lines, schema)
+    message = F.format_string(
+        "line %d of %s does not load: %s in %s (%s)",
+        F.col("line_no"), F.col("source_file"), F.col("failure.reason"),
+        F.coalesce(F.col("failure.column"), F.lit("field count")), F.col("value"),
+    )
+    guarded = checked.where(F.when(F.col("failure").isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+    return guarded.select(*typed_columns(F.col("fields"), schema))

@@ -204,3 +204,12 @@ def test_load_summary_counts(spark):
     assert summary[0].asDict()["n_loaded_rows"] == 3
     empty = loader.load_summary(_files_table(spark, {})).collect()
     assert [tuple(r) for r in empty] == [(0,) * 9]
+
+
+def test_require_conversion_fails_on_first_bad_line(spark):
+    from paysift.operators.lines import require_conversion
+
+    ok = require_conversion(lines_df(spark, ["1,2,3,4", "", "+5,6,7,8,"]), EMPLOYEE_SALARY).collect()
+    assert sorted(tuple(r) for r in ok) == [(1, 2, 3, 4), (5, 6, 7, 8)]
+    with pytest.raises(PySparkException, match="line 2 of exports/test.csv does not load: not_a_number in salary"):
+        require_conversion(lines_df(spark, ["1,2,3,4", "1,2,x,4"]), EMPLOYEE_SALARY).collect()
