@@ -61,38 +61,46 @@ def max_salary(spark: SparkSession, tables: str, sep: str = "\t") -> DataFrame:
 
 
 def max_salary_by_department(spark: SparkSession, tables: str) -> DataFrame:
+    """Per department: the highest single-department salary and how many kept employees it has."""
     return salary.max_salary_by_department(salary_records(spark, tables))
 
 
 def multi_department_employees(spark: SparkSession, tables: str) -> DataFrame:
+    """The employees the salary query drops, with their department and row counts."""
     return salary.multi_department_employees(salary_records(spark, tables))
 
 
 def max_salary_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """The salary query per UTC calendar year; timestamps outside 1970-9999 are ignored."""
     return salary.max_salary_by_year(salary_records(spark, tables))
 
 
 def max_salary_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """One-row audit: rows, employees, kept employees, maxima with and without the filter."""
     return salary.max_salary_summary(salary_records(spark, tables))
 
 
 # --- generic operators applied to the salary table ---------------------------
 
 def project_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """The salary query's three columns, every row, failing on a NULL in any of them."""
     return groups.project_columns(salary_records(spark, tables), "employee_id", "department_id", "salary")
 
 
 def single_valued_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Employees whose rows all carry one department, with that department."""
     es = groups.require_not_null(salary_records(spark, tables), "employee_id", "department_id")
     return groups.single_valued_groups(es, "employee_id", "department_id")
 
 
 def max_by_key(spark: SparkSession, tables: str) -> DataFrame:
+    """Highest salary per employee over all departments, floored at 0."""
     es = groups.require_not_null(salary_records(spark, tables), "employee_id", "salary")
     return groups.max_by_key(es, "employee_id", "salary", floor=0)
 
 
 def global_max(spark: SparkSession, tables: str) -> DataFrame:
+    """Highest salary over the whole table, floored at 0, labelled MaxSalary; no row when empty."""
     es = groups.require_not_null(salary_records(spark, tables), "salary")
     return groups.global_max(es, "salary", label=salary.LABEL, floor=0, alias="max_salary")
 
@@ -100,6 +108,7 @@ def global_max(spark: SparkSession, tables: str) -> DataFrame:
 # --- sources and sinks -------------------------------------------------------
 
 def parquet_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """The salary table as stored, after checking its schema holds the query columns as int."""
     return salary_records(spark, tables)
 
 
@@ -118,32 +127,39 @@ def text_kv_write(spark: SparkSession, tables: str, sep: str = "\t") -> DataFram
 
 
 def csv_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Every non-empty salary export line split into its text fields."""
     return line_sources.csv_scan(table(spark, tables, SALARY_LINES))
 
 
 # --- line checks and conversions --------------------------------------------
 
 def check_field_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Field count of every non-empty salary export line and whether it is four."""
     return line_ops.check_field_count(table(spark, tables, SALARY_LINES), len(EMPLOYEE_SALARY.fields))
 
 
 def empty_to_null(spark: SparkSession, tables: str) -> DataFrame:
+    """Seven-field profile export lines with zero-length fields as NULL."""
     return line_ops.empty_to_null(table(spark, tables, PROFILE_LINES), len(STAFF_PROFILE.fields))
 
 
 def cast_to_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Profile export lines converted to the staff_profile types, failures marked per line."""
     return line_ops.cast_to_schema(table(spark, tables, PROFILE_LINES), STAFF_PROFILE)
 
 
 def validate_salary_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every salary export line the loader would reject, with reason and field."""
     return loader.validate_salary_lines(table(spark, tables, SALARY_LINES))
 
 
 def validate_profile_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every profile export line that does not load, with its first failing column."""
     return profiles.validate_profile_lines(table(spark, tables, PROFILE_LINES))
 
 
 def rejected_salary_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Per salary export file the strict loader rejects: line counts, first bad line, reason."""
     return loader.rejected_files(table(spark, tables, SALARY_LINES))
 
 
@@ -192,10 +208,12 @@ def max_salary_from_csv(spark: SparkSession, tables: str, sep: str = "\t") -> Da
 # --- schemas -----------------------------------------------------------------
 
 def resolve_declared_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Declared record schemas as Spark types, with whether each schema can be loaded."""
     return schema_check.resolve_declared_schema(table(spark, tables, SCHEMA_COLUMNS))
 
 
 def check_input_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored salary table's column types against the declared employee_salary schema."""
     stored = spark.read.parquet(table_path(tables, SALARY_RECORDS))
     return schema_check.check_input_schema(spark, stored, table(spark, tables, SCHEMA_COLUMNS))
 
@@ -203,9 +221,11 @@ def check_input_schema(spark: SparkSession, tables: str) -> DataFrame:
 # --- staff profiles ----------------------------------------------------------
 
 def max_rate_by_grade(spark: SparkSession, tables: str) -> DataFrame:
+    """Highest hourly rate per pay grade, floored at 0, NULL and NaN rates ignored."""
     return profiles.max_rate_by_grade(table(spark, tables, STAFF_PROFILES))
 
 
 def single_grade_employees(spark: SparkSession, tables: str) -> DataFrame:
+    """Employees whose profile snapshots with a grade all show one grade."""
     return profiles.single_grade_employees(table(spark, tables, STAFF_PROFILES))
 
