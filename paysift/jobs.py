@@ -158,6 +158,11 @@ def validate_profile_lines(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.validate_profile_lines(table(spark, tables, PROFILE_LINES))
 
 
+def profile_load_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """One-row audit of loading the staff-profile export lines."""
+    return profiles.profile_load_summary(table(spark, tables, PROFILE_LINES))
+
+
 def rejected_salary_files(spark: SparkSession, tables: str) -> DataFrame:
     """Per salary export file the strict loader rejects: line counts, first bad line, reason."""
     return loader.rejected_files(table(spark, tables, SALARY_LINES))

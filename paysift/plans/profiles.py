@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.operators.groups import max_by_key, single_valued_groups
-from paysift.operators.lines import checked_lines, typed_columns
+from paysift.operators.lines import FIELD_COUNT, checked_lines, line_failure, typed_columns, with_failure, with_fields
 from paysift.schemas import STAFF_PROFILE
 from paysift.sources import fs
 from paysift.sources.parquet import parquet_write
@@ -108,6 +108,22 @@ SELECT source_file, line_no, list_transform(fields, lambda x: nullif(x, '')) AS
 FROM split WHERE len(fields) = 7
 """
 
+PROFILE_LOAD_SUMMARY_SQL = (
+    _PROFILE_CHECKS_SQL
+    + """, per_line AS (
+  SELECT l.source_file, l.line_no, length(l.value) = 0 AS empty, j.failure
+  FROM profile_lines l LEFT JOIN judged j USING (source_file, line_no)
+)
+SELECT count(DISTINCT source_file)::BIGINT AS n_files,
+       count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE empty)::BIGINT AS n_empty,
+       count(*) FILTER (WHERE NOT empty AND failure IS NULL)::BIGINT AS n_loaded,
+       count(*) FILTER (WHERE failure = 'field_count')::BIGINT AS n_field_count,
+       count(*) FILTER (WHERE failure IS NOT NULL AND failure <> 'field_count')::BIGINT AS n_unconvertible
+FROM per_line
+"""
+)
+
 # The same result in DuckDB SQL, over ``staff_profiles``.
 MAX_RATE_BY_GRADE_SQL = """
 SELECT grade, greatest(coalesce(max(hourly_rate) FILTER (WHERE NOT isnan(hourly_rate)), 0), 0)::DOUBLE AS max_rate
@@ -176,6 +192,32 @@ def load_staff_profiles(
     return spark.read.parquet(output), spark.read.parquet(quarantine_output)
 
 
+def profile_load_summary(lines: DataFrame, schema: T.StructType = STAFF_PROFILE) -> DataFrame:
+    """One-row audit of a staff-profile export load, exactly one row even for no input.
+
+    Files, lines, empty lines, loaded lines, lines with the wrong field count
+    and lines with a field that does not convert. A per-file aggregate, then a
+    global one.
+    """
+    judged = with_failure(
+        with_fields(lines.select("source_file", "value")),
+        F.when(F.length("value") > 0, line_failure(F.col("fields"), schema)),
+    )
+    reason = F.col("failure.reason")
+    per_file = judged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.length("value") == 0).alias("n_empty"),
+        F.count_if((F.length("value") > 0) & F.col("failure").isNull()).alias("n_loaded"),
+        F.count_if(reason == F.lit(FIELD_COUNT)).alias("n_field_count"),
+        F.count_if(reason != F.lit(FIELD_COUNT)).alias("n_unconvertible"),
+    )
+    return per_file.agg(
+        F.count(F.lit(1)).alias("n_files"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ["n_lines", "n_empty", "n_loaded", "n_field_count", "n_unconvertible"]],
+    )
+
+
 def max_rate_by_grade(profiles: DataFrame) -> DataFrame:
     """Highest hourly rate per pay grade, starting from zero.
 

@@ -35,6 +35,7 @@ CASES = {
     "validate_salary_lines": (jobs.validate_salary_lines, loader.INVALID_SALARY_LINES_SQL),
     "rejected_salary_files": (jobs.rejected_salary_files, loader.REJECTED_SALARY_FILES_SQL),
     "salary_load_summary": (jobs.salary_load_summary, loader.SALARY_LOAD_SUMMARY_SQL),
+    "profile_load_summary": (jobs.profile_load_summary, profiles.PROFILE_LOAD_SUMMARY_SQL),
     "csv_to_parquet": (jobs.csv_to_parquet, loader.LOADED_SALARY_ROWS_SQL),
     "csv_to_parquet_quarantine": (jobs.csv_to_parquet_quarantine, loader.VALID_SALARY_ROWS_SQL),
     "max_salary_from_csv": (jobs.max_salary_from_csv, runs.MAX_SALARY_FROM_LINES_SQL),

@@ -213,3 +213,15 @@ def test_require_conversion_fails_on_first_bad_line(spark):
     assert sorted(tuple(r) for r in ok) == [(1, 2, 3, 4), (5, 6, 7, 8)]
     with pytest.raises(PySparkException, match="line 2 of exports/test.csv does not load: not_a_number in salary"):
         require_conversion(lines_df(spark, ["1,2,3,4", "1,2,x,4"]), EMPLOYEE_SALARY).collect()
+
+
+def test_profile_load_summary_counts(spark):
+    from paysift.plans.profiles import profile_load_summary
+
+    lines = _files_table(spark, {
+        "a.csv": ["1,true,3,4,0.5,1.5,Lead", "", "x,true,3,4,0.5,1.5,Lead", "1,2"],
+        "b.csv": ["2,no,,,,,t", "3,no,1,1,inf,1,t", ""],
+    })
+    assert [tuple(r) for r in profile_load_summary(lines).collect()] == [(2, 7, 2, 2, 1, 2)]
+    empty = profile_load_summary(_files_table(spark, {})).collect()
+    assert [tuple(r) for r in empty] == [(0,) * 6]
