@@ -95,9 +95,3 @@ def parse_field(field: Column | str, dtype: T.DataType) -> Column:
         raise ValueError(f"unsupported column type for text conversion: {dtype.simpleString()}")
     return F.when(f != F.lit(""), parsed)
 
-
-def converts(field: Column | str, dtype: T.DataType) -> Column:
-    """True when a non-empty field converts to ``dtype``."""
-    if is_numeric(dtype):
-        return parse_field(field, dtype).isNotNull()
-    return F.lit(True)

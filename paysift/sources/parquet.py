@@ -26,12 +26,6 @@ def parquet_scan(
     return df
 
 
-def check_stored(df: DataFrame, required: dict[str, T.DataType] = SALARY_QUERY_COLUMNS) -> DataFrame:
-    """Check a loaded table's schema like :func:`parquet_scan` does; returns it unchanged."""
-    require_columns(df.schema, required)
-    return df
-
-
 def parquet_write(df: DataFrame, path: str, codec: str = "snappy", dictionary: bool = True) -> None:
     """Write rows as Parquet with the given codec and dictionary encoding.
 
