@@ -82,35 +82,32 @@ def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger:
 
 
 def _numbered(batch: DataFrame) -> DataFrame:
-    """The batch's lines with exact per-file line numbers, kept for the batch's several passes."""
-    return number_lines(batch.withColumn("rid", F.monotonically_increasing_id())).persist()
+    """The batch's lines with exact per-file line numbers.
+
+    Numbering checkpoints the batch's scan, so the batch's later passes read
+    that copy instead of the source files.
+    """
+    return number_lines(batch.withColumn("rid", F.monotonically_increasing_id()))
 
 
 def load_salary_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, rejected_output: str,
                       schema: T.StructType = EMPLOYEE_SALARY) -> None:
     """Load one micro-batch of whole salary export files with the strict policy."""
     lines = _numbered(batch)
-    try:
-        rejected_path = write_batch(spark, rejected_files(lines, schema), rejected_output, batch_id)
-        write_batch(spark, accepted_rows(lines, spark.read.parquet(rejected_path), schema), output, batch_id)
-    finally:
-        lines.unpersist()
+    rejected_path = write_batch(spark, rejected_files(lines, schema), rejected_output, batch_id)
+    write_batch(spark, accepted_rows(lines, spark.read.parquet(rejected_path), schema), output, batch_id)
 
 
 def load_profile_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, quarantine_output: str,
                        schema: T.StructType = STAFF_PROFILE) -> None:
     """Load one micro-batch of staff-profile export files, quarantining bad lines."""
-    lines = _numbered(batch)
-    try:
-        checked = profile_line_checks(lines, schema)
-        bad = checked.where(F.col("failure").isNotNull()).select(
-            "source_file", "line_no", "value", "n_fields", F.col("failure.column").alias("column")
-        )
-        write_batch(spark, bad, quarantine_output, batch_id)
-        good = checked.where(F.col("failure").isNull()).select(*typed_columns(F.col("fields"), schema))
-        write_batch(spark, good, output, batch_id)
-    finally:
-        lines.unpersist()
+    checked = profile_line_checks(_numbered(batch), schema)
+    bad = checked.where(F.col("failure").isNotNull()).select(
+        "source_file", "line_no", "value", "n_fields", F.col("failure.column").alias("column")
+    )
+    write_batch(spark, bad, quarantine_output, batch_id)
+    good = checked.where(F.col("failure").isNull()).select(*typed_columns(F.col("fields"), schema))
+    write_batch(spark, good, output, batch_id)
 
 
 def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
