@@ -66,11 +66,10 @@ def main(argv: list[str] | None = None) -> int:
         for row in result.collect():
             print(f"{row['label']}{args.sep}{row['max_salary']}")
     elif args.command == "load-salary":
-        lines = read_text_lines(spark, args.source)
         if args.quarantine:
-            loader.csv_to_parquet_quarantine(spark, lines, args.output, args.rejected)
+            loader.csv_to_parquet_quarantine(spark, read_text_lines(spark, args.source), args.output, args.rejected)
         else:
-            result = loader.csv_to_parquet(spark, lines, args.output, args.rejected)
+            result = loader.csv_files_to_parquet(spark, args.source, args.output, args.rejected)
             n = result.rejected.count()
             if n:
                 print(f"{n} rejected file(s); report with first bad line and reason: {args.rejected}", file=sys.stderr)

@@ -39,6 +39,7 @@ from paysift.operators.lines import (
 )
 from paysift.schemas import EMPLOYEE_SALARY
 from paysift.sources import fs
+from paysift.sources.lines import read_text_lines
 from paysift.sources.parquet import parquet_write
 
 # Above this many rejected files the anti join shuffles instead of broadcasting.
@@ -315,6 +316,17 @@ def csv_to_parquet(
     return LoadResult(spark.read.parquet(output), rejected, output, rejected_output)
 
 
+def csv_files_to_parquet(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    rejected_output: str,
+    schema: T.StructType = EMPLOYEE_SALARY,
+) -> LoadResult:
+    """Strict load straight from export files (a file or a folder of text files)."""
+    return csv_to_parquet(spark, read_text_lines(spark, source), output, rejected_output, schema)
+
+
 def csv_to_parquet_quarantine(
     spark: SparkSession,
     lines: DataFrame,
