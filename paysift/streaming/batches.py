@@ -52,22 +52,41 @@ def write_batch(spark: SparkSession, df: DataFrame, output: str, batch_id: int,
     return path
 
 
-def committed_batches(spark: SparkSession, output: str) -> list[tuple[int, str]]:
-    """``(batch_id, attempt path)`` of every batch with a complete attempt, in batch order."""
+def _batch_ids(spark: SparkSession, output: str) -> list[int]:
+    """Batch ids that have a folder under ``output`` (one listing call), ascending."""
+    return sorted(int(n[len(_BATCH):]) for n in fs.list_names(spark, output) if n.startswith(_BATCH))
+
+
+def committed_batches(spark: SparkSession, output: str, after: int = -1) -> list[tuple[int, str]]:
+    """``(batch_id, attempt path)`` of every batch above ``after`` with a complete attempt, in order."""
     found = []
-    for name in fs.list_names(spark, output):
-        if not name.startswith(_BATCH):
+    for batch_id in _batch_ids(spark, output):
+        if batch_id <= after:
             continue
-        batch_id = int(name[len(_BATCH):])
         path = committed_attempt(spark, output, batch_id)
         if path:
             found.append((batch_id, path))
-    return sorted(found)
+    return found
+
+
+def latest_committed(spark: SparkSession, output: str, before: int | None = None) -> tuple[int, str] | None:
+    """The newest batch (below ``before`` when given) with a complete attempt.
+
+    Scans from the newest batch down, so it touches only the last few batch
+    folders however long the stream has run.
+    """
+    for batch_id in reversed(_batch_ids(spark, output)):
+        if before is not None and batch_id >= before:
+            continue
+        path = committed_attempt(spark, output, batch_id)
+        if path:
+            return batch_id, path
+    return None
 
 
-def read_committed(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """All rows of a per-batch output, one complete attempt per batch."""
-    paths = [p for _, p in committed_batches(spark, output)]
+def read_committed(spark: SparkSession, output: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """All rows of a per-batch output, one complete attempt per batch (batches above ``after``)."""
+    paths = [p for _, p in committed_batches(spark, output, after)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -75,7 +94,7 @@ def read_committed(spark: SparkSession, output: str, schema: T.StructType) -> Da
 
 def read_latest(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """The rows of the most recent committed batch of a per-batch output."""
-    batches = committed_batches(spark, output)
-    if not batches:
+    latest = latest_committed(spark, output)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batches[-1][1])
+    return spark.read.schema(schema).parquet(latest[1])

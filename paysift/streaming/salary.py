@@ -43,7 +43,14 @@ from paysift.operators.groups import require_not_null
 from paysift.plans.salary import LABEL
 from paysift.schemas import EMPLOYEE_SALARY, SALARY_QUERY_COLUMNS, require_columns
 from paysift.sources.fs import work_dir
-from paysift.streaming.batches import committed_attempt, committed_batches, read_committed, read_latest, write_batch
+from paysift.streaming.batches import (
+    committed_attempt,
+    committed_batches,
+    latest_committed,
+    read_committed,
+    read_latest,
+    write_batch,
+)
 from paysift.streaming.loader import MAX_FILE_AGE, nullable
 
 # How many top kept employees the flagship stream keeps as candidates.
@@ -136,12 +143,12 @@ def _folders(output: str) -> tuple[str, str]:
 def read_state(spark: SparkSession, output: str) -> DataFrame:
     """Current per-employee state: the latest snapshot folded with the batches after it."""
     changes, snapshots = _folders(output)
-    snaps = committed_batches(spark, snapshots)
-    upto = snaps[-1][0] if snaps else -1
-    recent = [path for b, path in committed_batches(spark, changes) if b > upto]
+    snap = latest_committed(spark, snapshots)
+    upto = snap[0] if snap else -1
+    recent = [path for _, path in committed_batches(spark, changes, after=upto)]
     parts = []
-    if snaps:
-        parts.append(spark.read.schema(CHANGELOG_SCHEMA).parquet(snaps[-1][1]).select(*STATE_COLUMNS))
+    if snap:
+        parts.append(spark.read.schema(CHANGELOG_SCHEMA).parquet(snap[1]).select(*STATE_COLUMNS))
     if recent:
         parts.append(spark.read.schema(CHANGELOG_SCHEMA).parquet(*recent).select(*STATE_COLUMNS))
     if not parts:
@@ -265,8 +272,8 @@ def next_candidates(spark: SparkSession, changed: DataFrame, previous: DataFrame
 
 
 def _previous(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
-    earlier = [path for b, path in committed_batches(spark, output) if b < batch_id]
-    return spark.read.schema(CANDIDATES_SCHEMA).parquet(earlier[-1]) if earlier else None
+    latest = latest_committed(spark, output, before=batch_id)
+    return spark.read.schema(CANDIDATES_SCHEMA).parquet(latest[1]) if latest else None
 
 
 def max_salary_batch(spark: SparkSession, changed: DataFrame, batch_id: int, output: str,
