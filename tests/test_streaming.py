@@ -238,3 +238,22 @@ def test_stream_line_numbers_exact_when_a_file_spans_many_splits(spark, scratch)
     got = sorted((r["line_no"], r["column"]) for r in stream_loader.quarantined_lines(spark, quarantine).collect())
     assert got == [(i, "grade") for i in range(97, 4001, 97)]
     assert stream_loader.loaded_rows(spark, out, STAFF_PROFILE).count() == 4000 - len(got)
+
+
+def test_batch_output_helpers(spark, scratch):
+    out = os.path.join(scratch, "out")
+    for batch_id in (0, 1, 2, 3):
+        batches.write_batch(spark, records(spark, [(batch_id, 1, 10)]), out, batch_id)
+    # Batch 4 stopped halfway: a folder without a success marker.
+    os.makedirs(os.path.join(out, "batch_id=4", "attempt=stopped"))
+    # Writing batch 1 again (a replay) keeps the first complete attempt.
+    first = batches.committed_attempt(spark, out, 1)
+    assert batches.write_batch(spark, records(spark, [(99, 9, 9)]), out, 1) == first
+    assert [b for b, _ in batches.committed_batches(spark, out)] == [0, 1, 2, 3]
+    assert [b for b, _ in batches.committed_batches(spark, out, after=1)] == [2, 3]
+    assert batches.latest_committed(spark, out)[0] == 3
+    assert batches.latest_committed(spark, out, before=2)[0] == 1
+    assert batches.latest_committed(spark, out, before=0) is None
+    schema = records(spark, []).schema
+    assert sorted(r["employee_id"] for r in batches.read_committed(spark, out, schema).collect()) == [0, 1, 2, 3]
+    assert [r["employee_id"] for r in batches.read_latest(spark, out, schema).collect()] == [3]
