@@ -38,6 +38,7 @@ def expected(value: str):
     return None
 
 
+# Made-up field texts for random export lines, many deliberately malformed.
 pieces = st.one_of(
     st.sampled_from(["", "0", "7", "+7", "-7", "007", "2147483647", "2147483648", "-2147483648",
                      "-2147483649", "9223372036854775807", "9223372036854775808", " 1", "1 ",

@@ -24,6 +24,7 @@ def reasons(spark, values):
     return [by_line.get(i + 1) for i in range(len(values))]
 
 
+# Made-up export lines for the test, most of them deliberately malformed.
 SALARY_LINES = [
     ("", None),
     ("1,2,3,4,,", None),
@@ -86,6 +87,7 @@ def converted(spark, values, schema=NULLABLE):
 
 
 def test_conversions_of_all_types(spark):
+    # Made-up lines for the test, some deliberately unconvertible.
     got = converted(
         spark,
         [
@@ -124,6 +126,7 @@ def test_empty_to_null_keeps_spaces(spark):
 
 
 def test_profile_line_failures_name_first_column(spark):
+    # Made-up profile lines for the test, some deliberately malformed.
     values = [
         "1,true,3,4,0.5,1.5,Lead",
         ",true,3,4,0.5,1.5,Lead",
@@ -156,6 +159,7 @@ def _files_table(spark, files):
     return spark.createDataFrame(rows, "source_file string, line_no bigint, value string")
 
 
+# Made-up export files for the test; the "bad" ones hold deliberately malformed lines.
 FILES = {
     "good.csv": ["1,1,10,5", "+2,02,20,5", "1,1,10,5", ""],
     "bad.csv": ["3,3,30,5", "4,4,4.5,5", "5,,50,5", "6,6,60", ""],

@@ -42,6 +42,7 @@ def test_hot_employee_result_and_map_side_combine(spark):
 
 def test_hot_file_report_combines_before_the_shuffle(spark):
     rng = random.Random(3)
+    # Made-up export lines for the test, some deliberately malformed.
     hot = [("hot.csv", i + 1, rng.choice(["1,1,10,5", "2,2,20,5", "", "x,1,1,1"])) for i in range(9000)]
     cold = [(f"f{i % 40}.csv", i + 1, "3,3,30,5") for i in range(18_000)]
     lines = spark.createDataFrame(hot + cold, "source_file string, line_no bigint, value string").repartition(8)

@@ -161,6 +161,7 @@ def test_run_without_temporary_folder_and_file_scan(spark, scratch):
 def test_command_line_loads_export_files(spark, scratch, capsys):
     from paysift import cli
 
+    # Made-up export files for the test; bad.csv holds a deliberately malformed line.
     exports = os.path.join(scratch, "exports")
     os.makedirs(exports)
     write(os.path.join(exports, "ok.csv"), "1,1,10,5\n2,2,20,5\n\n")

@@ -34,6 +34,7 @@ def run(query):
     assert query.exception() is None
 
 
+# Made-up export files for the test; f2 and f4 hold deliberately malformed lines.
 SALARY_FILES = [
     ("f1.csv", "1,1,10,5\n2,2,20,5\n\n"),
     ("f2.csv", "3,3,30,5\nbroken\n\n"),
@@ -96,6 +97,7 @@ def test_profile_stream_loader_matches_batch(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     out, quarantine, ckpt = (os.path.join(scratch, n) for n in ("rows", "q", "ckpt"))
+    # Made-up profile exports for the test, with deliberately malformed lines.
     files = [
         ("p1.csv", "1,true,3,4,0.5,1.5,Lead\n2,yes,G7,4,0.5,1.5,x\n\n"),
         ("p2.csv", "3,TRUE,,,0x1p-1,NaN, Lead \n,true,1,1,1,1,x\n\n"),
