@@ -7,8 +7,6 @@ from collections import Counter
 
 import duckdb
 
-from paysift.schemas import EMPLOYEE_SALARY
-
 PAYROLL_TABLES = ["salary_records", "salary_lines", "profile_lines", "staff_profiles", "schema_columns"]
 
 
@@ -51,4 +49,3 @@ def duckdb_rows(tables_dir: str, sql: str):
     return rel.columns, rel.fetchall()
 
 
-__all__ = ["EMPLOYEE_SALARY", "records", "lines_df", "bag", "duckdb_rows"]
