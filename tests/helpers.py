@@ -47,5 +47,3 @@ def duckdb_rows(tables_dir: str, sql: str):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
-
-
