@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 # Settings every paysift job expects. Adaptive execution re-plans joins and
 # coalesces small shuffle partitions at runtime; UTC keeps time-derived
-# columns independent of the machine.
+# columns independent of the machine; RocksDB keeps the streams' per-employee
+# state off the JVM heap, so it can outgrow executor memory (it applies to
+# streams started with a new checkpoint).
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
