@@ -12,6 +12,12 @@ Commands:
   export files under the declared staff_profile schema.
 * ``stream-salary LANDING OUTPUT REJECTED CHECKPOINT``: keep loading salary
   export files as they land (runs until stopped).
+* ``stream-profiles LANDING SCHEMA_COLUMNS OUTPUT QUARANTINE CHECKPOINT``: keep
+  loading staff-profile export files as they land.
+* ``stream-max-salary SOURCE OUTPUT CHECKPOINT``: keep the salary query's value
+  current over EmployeeSalary Parquet files landing in SOURCE.
+
+Streaming commands take ``--once`` to process what has landed and stop.
 
 Jobs that stage intermediate tables need ``spark.checkpoint.dir`` on a shared
 file system (pass ``--conf spark.checkpoint.dir=...``).
@@ -27,6 +33,17 @@ from paysift.schemas import declared_schema
 from paysift.session import build_session
 from paysift.sources.lines import read_text_lines
 from paysift.streaming import loader as stream_loader
+from paysift.streaming import salary as stream_salary
+
+
+def _trigger(args) -> dict | None:
+    return {"availableNow": True} if args.once else None
+
+
+def _wait(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -57,6 +74,23 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("rejected")
     p.add_argument("checkpoint")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--once", action="store_true")
+
+    p = sub.add_parser("stream-profiles")
+    p.add_argument("landing")
+    p.add_argument("schema_columns")
+    p.add_argument("output")
+    p.add_argument("quarantine")
+    p.add_argument("checkpoint")
+    p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--once", action="store_true")
+
+    p = sub.add_parser("stream-max-salary")
+    p.add_argument("source")
+    p.add_argument("output")
+    p.add_argument("checkpoint")
+    p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--once", action="store_true")
 
     args = parser.parse_args(argv)
     spark = build_session()
@@ -79,9 +113,22 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream-salary":
         query = stream_loader.start_salary_loader(
             spark, args.landing, args.output, args.rejected, args.checkpoint,
-            max_files_per_trigger=args.max_files_per_trigger,
+            max_files_per_trigger=args.max_files_per_trigger, trigger=_trigger(args),
+        )
+        _wait(query)
+    elif args.command == "stream-profiles":
+        schema = declared_schema(spark.read.parquet(args.schema_columns), "staff_profile")
+        query = stream_loader.start_profile_loader(
+            spark, args.landing, args.output, args.quarantine, args.checkpoint, schema=schema,
+            max_files_per_trigger=args.max_files_per_trigger, trigger=_trigger(args),
         )
-        query.awaitTermination()
+        _wait(query)
+    elif args.command == "stream-max-salary":
+        records = stream_salary.salary_record_stream(spark, args.source, args.max_files_per_trigger)
+        query = stream_salary.start_max_salary(spark, records, args.output, args.checkpoint, trigger=_trigger(args))
+        _wait(query)
+        for row in stream_salary.current_max_salary(spark, args.output).collect():
+            print(f"{row['label']}\t{row['max_salary']}")
     return 0
 
 

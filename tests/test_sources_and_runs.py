@@ -192,3 +192,22 @@ def test_command_line_loads_export_files(spark, scratch, capsys):
     assert cli.main(["load-profiles", profiles_dir, declared, p_rows, p_q]) == 0
     assert [tuple(r) for r in spark.read.parquet(p_rows).collect()] == [(7, True, 3, 99, 0.5, 12.5, "Lead")]
     assert [(r["line_no"], r["column"]) for r in spark.read.parquet(p_q).collect()] == [(2, "grade")]
+
+
+def test_command_line_streams_once(spark, scratch, capsys):
+    from paysift import cli
+
+    source = os.path.join(scratch, "records")
+    records(spark, [(1, 1, 10), (2, 2, 70), (2, 3, 90)], partitions=1).write.parquet(source)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    assert cli.main(["stream-max-salary", source, out, ckpt, "--once"]) == 0
+    assert capsys.readouterr().out.strip() == "MaxSalary\t10"
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up export file for the test.
+    write(os.path.join(landing, "a.csv"), "1,1,10,5\n\n")
+    rows, rejected = os.path.join(scratch, "rows"), os.path.join(scratch, "rejected")
+    assert cli.main(["stream-salary", landing, rows, rejected, os.path.join(scratch, "ck2"), "--once"]) == 0
+    from paysift.streaming.loader import loaded_rows
+
+    assert [tuple(r) for r in loaded_rows(spark, rows).collect()] == [(1, 1, 10, 5)]
