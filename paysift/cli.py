@@ -5,9 +5,10 @@ Commands:
 * ``max-salary INPUT TMP OUTPUT [--sep S]``: the salary query over an
   EmployeeSalary Parquet table, writing ``MaxSalary<S><value>`` to OUTPUT and
   the per-employee table under TMP (reused when complete).
-* ``load-salary SOURCE OUTPUT REJECTED [--quarantine]``: load salary CSV
-  export files (a file or folder of text files) into Snappy Parquet, strictly
-  per file or, with ``--quarantine``, per line.
+* ``load-salary SOURCE OUTPUT REJECTED [--quarantine] [--avro-schema FILE]``:
+  load salary CSV export files (a file or folder of text files) into Snappy
+  Parquet, strictly per file or, with ``--quarantine``, per line; the record
+  schema defaults to EmployeeSalary or is read from an Avro schema document.
 * ``load-profiles SOURCE SCHEMA_COLUMNS OUTPUT QUARANTINE``: load staff-profile
   export files under the declared staff_profile schema.
 * ``stream-salary LANDING OUTPUT REJECTED CHECKPOINT``: keep loading salary
@@ -29,7 +30,8 @@ import argparse
 import sys
 
 from paysift.plans import loader, profiles, runs
-from paysift.schemas import declared_schema
+from paysift.schemas import EMPLOYEE_SALARY, declared_schema, schema_from_avro
+from paysift.sources import fs
 from paysift.session import build_session
 from paysift.sources.lines import read_text_lines
 from paysift.streaming import loader as stream_loader
@@ -61,6 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("output")
     p.add_argument("rejected")
     p.add_argument("--quarantine", action="store_true")
+    p.add_argument("--avro-schema", default=None)
 
     p = sub.add_parser("load-profiles")
     p.add_argument("source")
@@ -100,10 +103,18 @@ def main(argv: list[str] | None = None) -> int:
         for row in result.collect():
             print(f"{row['label']}{args.sep}{row['max_salary']}")
     elif args.command == "load-salary":
+        schema = EMPLOYEE_SALARY
+        if args.avro_schema:
+            document = fs.read_small_text(spark, args.avro_schema)
+            if document is None:
+                raise FileNotFoundError(args.avro_schema)
+            schema = schema_from_avro(document)
         if args.quarantine:
-            loader.csv_to_parquet_quarantine(spark, read_text_lines(spark, args.source), args.output, args.rejected)
+            loader.csv_to_parquet_quarantine(
+                spark, read_text_lines(spark, args.source), args.output, args.rejected, schema
+            )
         else:
-            result = loader.csv_files_to_parquet(spark, args.source, args.output, args.rejected)
+            result = loader.csv_files_to_parquet(spark, args.source, args.output, args.rejected, schema)
             n = result.rejected.count()
             if n:
                 print(f"{n} rejected file(s); report with first bad line and reason: {args.rejected}", file=sys.stderr)

@@ -6,6 +6,8 @@ and Parquet tables by column name.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,3 +140,28 @@ def declared_schema(schema_columns: DataFrame, schema_name: str) -> T.StructType
         assert is_supported(dtype)
         fields.append(T.StructField(r["column_name"], dtype, bool(r["nullable"])))
     return T.StructType(fields)
+
+
+def schema_from_avro(document: str) -> T.StructType:
+    """Build a ``StructType`` from an Avro record schema in JSON.
+
+    Each field's type is a primitive name or a union of them; a union holding
+    ``"null"`` makes the column nullable. Types map as in
+    :data:`DECLARED_TO_SPARK`; anything else (fixed, records, arrays, maps or
+    unions of two non-null types) is rejected, since the loader cannot fill
+    it from text.
+    """
+    record = json.loads(document)
+    if not isinstance(record, dict) or record.get("type") != "record":
+        raise SchemaError("an Avro schema for a table must be a record")
+    fields = []
+    for field in record.get("fields", []):
+        declared = field["type"]
+        branches = declared if isinstance(declared, list) else [declared]
+        names = [b if isinstance(b, str) else b.get("type") for b in branches]
+        non_null = [n for n in names if n != "null"]
+        if len(non_null) != 1 or non_null[0] not in DECLARED_TO_SPARK:
+            raise SchemaError(f"field {field['name']} has type {declared!r}, which the loader cannot convert")
+        dtype = _SPARK_TYPES[DECLARED_TO_SPARK[non_null[0]]]
+        fields.append(T.StructField(field["name"], dtype, "null" in names))
+    return T.StructType(fields)

@@ -211,3 +211,20 @@ def test_command_line_streams_once(spark, scratch, capsys):
     from paysift.streaming.loader import loaded_rows
 
     assert [tuple(r) for r in loaded_rows(spark, rows).collect()] == [(1, 1, 10, 5)]
+
+
+def test_command_line_load_with_avro_schema(spark, scratch):
+    from paysift import cli
+
+    exports = os.path.join(scratch, "exports")
+    os.makedirs(exports)
+    # Made-up export files for the test; b.csv holds a line with too few fields.
+    write(os.path.join(exports, "a.csv"), "1,Ann\n")
+    write(os.path.join(exports, "b.csv"), "2,\n")
+    schema_file = os.path.join(scratch, "person.avsc")
+    write(schema_file, '{"type": "record", "name": "Person", "fields": ['
+                       '{"name": "id", "type": ["long"]}, {"name": "name", "type": ["null", "string"]}]}')
+    rows, rejected = os.path.join(scratch, "rows"), os.path.join(scratch, "rejected")
+    assert cli.main(["load-salary", exports, rows, rejected, "--avro-schema", schema_file]) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(rows).collect()) == [(1, "Ann")]
+    assert [os.path.basename(r["source_file"]) for r in spark.read.parquet(rejected).collect()] == ["b.csv"]
