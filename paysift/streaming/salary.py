@@ -117,11 +117,26 @@ def employee_state(records: DataFrame) -> DataFrame:
     )
 
 
-def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream; ``state_partitions`` sets its number of state partitions.
+
+    Spark fixes that number (``spark.sql.shuffle.partitions`` as the stream
+    first starts) in the checkpoint; the session setting is changed only
+    while the stream starts and restored afterwards.
+    """
     writer = stream.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _changelog_rows(changed: DataFrame, batch_id: int) -> DataFrame:
@@ -172,13 +187,14 @@ def _record_changes(spark: SparkSession, changed: DataFrame, batch_id: int, outp
 
 
 def start_max_salary_by_employee(spark: SparkSession, records: DataFrame, output: str, checkpoint: str,
-                                 trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                                 trigger: dict | None = None, compact_every: int = COMPACT_EVERY,
+                                 state_partitions: int | None = None) -> StreamingQuery:
     """Keep the per-employee table current under ``output`` (changes and snapshots)."""
 
     def process(changed: DataFrame, batch_id: int) -> None:
         _record_changes(spark, changed, batch_id, output, compact_every)
 
-    return _start(employee_state(records), process, checkpoint, trigger)
+    return _start(employee_state(records), process, checkpoint, trigger, state_partitions)
 
 
 def fold_changelog(log: DataFrame) -> DataFrame:
@@ -304,7 +320,7 @@ def max_salary_batch(spark: SparkSession, changed: DataFrame, batch_id: int, out
 
 def start_max_salary(spark: SparkSession, records: DataFrame, output: str, checkpoint: str,
                      trigger: dict | None = None, k: int = TOP_CANDIDATES,
-                     compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                     compact_every: int = COMPACT_EVERY, state_partitions: int | None = None) -> StreamingQuery:
     """Write the flagship result over all records seen so far after every batch.
 
     Under ``output``: ``changes`` and ``snapshots`` (the per-employee state),
@@ -316,6 +332,7 @@ def start_max_salary(spark: SparkSession, records: DataFrame, output: str, check
         lambda changed, batch_id: max_salary_batch(spark, changed, batch_id, output, k, compact_every),
         checkpoint,
         trigger,
+        state_partitions,
     )
 
 

@@ -259,3 +259,18 @@ def test_batch_output_helpers(spark, scratch):
     schema = records(spark, []).schema
     assert sorted(r["employee_id"] for r in batches.read_committed(spark, out, schema).collect()) == [0, 1, 2, 3]
     assert [r["employee_id"] for r in batches.read_latest(spark, out, schema).collect()] == [3]
+
+
+def test_state_partitions_are_fixed_at_start(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _land_chunks(spark, scratch, landing, 1)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = stream_salary.salary_record_stream(spark, landing)
+    run(stream_salary.start_max_salary_by_employee(spark, stream, out, ckpt, trigger=ONCE, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(n for n in os.listdir(os.path.join(ckpt, "state", "0")) if not n.startswith("_")) == ["0", "1", "2"]
+    assert bag(stream_salary.current_max_salary_by_employee(spark, out).collect()) == bag(
+        salary.max_salary_by_employee(records(spark, CHUNKS[0])).collect()
+    )
