@@ -142,3 +142,12 @@ def test_quarantine_load_has_no_shuffle(spark, tables):
     lines = jobs.table(spark, tables, "salary_lines")
     assert "Exchange" not in _plan(loader.parse_valid_lines(lines))
     assert "Exchange" not in _plan(loader.validate_salary_lines(lines))
+
+
+def test_check_input_schema_matches_names_exactly(spark, tables):
+    declared = jobs.table(spark, tables, "schema_columns")
+    stored = spark.createDataFrame([(1, 2, 3, 4)], "employee_id int, department_id int, Salary int, timpestamp bigint")
+    rows = {r["column_name"]: (r["found_type"], r["ok"])
+            for r in schema_check.check_input_schema(spark, stored, declared).collect()}
+    assert rows["salary"] == (None, False)
+    assert rows["employee_id"] == ("int", True)
