@@ -83,25 +83,24 @@ def _fit_logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, labels
 def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """Weight per n-gram id and offset from ``labelled`` (``text``, ``label`` 0 or 1).
 
-    The n-gram counts of both classes are summed by Spark; what reaches the
-    driver is one row per hashed n-gram and the used n-grams of each text, both
-    bounded. Without texts of both classes every weight is 0.
+    Spark sums the n-gram counts of both classes and picks the telling n-grams;
+    only these and their places in the labelled texts reach the driver. Without texts of both classes every weight is 0.
     """
-    counts = (
-        labelled.mapInPandas(_class_counts, "gram long, clean long, toxic long")
-        .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where("clean + toxic >= 5").toPandas()
-    )
     totals = {int(r["label"]): r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     weights = np.zeros(1 << BITS, np.float32)
     if not n_toxic or not n_clean:
         return weights, float(np.log((n_toxic + 1) / (n_clean + 1)))
-    p, q = (counts["toxic"] + 1) / (n_toxic + 2), (counts["clean"] + 1) / (n_clean + 2)
-    both = (counts["toxic"] + counts["clean"] + 1) / (n_toxic + n_clean + 2)
-    z = (p - q) / np.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean))
-    keep = z.abs() >= MIN_Z
-    grams, ratio = counts["gram"][keep].to_numpy(), np.log(p / q)[keep].to_numpy()
+    p, q = (F.col("toxic") + 1) / (n_toxic + 2), (F.col("clean") + 1) / (n_clean + 2)
+    both = (F.col("toxic") + F.col("clean") + 1) / (n_toxic + n_clean + 2)
+    telling = (
+        labelled.mapInPandas(_class_counts, "gram int, clean int, toxic int")
+        .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .where("clean + toxic >= 5")
+        .where(F.abs(p - q) >= MIN_Z * F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean)))
+        .select("gram", F.log(p / q).alias("ratio")).orderBy("gram").toPandas()
+    )
+    grams, ratio = telling["gram"].to_numpy(), telling["ratio"].to_numpy()
     used = np.zeros(1 << BITS, bool)
     used[grams] = True
 
