@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -29,7 +29,7 @@ from paysift.llm import tables as t
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Spans and boundaries that a Python worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 FALLBACK = -2
 
 
@@ -190,17 +190,21 @@ def _compiled(pieces: tuple) -> Transducer:
 
 
 def piece_functions(spark: SparkSession, model_file: str):
-    """Column functions ``encode`` (text to ids) and ``decode`` (ids to text) of a model file.
+    """Column functions ``encode`` and ``decode`` of a model file.
 
-    The file is read where the session runs; its pieces, a table of fixed size,
-    go to the executors. NULL stays NULL in both directions.
+    ``encode`` gives a struct of ``piece_ids`` and ``exact``, whether these
+    decode to the text (with U+2581 read as a space); ``decode`` gives the text
+    of an array of ids. The file is read where the session runs; its pieces, a
+    table of fixed size, go to the executors. NULL stays NULL.
     """
     pieces = spark.sparkContext.broadcast(tuple(read_pieces(model_file)))
 
-    @pandas_udf("array<int>")
-    def encode(text: pd.Series) -> pd.Series:
+    @pandas_udf("piece_ids array<int>, exact boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
         model = _compiled(pieces.value)
-        return pd.Series([None if x is None else model.encode(x) for x in text], dtype=object)
+        ids = [None if x is None else model.encode(x) for x in texts]
+        exact = [None if x is None else model.decode(i) == x.replace(SPACE, " ") for x, i in zip(texts, ids)]
+        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=object)})
 
     @pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
@@ -210,11 +214,6 @@ def piece_functions(spark: SparkSession, model_file: str):
     return encode, decode
 
 
-def reads_as(text: Column) -> Column:
-    """What decoding must give back: the text with U+2581 as a space."""
-    return F.replace(text, F.lit(SPACE), F.lit(" "))
-
-
 def encode_texts(docs: DataFrame, model_file: str | None = None, text: str = "text") -> DataFrame:
     """Every row of ``docs`` as ``row`` with ``piece_ids`` and whether they decode to the text (``exact``).
 
@@ -222,10 +221,8 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, text: str = "te
     variable TOKENIZER_DIR names. An empty text has no ids; a NULL text has
     NULL for both columns.
     """
-    file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    encode, decode = piece_functions(docs.sparkSession, file)
-    rows = docs.select(t.whole_row(docs), encode(F.col(text)).alias("piece_ids"))
-    return rows.withColumn("exact", decode("piece_ids") == reads_as(F.col("row").getField(text)))
+    encode, _ = piece_functions(docs.sparkSession, model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    return docs.select(t.whole_row(docs), encode(F.col(text)).alias("encoded")).select("row", "encoded.*")
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:

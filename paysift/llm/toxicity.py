@@ -26,6 +26,8 @@ BLOCK = 1 << 18
 MAX_LABELLED = 20_000
 # An n-gram is used when its share among toxic texts differs by this many standard errors.
 MIN_Z = 4.0
+# Of those, the classifier takes at most so many, by the same measure.
+MAX_GRAMS = 2_000
 THRESHOLD = 0.3
 
 
@@ -97,8 +99,9 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
         labelled.mapInPandas(_class_counts, "gram int, clean int, toxic int")
         .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where("clean + toxic >= 5")
-        .where(F.abs(p - q) >= MIN_Z * F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean)))
-        .select("gram", F.log(p / q).alias("ratio")).orderBy("gram").toPandas()
+        .withColumn("z", F.abs(p - q) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean)))
+        .where(F.col("z") >= MIN_Z).orderBy(F.desc("z"), "gram").limit(MAX_GRAMS)
+        .select("gram", F.log(p / q).alias("ratio")).toPandas()
     )
     grams, ratio = telling["gram"].to_numpy(), telling["ratio"].to_numpy()
     used = np.zeros(1 << BITS, bool)
