@@ -33,7 +33,7 @@ INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # optionally signed and surrounded by characters up to U+0020, which the
 # parser trims.
 _BLANKS = r"[\x00-\x20]*"
-_DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_DECIMAL = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _HEXADECIMAL = r"0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
 FLOATING_TEXT = (
     rf"\A{_BLANKS}[+-]?(?:NaN|Infinity|(?:{_DECIMAL}|{_HEXADECIMAL})[fFdD]?){_BLANKS}\z"

@@ -58,8 +58,8 @@ def require_field_count(lines: DataFrame, n: int) -> DataFrame:
     """
     count = field_count("value")
     message = F.format_string(
-        "Invalid input data. Expecting %d columns. Input had %d columns: %s (%s line %d)",
-        F.lit(n), count, F.col("value"), F.col("source_file"), F.col("line_no"),
+        "%s, line %d: the schema has %d fields, but the line has %d: %s",
+        F.col("source_file"), F.col("line_no"), F.lit(n), count, F.col("value"),
     )
     return non_empty(lines).where(F.when(count != F.lit(n), F.raise_error(message)).otherwise(F.lit(True)))
 

@@ -21,6 +21,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysift.plans.loader import SALARY_LINE_CHECKS_SQL, LoadResult, csv_to_parquet
 from paysift.plans.salary import LABEL, max_salary_by_employee
@@ -52,13 +53,17 @@ _ATTEMPT = "attempt-"
 
 
 def input_signature(df: DataFrame) -> str:
-    """A digest of the files a DataFrame reads and its schema."""
-    digest = hashlib.sha256()
-    digest.update(df.schema.json().encode())
-    for name in sorted(df.inputFiles()):
-        digest.update(name.encode())
-        digest.update(b"\n")
-    return digest.hexdigest()
+    """A digest of the schema and of the name, size and modification time of each input file.
+
+    The files' own digests are summed where they are read, so the result doesn't
+    depend on their order and no list of files is collected.
+    """
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = df.select(file.alias("file")).distinct()
+    sums = files.agg(
+        F.count(F.lit(1)), *[F.sum(F.xxhash64("file", F.lit(k)).cast("decimal(20,0)")) for k in range(2)]
+    ).first()
+    return hashlib.sha256("|".join([df.schema.json(), *map(str, sums)]).encode()).hexdigest()
 
 
 def _complete_attempt(spark: SparkSession, tmp: str, signature: str) -> str | None:
@@ -72,12 +77,14 @@ def _complete_attempt(spark: SparkSession, tmp: str, signature: str) -> str | No
     return None
 
 
-def build_per_employee(spark: SparkSession, es: DataFrame, tmp: str) -> str:
+def build_per_employee(spark: SparkSession, es: DataFrame, tmp: str, source: DataFrame | None = None) -> str:
     """Return the path of a complete per-employee table for ``es`` under ``tmp``.
 
-    Reuses a complete attempt built from the same input, else writes a new one.
+    Reuses a complete attempt built from the same input files, else writes a new
+    one. ``source`` is the plain read of the files behind ``es``, where ``es`` has
+    checks on it that the comparison needn't run.
     """
-    signature = input_signature(es)
+    signature = input_signature(es if source is None else source)
     found = _complete_attempt(spark, tmp, signature)
     if found:
         return found
@@ -107,7 +114,7 @@ def run_max_salary(spark: SparkSession, input_path: str, tmp: str | None, output
     if tmp is None:
         per_employee = max_salary_by_employee(es)
     else:
-        per_employee = spark.read.parquet(build_per_employee(spark, es, tmp))
+        per_employee = spark.read.parquet(build_per_employee(spark, es, tmp, spark.read.parquet(input_path)))
         require_columns(
             per_employee.schema,
             {f.name: f.dataType for f in MAX_SALARY_BY_EMPLOYEE.fields},

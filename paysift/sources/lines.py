@@ -61,13 +61,15 @@ def number_lines(raw: DataFrame) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read export text files into a lines table with exact line numbers.
 
+    Files in subfolders are read as well.
+
     Columns: ``source_file`` (the file's path), ``line_no`` (1-based),
     ``arrived_at`` (the file's modification time) and ``value`` (the line
     without its terminator; LF, CRLF and CR all end a line). Large files are
     split across tasks like any text scan. The scan is checkpointed once (the
     session needs a checkpoint directory on shared storage), then numbered.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from paysift.operators.groups import require_not_null
 from paysift.schemas import SALARY_QUERY_COLUMNS, require_columns
 
 # The same result in DuckDB SQL: the stored EmployeeSalary rows, every repeat kept.
@@ -17,13 +18,14 @@ def parquet_scan(
     """Read a Parquet table with its own embedded schema, checking it first.
 
     Columns bind by name. Before any row is read, the stored schema must hold
-    every ``required`` column with exactly its type; a missing column is never
-    read as NULLs (which a read with a supplied schema would silently do).
+    every ``required`` column with exactly its type. That schema comes from one
+    file; a file that lacks a required column would be read as NULLs, so a NULL
+    in a required column fails the read.
     Other columns pass through as stored.
     """
     df = spark.read.parquet(path)
     require_columns(df.schema, required, what=f"Parquet table {path}")
-    return df
+    return require_not_null(df, *required)
 
 
 def parquet_write(df: DataFrame, path: str, codec: str = "snappy", dictionary: bool = True) -> None:

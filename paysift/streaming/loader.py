@@ -57,11 +57,10 @@ def nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
-# How long the file source remembers files it has seen. Files whose
-# modification time is older than the newest seen file by more than this are
-# skipped by Spark's file source, so it is set far beyond any delivery delay:
-# an export that lands months late must still load.
-MAX_FILE_AGE = "3650d"
+# Spark's file source skips files that are older than the newest one seen by
+# more than this. Archive tools and some stores write modification times of
+# 1970, and such a file must load too, so no file can reach this age.
+MAX_FILE_AGE = "36500000d"
 
 
 def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:

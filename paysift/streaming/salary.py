@@ -95,8 +95,12 @@ RESULT_SCHEMA = T.StructType(
 
 
 def salary_record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of EmployeeSalary rows from Parquet files landing under ``source``."""
-    reader = spark.readStream.schema(nullable(EMPLOYEE_SALARY)).option("maxFileAge", MAX_FILE_AGE)
+    """A stream of EmployeeSalary rows from Parquet files landing under ``source`` or its subfolders."""
+    reader = (
+        spark.readStream.schema(nullable(EMPLOYEE_SALARY))
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)

@@ -65,7 +65,7 @@ def test_csv_scan_and_field_count(spark):
 
 def test_require_field_count_fails_on_bad_line(spark):
     assert require_field_count(lines_df(spark, ["1,2,3,4", ""]), 4).count() == 1
-    with pytest.raises(PySparkException, match="Expecting 4 columns. Input had 3"):
+    with pytest.raises(PySparkException, match="line 2: .* 4 fields.* 3: 1,2,3"):
         require_field_count(lines_df(spark, ["1,2,3,4", "1,2,3"]), 4).collect()
 
 
