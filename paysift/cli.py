@@ -33,7 +33,7 @@ from paysift.plans import loader, profiles, runs
 from paysift.schemas import EMPLOYEE_SALARY, declared_schema, schema_from_avro
 from paysift.sources import fs
 from paysift.session import build_session
-from paysift.sources.lines import read_text_lines
+from paysift.sources.lines import numbered, text_scan
 from paysift.streaming import loader as stream_loader
 from paysift.streaming import salary as stream_salary
 
@@ -110,9 +110,8 @@ def main(argv: list[str] | None = None) -> int:
                 raise FileNotFoundError(args.avro_schema)
             schema = schema_from_avro(document)
         if args.quarantine:
-            loader.csv_to_parquet_quarantine(
-                spark, read_text_lines(spark, args.source), args.output, args.rejected, schema
-            )
+            with numbered(text_scan(spark, args.source)) as lines:
+                loader.csv_to_parquet_quarantine(spark, lines, args.output, args.rejected, schema)
         else:
             result = loader.csv_files_to_parquet(spark, args.source, args.output, args.rejected, schema)
             n = result.rejected.count()
@@ -120,7 +119,8 @@ def main(argv: list[str] | None = None) -> int:
                 print(f"{n} rejected file(s); report with first bad line and reason: {args.rejected}", file=sys.stderr)
     elif args.command == "load-profiles":
         schema = declared_schema(spark.read.parquet(args.schema_columns), "staff_profile")
-        profiles.load_staff_profiles(spark, read_text_lines(spark, args.source), schema, args.output, args.quarantine)
+        with numbered(text_scan(spark, args.source)) as lines:
+            profiles.load_staff_profiles(spark, lines, schema, args.output, args.quarantine)
     elif args.command == "stream-salary":
         query = stream_loader.start_salary_loader(
             spark, args.landing, args.output, args.rejected, args.checkpoint,

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +39,7 @@ from paysift.operators.lines import (
 )
 from paysift.schemas import EMPLOYEE_SALARY
 from paysift.sources import fs
-from paysift.sources.lines import read_text_lines
+from paysift.sources.lines import text_scan
 from paysift.sources.parquet import parquet_write
 
 # Above this many rejected files the anti join shuffles instead of broadcasting.
@@ -185,6 +185,39 @@ def validate_salary_lines(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALA
     )
 
 
+def _invalid_lines(lines: DataFrame, place: str, schema: T.StructType) -> tuple[DataFrame, list[Column]]:
+    """Judged lines, and the aggregates ``n_lines``, ``n_invalid`` and ``first`` over them.
+
+    ``first`` is the invalid line with the lowest ``place`` and its reason as one
+    long, ``place`` * 4 + the reason's code, so the aggregate keeps fixed-width
+    buffers and runs as a hash aggregate with map-side combine (a struct minimum
+    would force a sort of every line by file).
+    """
+    judged = with_failure(
+        with_fields(lines), F.when(F.length("value") > 0, line_failure(F.col("fields"), schema))
+    )
+    bad = F.col("failure").isNotNull()
+    code = F.lit(0)
+    for i, reason in enumerate(REASONS, 1):
+        code = F.when(F.col("failure.reason") == F.lit(reason), F.lit(i)).otherwise(code)
+    return judged, [
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(bad).alias("n_invalid"),
+        F.min(F.when(bad, F.col(place) * F.lit(4) + code)).alias("first"),
+    ]
+
+
+def _rejection_report(files: DataFrame) -> DataFrame:
+    """The rejected ones of ``files`` (``source_file, n_lines, n_invalid, first``), with ``first`` unpacked."""
+    return files.where(F.col("n_invalid") > 0).select(
+        "source_file",
+        "n_lines",
+        "n_invalid",
+        F.shiftright("first", 2).alias("first_bad_line"),
+        F.element_at(F.array(*map(F.lit, REASONS)), (F.col("first") % 4).cast("int")).alias("reason"),
+    )
+
+
 def rejected_files(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) -> DataFrame:
     """Per file holding an invalid line: line counts and its first invalid line.
 
@@ -193,34 +226,25 @@ def rejected_files(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) ->
     lowest-numbered invalid line. One aggregation by file; a huge file
     collapses map-side to one partial row per input partition.
     """
-    judged = with_failure(
-        with_fields(lines.select("source_file", "line_no", "value")),
-        F.when(F.length("value") > 0, line_failure(F.col("fields"), schema)),
-    )
-    bad = F.col("failure").isNotNull()
-    # The first bad line and its reason travel as one long, line_no * 4 + the
-    # reason's code, so the aggregate keeps fixed-width buffers and runs as a
-    # hash aggregate with map-side combine (a struct minimum would force a
-    # sort of every line by file).
-    codes = {reason: i + 1 for i, reason in enumerate(REASONS)}
-    code = F.lit(0)
-    for reason, value in codes.items():
-        code = F.when(F.col("failure.reason") == F.lit(reason), F.lit(value)).otherwise(code)
-    packed = F.col("line_no") * F.lit(4) + code
-    first = F.min(F.when(bad, packed)).alias("first")
-    reason_of = F.lit(None).cast("string")
-    for reason, value in codes.items():
-        reason_of = F.when(F.col("first") % 4 == F.lit(value), F.lit(reason)).otherwise(reason_of)
-    return (
-        judged.groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(bad).alias("n_invalid"), first)
-        .where(F.col("n_invalid") > 0)
-        .select(
-            "source_file",
-            "n_lines",
-            "n_invalid",
-            F.floor(F.col("first") / F.lit(4)).cast("bigint").alias("first_bad_line"),
-            reason_of.alias("reason"),
+    judged, sums = _invalid_lines(lines.select("source_file", "line_no", "value"), "line_no", schema)
+    return _rejection_report(judged.groupBy("source_file").agg(*sums))
+
+
+def rejected_text_files(scan: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) -> DataFrame:
+    """:func:`rejected_files` for a scan of text files (see :func:`paysift.sources.lines.text_scan`).
+
+    Only the first invalid line needs its number, so the lines are read once:
+    each input split gives its line count and its first invalid line, and the
+    splits before it in the file give the rest of the number.
+    """
+    judged, sums = _invalid_lines(scan.select("source_file", "block_start", "rid", "value"), "rid", schema)
+    splits = judged.groupBy("source_file", "block_start").agg(*sums, F.min("rid").alias("first_rid"))
+    up_to = Window.partitionBy("source_file").orderBy("block_start")
+    before = F.sum("n_lines").over(up_to) - F.col("n_lines")
+    numbered = splits.withColumn("first", F.col("first") + 4 * (before + 1 - F.col("first_rid")))
+    return _rejection_report(
+        numbered.groupBy("source_file").agg(
+            F.sum("n_lines").alias("n_lines"), F.sum("n_invalid").alias("n_invalid"), F.min("first").alias("first")
         )
     )
 
@@ -293,6 +317,17 @@ class LoadResult:
     rejected_path: str
 
 
+def _load_accepted(spark: SparkSession, lines: DataFrame, report: DataFrame, output: str, rejected_output: str,
+                   schema: T.StructType) -> LoadResult:
+    for p in (output, rejected_output):
+        if fs.exists(spark, p):
+            raise FileExistsError(f"output path already exists: {p}")
+    report.write.mode("errorifexists").parquet(rejected_output)
+    rejected = spark.read.parquet(rejected_output)
+    parquet_write(accepted_rows(lines, rejected, schema), output, codec="snappy")
+    return LoadResult(spark.read.parquet(output), rejected, output, rejected_output)
+
+
 def csv_to_parquet(
     spark: SparkSession,
     lines: DataFrame,
@@ -307,13 +342,7 @@ def csv_to_parquet(
     all other files are converted and written to ``output``. Existing output
     paths are refused before any work starts.
     """
-    for p in (output, rejected_output):
-        if fs.exists(spark, p):
-            raise FileExistsError(f"output path already exists: {p}")
-    rejected_files(lines, schema).write.mode("errorifexists").parquet(rejected_output)
-    rejected = spark.read.parquet(rejected_output)
-    parquet_write(accepted_rows(lines, rejected, schema), output, codec="snappy")
-    return LoadResult(spark.read.parquet(output), rejected, output, rejected_output)
+    return _load_accepted(spark, lines, rejected_files(lines, schema), output, rejected_output, schema)
 
 
 def csv_files_to_parquet(
@@ -323,8 +352,9 @@ def csv_files_to_parquet(
     rejected_output: str,
     schema: T.StructType = EMPLOYEE_SALARY,
 ) -> LoadResult:
-    """Strict load straight from export files (a file or a folder of text files)."""
-    return csv_to_parquet(spark, read_text_lines(spark, source), output, rejected_output, schema)
+    """Strict load straight from export files (a file or a folder of text files), without a copy of them."""
+    scan = text_scan(spark, source)
+    return _load_accepted(spark, scan, rejected_text_files(scan, schema), output, rejected_output, schema)
 
 
 def csv_to_parquet_quarantine(

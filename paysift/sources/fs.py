@@ -37,6 +37,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give ``path`` the name ``target``, which must not exist yet."""
+    p, fs = _path(spark, path)
+    if not fs.rename(p, _path(spark, target)[0]):
+        raise OSError(f"could not rename {path} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate file or folder that the caller itself wrote in this run."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file (a manifest or a marker); refuses to overwrite."""
     p, fs = _path(spark, path)

@@ -7,6 +7,9 @@ from raw export files with :func:`read_text_lines`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,64 +22,86 @@ from paysift.functions.csv_dialect import split_fields
 BROADCAST_BLOCKS_LIMIT = 200_000
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Give every line its 1-based number within its file.
+def text_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the export text files under ``path``, subfolders included, with their place in the scan.
+
+    Columns: ``source_file``, ``block_start`` (byte offset of the input split),
+    ``arrived_at`` (the file's modification time), ``value`` (the line without
+    its terminator; LF, CRLF and CR all end a line) and ``rid``, an id that
+    counts up by one from line to line of a split. Large files are split
+    across tasks like any text scan.
+    """
+    return with_place(
+        spark.read.option("recursiveFileLookup", "true").text(path).select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            "value",
+        )
+    )
+
+
+def with_place(scan: DataFrame) -> DataFrame:
+    """A scan of text files with ``rid`` (see :func:`text_scan`)."""
+    return scan.withColumn("rid", F.monotonically_increasing_id())
+
+
+def _numbered_copy(raw: DataFrame, path: str) -> DataFrame:
+    """The lines of ``raw`` (see :func:`text_scan`) with their 1-based number within their file.
 
-    ``raw`` has ``source_file``, ``block_start`` (byte offset of the input
-    split), ``rid`` (``monotonically_increasing_id`` of the scan) and the line
-    columns. Within one split, lines are read in file order and their ids are
-    consecutive, so a line's number is its position in its split plus the
-    line count of the file's earlier splits. One aggregation counts lines per
-    split; the per-split offsets form a table with one row per input split,
-    joined back by broadcast while its checked size allows. Files never pass
-    through one task whole, however large they are.
+    A line's number is its position in its split plus the line count of the
+    file's earlier splits. One aggregation counts lines per split; the offsets
+    form a table with one row per split, joined back by broadcast while its
+    checked size allows. Files never pass through one task whole, however large
+    they are.
 
-    ``raw`` is checkpointed first, so the ids are computed once and both
-    passes see the same split layout (a re-scan could split files differently
-    when the cluster's size changes). A line whose split is missing from the
-    offsets fails the job rather than being dropped.
+    ``raw`` is written to ``path`` first, so that counting and numbering see the
+    same splits (a second scan could split files differently when the cluster's
+    size changes). A line whose split is missing from the offsets fails the job
+    rather than being dropped.
     """
-    fs.work_dir(raw.sparkSession)
-    raw = raw.checkpoint()
-    blocks = raw.groupBy("source_file", "block_start").agg(
+    spark = raw.sparkSession
+    raw.write.parquet(f"{path}/lines")
+    lines = spark.read.schema(raw.schema).parquet(f"{path}/lines")
+    splits = lines.groupBy("source_file", "block_start").agg(
         F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n")
     )
-    earlier = Window.partitionBy("source_file").orderBy("block_start")
-    blocks = blocks.select(
-        "source_file",
-        "block_start",
-        (F.col("first_rid") - (F.sum("n").over(earlier) - F.col("n"))).alias("base"),
-    ).checkpoint()
-    if blocks.count() <= BROADCAST_BLOCKS_LIMIT:
-        blocks = F.broadcast(blocks)
-    numbered = raw.join(blocks, ["source_file", "block_start"], "left")
+    up_to = Window.partitionBy("source_file").orderBy("block_start")
+    splits = splits.select(
+        "source_file", "block_start", (F.col("first_rid") - (F.sum("n").over(up_to) - F.col("n"))).alias("base")
+    )
+    splits.write.parquet(f"{path}/splits")
+    splits = spark.read.schema(splits.schema).parquet(f"{path}/splits")
+    if splits.count() <= BROADCAST_BLOCKS_LIMIT:
+        splits = F.broadcast(splits)
     unmatched = F.raise_error(F.concat(F.lit("no line offset for a split of "), F.col("source_file")))
     return (
-        numbered.where(F.when(F.col("base").isNull(), unmatched).otherwise(F.lit(True)))
-        .withColumn("line_no", F.col("rid") - F.col("base") + F.lit(1))
-        .drop("rid", "base", "block_start")
+        lines.join(splits, ["source_file", "block_start"], "left")
+        .where(F.when(F.col("base").isNull(), unmatched).otherwise(F.lit(True)))
+        .select("source_file", (F.col("rid") - F.col("base") + F.lit(1)).alias("line_no"), "arrived_at", "value")
     )
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read export text files into a lines table with exact line numbers.
+@contextmanager
+def numbered(raw: DataFrame) -> Iterator[DataFrame]:
+    """A scan of text files as a lines table, readable within the ``with`` block.
+
+    The copy of the lines that numbering needs is removed when the block ends.
+    """
+    path = fs.new_work_path(raw.sparkSession, "numbered-lines")
+    try:
+        yield _numbered_copy(raw, path)
+    finally:
+        fs.remove(raw.sparkSession, path)
 
-    Files in subfolders are read as well.
 
-    Columns: ``source_file`` (the file's path), ``line_no`` (1-based),
-    ``arrived_at`` (the file's modification time) and ``value`` (the line
-    without its terminator; LF, CRLF and CR all end a line). Large files are
-    split across tasks like any text scan. The scan is checkpointed once (the
-    session needs a checkpoint directory on shared storage), then numbered.
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Export text files as a lines table: ``source_file, line_no, arrived_at, value``.
+
+    The table reads a copy of the lines in the session's work folder, which
+    stays. To have it removed after use, take ``numbered(text_scan(spark, path))``.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.monotonically_increasing_id().alias("rid"),
-        "value",
-    )
-    return number_lines(raw).select("source_file", "line_no", "arrived_at", "value")
+    return _numbered_copy(text_scan(spark, path), fs.new_work_path(spark, "numbered-lines"))
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:

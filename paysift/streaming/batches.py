@@ -1,18 +1,13 @@
-"""Exactly-once per-batch outputs for ``foreachBatch`` sinks.
+"""Outputs of ``foreachBatch`` sinks as plain Parquet tables, one folder per batch.
 
 A micro-batch can run more than once: when the application stops after its
 writes but before the stream records the batch as done, the restarted stream
-replays the same batch id over the same input. Each output of a batch is
-therefore written to its own attempt folder,
-``<output>/batch_id=<n>/attempt=<id>``, and
-
-* a batch whose output already has a complete attempt (Spark's ``_SUCCESS``
-  marker) is not written again;
-* an attempt that stopped halfway is never read (it has no marker) and never
-  merged into a later attempt (each attempt has its own folder).
-
-:func:`read_committed` reads exactly one complete attempt per batch. Nothing is
-deleted; stale attempts can be removed by whoever operates the table.
+replays the same batch id over the same input. A batch is therefore written
+under ``<output>/_attempts``, which no reader looks into, and renamed to
+``<output>/batch_id=<n>`` once complete. A replay that finds its batch in place
+drops its own copy. So ``spark.read.parquet(output)`` gives every row once, with
+the batch in the column ``batch_id``. The file system must rename folders
+atomically, as HDFS and local disks do.
 """
 
 from __future__ import annotations
@@ -25,76 +20,34 @@ from pyspark.sql import types as T
 from paysift.sources import fs
 
 _BATCH = "batch_id="
-_ATTEMPT = "attempt="
-
-
-def batch_dir(output: str, batch_id: int) -> str:
-    return f"{output.rstrip('/')}/{_BATCH}{batch_id}"
-
-
-def committed_attempt(spark: SparkSession, output: str, batch_id: int) -> str | None:
-    """The first complete attempt folder of one batch, or None."""
-    root = batch_dir(output, batch_id)
-    for name in fs.list_names(spark, root):
-        if name.startswith(_ATTEMPT) and fs.is_complete(spark, f"{root}/{name}"):
-            return f"{root}/{name}"
-    return None
-
-
-def write_batch(spark: SparkSession, df: DataFrame, output: str, batch_id: int, fmt: str = "parquet",
-                compression: str = "snappy") -> str:
-    """Write one batch's rows once; a replayed batch with a complete attempt is skipped."""
-    done = committed_attempt(spark, output, batch_id)
-    if done:
-        return done
-    path = f"{batch_dir(output, batch_id)}/{_ATTEMPT}{uuid.uuid4().hex[:16]}"
-    df.write.mode("errorifexists").format(fmt).option("compression", compression).save(path)
-    return path
 
 
-def _batch_ids(spark: SparkSession, output: str) -> list[int]:
-    """Batch ids that have a folder under ``output`` (one listing call), ascending."""
-    return sorted(int(n[len(_BATCH):]) for n in fs.list_names(spark, output) if n.startswith(_BATCH))
-
-
-def committed_batches(spark: SparkSession, output: str, after: int = -1) -> list[tuple[int, str]]:
-    """``(batch_id, attempt path)`` of every batch above ``after`` with a complete attempt, in order."""
-    found = []
-    for batch_id in _batch_ids(spark, output):
-        if batch_id <= after:
-            continue
-        path = committed_attempt(spark, output, batch_id)
-        if path:
-            found.append((batch_id, path))
-    return found
-
+def write_batch(spark: SparkSession, df: DataFrame, output: str, batch_id: int) -> str:
+    """Add one batch's rows to ``output`` unless they are there; returns the batch's folder.
 
-def latest_committed(spark: SparkSession, output: str, before: int | None = None) -> tuple[int, str] | None:
-    """The newest batch (below ``before`` when given) with a complete attempt.
-
-    Scans from the newest batch down, so it touches only the last few batch
-    folders however long the stream has run.
+    ``df`` is computed in either case: a stateful stream saves its state then.
     """
-    for batch_id in reversed(_batch_ids(spark, output)):
-        if before is not None and batch_id >= before:
-            continue
-        path = committed_attempt(spark, output, batch_id)
-        if path:
-            return batch_id, path
-    return None
+    base = output.rstrip("/")
+    target, attempt = f"{base}/{_BATCH}{batch_id}", f"{base}/_attempts/{batch_id}-{uuid.uuid4().hex}"
+    df.write.parquet(attempt, compression="snappy")
+    if fs.exists(spark, target):
+        fs.remove(spark, attempt)
+    else:
+        fs.rename(spark, attempt, target)
+    return target
+
+
+def batch_ids(spark: SparkSession, output: str) -> list[int]:
+    """The batches in ``output``, ascending, from one listing of the folder."""
+    return sorted(int(n[len(_BATCH):]) for n in fs.list_names(spark, output) if n.startswith(_BATCH))
 
 
-def read_committed(spark: SparkSession, output: str, schema: T.StructType, after: int = -1) -> DataFrame:
-    """All rows of a per-batch output, one complete attempt per batch (batches above ``after``)."""
-    paths = [p for _, p in committed_batches(spark, output, after)]
+def read_batches(spark: SparkSession, output: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+    """The rows of all batches, or of those above ``after``, with their ``batch_id``."""
+    base = output.rstrip("/")
+    ids = batch_ids(spark, base)
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    paths = [base] if after is None and ids else [f"{base}/{_BATCH}{n}" for n in ids if after is not None and n > after]
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def read_latest(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """The rows of the most recent committed batch of a per-batch output."""
-    latest = latest_committed(spark, output)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest[1])
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", base).parquet(*paths)

@@ -19,17 +19,19 @@ lands months after its events loads like any other.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paysift.operators.lines import typed_columns
-from paysift.plans.loader import accepted_rows, rejected_files
+from paysift.plans.loader import accepted_rows, rejected_files, rejected_text_files
 from paysift.plans.profiles import profile_line_checks
 from paysift.schemas import EMPLOYEE_SALARY, STAFF_PROFILE
-from paysift.sources.lines import number_lines
-from paysift.streaming.batches import read_committed, write_batch
+from paysift.sources.lines import numbered, with_place
+from paysift.streaming.batches import read_batches, write_batch
 
 REJECTED_FILES_SCHEMA = T.StructType(
     [
@@ -80,33 +82,25 @@ def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     )
 
 
-def _numbered(batch: DataFrame) -> DataFrame:
-    """The batch's lines with exact per-file line numbers.
-
-    Numbering checkpoints the batch's scan, so the batch's later passes read
-    that copy instead of the source files.
-    """
-    return number_lines(batch.withColumn("rid", F.monotonically_increasing_id()))
-
-
 def load_salary_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, rejected_output: str,
                       schema: T.StructType = EMPLOYEE_SALARY) -> None:
     """Load one micro-batch of whole salary export files with the strict policy."""
-    lines = _numbered(batch)
-    rejected_path = write_batch(spark, rejected_files(lines, schema), rejected_output, batch_id)
-    write_batch(spark, accepted_rows(lines, spark.read.parquet(rejected_path), schema), output, batch_id)
+    report = rejected_files(batch, schema) if "line_no" in batch.columns else rejected_text_files(with_place(batch), schema)
+    rejected = spark.read.schema(REJECTED_FILES_SCHEMA).parquet(write_batch(spark, report, rejected_output, batch_id))
+    write_batch(spark, accepted_rows(batch, rejected, schema), output, batch_id)
 
 
 def load_profile_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, quarantine_output: str,
                        schema: T.StructType = STAFF_PROFILE) -> None:
     """Load one micro-batch of staff-profile export files, quarantining bad lines."""
-    checked = profile_line_checks(_numbered(batch), schema)
-    bad = checked.where(F.col("failure").isNotNull()).select(
-        "source_file", "line_no", "value", "n_fields", F.col("failure.column").alias("column")
-    )
-    write_batch(spark, bad, quarantine_output, batch_id)
-    good = checked.where(F.col("failure").isNull()).select(*typed_columns(F.col("fields"), schema))
-    write_batch(spark, good, output, batch_id)
+    with nullcontext(batch) if "line_no" in batch.columns else numbered(with_place(batch)) as lines:
+        checked = profile_line_checks(lines, schema)
+        bad = checked.where(F.col("failure").isNotNull()).select(
+            "source_file", "line_no", "value", "n_fields", F.col("failure.column").alias("column")
+        )
+        write_batch(spark, bad, quarantine_output, batch_id)
+        good = checked.where(F.col("failure").isNull()).select(*typed_columns(F.col("fields"), schema))
+        write_batch(spark, good, output, batch_id)
 
 
 def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -116,30 +110,34 @@ def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None) ->
     return writer.start()
 
 
-def start_salary_loader(spark: SparkSession, landing: str, output: str, rejected_output: str, checkpoint: str,
+def _lines(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    return export_file_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
+
+
+def start_salary_loader(spark: SparkSession, source: str | DataFrame, output: str, rejected_output: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, trigger: dict | None = None,
                         schema: T.StructType = EMPLOYEE_SALARY) -> StreamingQuery:
-    """Start loading salary export files from ``landing`` as they arrive.
+    """Start loading salary exports as they arrive.
 
+    ``source`` is the folder where the export files land, or a stream of their
+    lines (``source_file, line_no, value``) with whole files in each batch.
     ``trigger`` takes the keyword of ``DataStreamWriter.trigger``, for example
     ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``.
     """
-    stream = export_file_stream(spark, landing, max_files_per_trigger)
     return _start(
-        stream,
+        _lines(spark, source, max_files_per_trigger),
         lambda batch, batch_id: load_salary_batch(spark, batch, batch_id, output, rejected_output, schema),
         checkpoint,
         trigger,
     )
 
 
-def start_profile_loader(spark: SparkSession, landing: str, output: str, quarantine_output: str, checkpoint: str,
+def start_profile_loader(spark: SparkSession, source: str | DataFrame, output: str, quarantine_output: str, checkpoint: str,
                          schema: T.StructType = STAFF_PROFILE, max_files_per_trigger: int | None = None,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Start loading staff-profile export files from ``landing`` as they arrive."""
-    stream = export_file_stream(spark, landing, max_files_per_trigger)
+    """Start loading staff-profile exports as they arrive; ``source`` as in :func:`start_salary_loader`."""
     return _start(
-        stream,
+        _lines(spark, source, max_files_per_trigger),
         lambda batch, batch_id: load_profile_batch(spark, batch, batch_id, output, quarantine_output, schema),
         checkpoint,
         trigger,
@@ -147,15 +145,15 @@ def start_profile_loader(spark: SparkSession, landing: str, output: str, quarant
 
 
 def loaded_rows(spark: SparkSession, output: str, schema: T.StructType = EMPLOYEE_SALARY) -> DataFrame:
-    """Every row a stream loader has committed to ``output``."""
-    return read_committed(spark, output, nullable(schema))
+    """Every row a stream loader has written to ``output``, a Parquet table that can be read as any other."""
+    return read_batches(spark, output, nullable(schema)).drop("batch_id")
 
 
 def rejected_report(spark: SparkSession, rejected_output: str) -> DataFrame:
     """Every rejected file a salary stream loader has reported."""
-    return read_committed(spark, rejected_output, REJECTED_FILES_SCHEMA)
+    return read_batches(spark, rejected_output, REJECTED_FILES_SCHEMA).drop("batch_id")
 
 
 def quarantined_lines(spark: SparkSession, quarantine_output: str) -> DataFrame:
     """Every line a profile stream loader has set aside."""
-    return read_committed(spark, quarantine_output, QUARANTINE_SCHEMA)
+    return read_batches(spark, quarantine_output, QUARANTINE_SCHEMA).drop("batch_id")

@@ -19,17 +19,8 @@ batches after it, never the whole history.
 
 * :func:`start_max_salary_by_employee` keeps the changelog and snapshots;
   :func:`current_max_salary_by_employee` folds them into the per-employee table.
-* :func:`start_max_salary` also writes the flagship result after every
-  batch. It keeps a candidate table: every kept employee whose value is at
-  least a threshold (all kept employees while there are few). A kept
-  employee's value only rises and a removal is final, so after a batch the
-  candidates are the old ones minus the changed employees, plus the changed
-  employees that are kept at or above the threshold; the result is their
-  maximum, and it falls when the top employee is removed. When candidates
-  grow past twice :data:`TOP_CANDIDATES` the threshold rises to the value of
-  the ``TOP_CANDIDATES``-th best (ties kept); when every candidate has been
-  removed, the candidates are rebuilt from the current state. Per batch the
-  work is proportional to the batch, not to the number of employees.
+* :func:`start_max_salary` also writes the flagship result after every batch,
+  the maximum over the folded state. It falls when the top employee is removed.
 """
 
 from __future__ import annotations
@@ -42,26 +33,12 @@ from pyspark.sql.streaming import StreamingQuery
 from paysift.operators.groups import require_not_null
 from paysift.plans.salary import LABEL
 from paysift.schemas import EMPLOYEE_SALARY, SALARY_QUERY_COLUMNS, require_columns
-from paysift.sources.fs import work_dir
-from paysift.streaming.batches import (
-    committed_attempt,
-    committed_batches,
-    latest_committed,
-    read_committed,
-    read_latest,
-    write_batch,
-)
+from paysift.streaming.batches import batch_ids, read_batches, write_batch
 from paysift.streaming.loader import MAX_FILE_AGE, nullable
 
-# How many top kept employees the flagship stream keeps as candidates.
-TOP_CANDIDATES = 10_000
-
 # Write a snapshot of the folded per-employee state after every this many batches.
 COMPACT_EVERY = 50
 
-# Candidate tables up to this many rows are broadcast when matched against a batch.
-BROADCAST_CANDIDATES_LIMIT = 2_000_000
-
 CHANGELOG_SCHEMA = T.StructType(
     [
         T.StructField("employee_id", T.IntegerType()),
@@ -69,19 +46,6 @@ CHANGELOG_SCHEMA = T.StructType(
         T.StructField("department_hi", T.IntegerType()),
         T.StructField("top", T.IntegerType()),
         T.StructField("kept", T.BooleanType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-# Candidates: kept employees and their value (the larger of 0 and their
-# highest salary). One extra row with a NULL employee carries the threshold
-# (NULL when every kept employee is a candidate) and, as its value, the number
-# of candidates.
-CANDIDATES_SCHEMA = T.StructType(
-    [
-        T.StructField("employee_id", T.IntegerType()),
-        T.StructField("value", T.IntegerType()),
-        T.StructField("threshold", T.IntegerType()),
     ]
 )
 
@@ -89,7 +53,6 @@ RESULT_SCHEMA = T.StructType(
     [
         T.StructField("label", T.StringType()),
         T.StructField("max_salary", T.IntegerType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -143,12 +106,8 @@ def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None,
         conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _changelog_rows(changed: DataFrame, batch_id: int) -> DataFrame:
-    return changed.select(
-        "employee_id", "department_lo", "department_hi", "top",
-        (F.col("department_lo") == F.col("department_hi")).alias("kept"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-    )
+def _changelog_rows(state: DataFrame) -> DataFrame:
+    return state.select(*STATE_COLUMNS, (F.col("department_lo") == F.col("department_hi")).alias("kept"))
 
 
 STATE_COLUMNS = ["employee_id", "department_lo", "department_hi", "top"]
@@ -162,17 +121,10 @@ def _folders(output: str) -> tuple[str, str]:
 def read_state(spark: SparkSession, output: str) -> DataFrame:
     """Current per-employee state: the latest snapshot folded with the batches after it."""
     changes, snapshots = _folders(output)
-    snap = latest_committed(spark, snapshots)
-    upto = snap[0] if snap else -1
-    recent = [path for _, path in committed_batches(spark, changes, after=upto)]
-    parts = []
-    if snap:
-        parts.append(spark.read.schema(CHANGELOG_SCHEMA).parquet(snap[1]).select(*STATE_COLUMNS))
-    if recent:
-        parts.append(spark.read.schema(CHANGELOG_SCHEMA).parquet(*recent).select(*STATE_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], CHANGELOG_SCHEMA).select(*STATE_COLUMNS)
-    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    upto = max(batch_ids(spark, snapshots), default=-1)
+    log = read_batches(spark, changes, CHANGELOG_SCHEMA, after=upto)
+    if upto >= 0:
+        log = log.unionByName(read_batches(spark, snapshots, CHANGELOG_SCHEMA, after=upto - 1))
     return fold_changelog(log)
 
 
@@ -180,14 +132,9 @@ def _record_changes(spark: SparkSession, changed: DataFrame, batch_id: int, outp
                     compact_every: int) -> None:
     """Append the batch's changes; every ``compact_every`` batches also snapshot the state."""
     changes, snapshots = _folders(output)
-    write_batch(spark, _changelog_rows(changed, batch_id), changes, batch_id)
-    if compact_every and (batch_id + 1) % compact_every == 0 and not committed_attempt(spark, snapshots, batch_id):
-        state = read_state(spark, output).select(
-            *STATE_COLUMNS,
-            (F.col("department_lo") == F.col("department_hi")).alias("kept"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        write_batch(spark, state, snapshots, batch_id)
+    write_batch(spark, _changelog_rows(changed), changes, batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        write_batch(spark, _changelog_rows(read_state(spark, output)), snapshots, batch_id)
 
 
 def start_max_salary_by_employee(spark: SparkSession, records: DataFrame, output: str, checkpoint: str,
@@ -233,118 +180,36 @@ def current_max_salary_by_employee(spark: SparkSession, output: str) -> DataFram
 def removals(spark: SparkSession, output: str) -> DataFrame:
     """Every change that removed an employee (a second department appeared)."""
     changes, _ = _folders(output)
-    return read_committed(spark, changes, CHANGELOG_SCHEMA).where(~F.col("kept"))
-
-
-def _kept_values(state: DataFrame) -> DataFrame:
-    return state.where(F.col("department_lo") == F.col("department_hi")).select(
-        "employee_id", F.greatest(F.col("top"), F.lit(0)).cast("int").alias("value")
-    )
-
-
-def next_candidates(spark: SparkSession, changed: DataFrame, previous: DataFrame | None, output: str,
-                    k: int = TOP_CANDIDATES) -> tuple[DataFrame, int | None]:
-    """The candidate table after one batch (see the module docstring) and its best value.
-
-    ``changed`` is the batch's new per-employee states, ``previous`` the
-    candidate table after the batch before (None for the first batch), and
-    ``output`` the stream's folder, whose changes already hold this batch.
-    The best value is None when no employee is kept.
-    """
-    work_dir(spark)
-    threshold = None
-    members = spark.createDataFrame([], "employee_id int, value int")
-    n_members = 0
-    if previous is not None:
-        marker = previous.where(F.col("employee_id").isNull()).select("value", "threshold").collect()
-        if marker:
-            n_members, threshold = marker[0]["value"], marker[0]["threshold"]
-        members = previous.where(F.col("employee_id").isNotNull()).select("employee_id", "value")
-
-    if n_members <= BROADCAST_CANDIDATES_LIMIT:
-        members_to_match = F.broadcast(members)
-    else:
-        members_to_match = members
-    touched = changed.select("employee_id").join(members_to_match.select("employee_id"), "employee_id", "left_semi")
-    fresh = _kept_values(changed)
-    if threshold is not None:
-        fresh = fresh.where(F.col("value") >= F.lit(threshold))
-    candidates = members.join(touched, "employee_id", "left_anti").unionByName(fresh).checkpoint()
-    stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("best")).collect()[0]
-    n, best = stats["n"], stats["best"]
-
-    if n == 0 and threshold is not None:
-        # Every candidate was removed: rebuild from the current state.
-        candidates = _kept_values(read_state(spark, output)).checkpoint()
-        threshold = None
-        stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("best")).collect()[0]
-        n, best = stats["n"], stats["best"]
-
-    if n > 2 * k:
-        ranked = candidates.orderBy(F.col("value").desc()).limit(k)
-        threshold = ranked.agg(F.min("value").alias("t")).collect()[0]["t"]
-        # Ties at the threshold stay; n remains an upper bound of the size.
-        candidates = candidates.where(F.col("value") >= F.lit(threshold))
-
-    marker_row = spark.createDataFrame([(None, n, threshold)], CANDIDATES_SCHEMA)
-    table = candidates.select("employee_id", "value", F.lit(None).cast("int").alias("threshold")).unionByName(marker_row)
-    return table, best
-
-
-def _previous(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
-    latest = latest_committed(spark, output, before=batch_id)
-    return spark.read.schema(CANDIDATES_SCHEMA).parquet(latest[1]) if latest else None
-
-
-def max_salary_batch(spark: SparkSession, changed: DataFrame, batch_id: int, output: str,
-                     k: int = TOP_CANDIDATES, compact_every: int = COMPACT_EVERY) -> None:
-    """Process one micro-batch of the flagship stream; a replayed batch does nothing twice."""
-    base = output.rstrip("/")
-    candidates_dir, results = f"{base}/candidates", f"{base}/result"
-    if committed_attempt(spark, results, batch_id):
-        return
-    # The batch is used several times; without caching, every use would run
-    # the source read, the shuffle and the state-store step again.
-    changed = changed.persist()
-    try:
-        _record_changes(spark, changed, batch_id, output, compact_every)
-        path = committed_attempt(spark, candidates_dir, batch_id)
-        if path is None:
-            table, best = next_candidates(spark, changed, _previous(spark, candidates_dir, batch_id), output, k)
-            write_batch(spark, table, candidates_dir, batch_id)
-        else:
-            members = spark.read.schema(CANDIDATES_SCHEMA).parquet(path).where(F.col("employee_id").isNotNull())
-            best = members.agg(F.max("value").alias("best")).collect()[0]["best"]
-    finally:
-        changed.unpersist()
-    # Values are already floored at 0; no kept employee means no row.
-    rows = [] if best is None else [(LABEL, int(best), batch_id)]
-    write_batch(spark, spark.createDataFrame(rows, RESULT_SCHEMA).coalesce(1), results, batch_id)
+    return read_batches(spark, changes, CHANGELOG_SCHEMA).where(~F.col("kept"))
 
 
 def start_max_salary(spark: SparkSession, records: DataFrame, output: str, checkpoint: str,
-                     trigger: dict | None = None, k: int = TOP_CANDIDATES,
-                     compact_every: int = COMPACT_EVERY, state_partitions: int | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, compact_every: int = COMPACT_EVERY,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Write the flagship result over all records seen so far after every batch.
 
-    Under ``output``: ``changes`` and ``snapshots`` (the per-employee state),
-    ``candidates`` and ``result`` (one row per batch, or none while no
-    employee is kept).
+    Under ``output``: ``changes`` and ``snapshots`` (the per-employee state) and
+    ``result`` (one row per batch, or none while no employee is kept).
     """
-    return _start(
-        employee_state(records),
-        lambda changed, batch_id: max_salary_batch(spark, changed, batch_id, output, k, compact_every),
-        checkpoint,
-        trigger,
-        state_partitions,
-    )
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        _record_changes(spark, changed, batch_id, output, compact_every)
+        best = per_employee_rows(read_state(spark, output)).agg(F.max("salary").alias("max_salary"))
+        write_batch(
+            spark, best.where(F.col("max_salary").isNotNull()).select(F.lit(LABEL).alias("label"), "max_salary"),
+            f"{output.rstrip('/')}/result", batch_id,
+        )
+
+    return _start(employee_state(records), process, checkpoint, trigger, state_partitions)
 
 
 def result_history(spark: SparkSession, output: str) -> DataFrame:
-    """The flagship result written after each committed batch."""
-    return read_committed(spark, f"{output.rstrip('/')}/result", RESULT_SCHEMA)
+    """The flagship result after each batch: ``label, max_salary, batch_id``."""
+    return read_batches(spark, f"{output.rstrip('/')}/result", RESULT_SCHEMA)
 
 
 def current_max_salary(spark: SparkSession, output: str) -> DataFrame:
-    """The flagship as of the last committed batch; no row when no employee is kept."""
-    return read_latest(spark, f"{output.rstrip('/')}/result", RESULT_SCHEMA).select("label", "max_salary")
+    """The flagship as of the last batch; no row when no employee is kept."""
+    results = f"{output.rstrip('/')}/result"
+    last = max(batch_ids(spark, results), default=0)
+    return read_batches(spark, results, RESULT_SCHEMA, after=last - 1).select("label", "max_salary")

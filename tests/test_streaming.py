@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from paysift.plans import loader, salary
 from paysift.plans.profiles import loadable_profiles
 from paysift.schemas import STAFF_PROFILE
+from paysift.sources import fs
 from paysift.sources.lines import read_text_lines
 from paysift.streaming import batches
 from paysift.streaming import loader as stream_loader
@@ -76,21 +77,45 @@ def test_salary_stream_loader_matches_batch_across_restart(spark, scratch):
     assert report == {"f2.csv": (2, "field_count"), "f4.csv": (2, "empty_field")}
 
 
-def test_replayed_batch_is_written_once(spark, scratch):
+def replay_last_batch(checkpoint):
+    """Make the next start run the last batch again, as after a stop before the batch was recorded."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batch_is_written_once_and_output_reads_as_a_plain_table(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    land(landing, "a.csv", "1,1,10,5\n\n")
-    batch = spark.read.text(landing).selectExpr(
-        "_metadata.file_path AS source_file", "_metadata.file_block_start AS block_start",
-        "_metadata.file_modification_time AS arrived_at", "value",
-    )
-    out, rej = os.path.join(scratch, "rows"), os.path.join(scratch, "rej")
-    stream_loader.load_salary_batch(spark, batch, 0, out, rej)
-    # A stopped attempt leaves a folder without a success marker; it is ignored.
-    os.makedirs(os.path.join(out, "batch_id=1", "attempt=stopped"))
-    stream_loader.load_salary_batch(spark, batch, 0, out, rej)
-    assert stream_loader.loaded_rows(spark, out).count() == 1
-    assert [b for b, _ in batches.committed_batches(spark, out)] == [0]
+    out, rejected, ckpt = (os.path.join(scratch, n) for n in ("rows", "rejected", "ckpt"))
+    for i, (name, text) in enumerate(SALARY_FILES):
+        land(landing, name, text, age_days=len(SALARY_FILES) - i)
+    for _ in range(2):
+        run(stream_loader.start_salary_loader(spark, landing, out, rejected, ckpt, max_files_per_trigger=3, trigger=ONCE))
+        replay_last_batch(ckpt)
+    # A write that stopped halfway is in no reader's way.
+    os.makedirs(os.path.join(out, "_attempts", "7-stopped"))
+    rows = spark.read.parquet(out)
+    assert rows.columns == ["employee_id", "department_id", "salary", "timpestamp", "batch_id"]
+    assert sorted(r["salary"] for r in rows.collect()) == [10, 15, 20, 40, 40, 60]
+    assert spark.read.parquet(rejected).count() == 2
+
+
+def test_loads_leave_no_copy_of_their_input(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for name, text in SALARY_FILES:
+        land(landing, name, text)
+    work = fs.work_dir(spark)
+    before = set(fs.list_names(spark, work))
+    loader.csv_files_to_parquet(spark, landing, os.path.join(scratch, "b_rows"), os.path.join(scratch, "b_rejected"))
+    out, rejected, quarantine = (os.path.join(scratch, n) for n in ("rows", "rejected", "quarantine"))
+    run(stream_loader.start_salary_loader(spark, landing, out, rejected, os.path.join(scratch, "c1"), trigger=ONCE))
+    run(stream_loader.start_profile_loader(spark, landing, out + "2", quarantine, os.path.join(scratch, "c2"), trigger=ONCE))
+    assert stream_loader.quarantined_lines(spark, quarantine).count() == 10
+    assert set(fs.list_names(spark, work)) == before
 
 
 def test_profile_stream_loader_matches_batch(spark, scratch):
@@ -135,10 +160,8 @@ def _land_chunks(spark, scratch, landing, upto, start=0, chunks=CHUNKS):
                 os.utime(os.path.join(landing, f"chunk{i}.parquet"), (stamp, stamp))
 
 
-@pytest.mark.parametrize("k,compact_every", [(10_000, 50), (1, 2)])
-def test_stream_max_salary_tracks_each_prefix(spark, scratch, k, compact_every):
-    """With k=1 the candidate threshold rises, and the last batch removes every
-    candidate, so the candidates are rebuilt from the changelog."""
+@pytest.mark.parametrize("compact_every", [50, 2])
+def test_stream_max_salary_tracks_each_prefix(spark, scratch, compact_every):
     chunks = CHUNKS + [[(5, 5, 1)]]
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
@@ -146,11 +169,11 @@ def test_stream_max_salary_tracks_each_prefix(spark, scratch, k, compact_every):
 
     def start():
         stream = stream_salary.salary_record_stream(spark, landing, max_files_per_trigger=1)
-        return stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, k=k,
-                                              compact_every=compact_every)
+        return stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, compact_every=compact_every)
 
     _land_chunks(spark, scratch, landing, 2, chunks=chunks)
     run(start())
+    replay_last_batch(ckpt)
     _land_chunks(spark, scratch, landing, len(chunks), start=2, chunks=chunks)
     run(start())
     per_batch = {r["batch_id"]: r["max_salary"] for r in stream_salary.result_history(spark, out).collect()}
@@ -170,7 +193,7 @@ def test_stream_max_salary_writes_no_row_while_nobody_is_kept(spark, scratch):
     chunks = [[(1, 1, 10)], [(1, 2, 20)]]
     _land_chunks(spark, scratch, landing, 2, chunks=chunks)
     stream = stream_salary.salary_record_stream(spark, landing, max_files_per_trigger=1)
-    run(stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, k=1))
+    run(stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE))
     assert [r["max_salary"] for r in stream_salary.result_history(spark, out).orderBy("batch_id").collect()] == [10]
     assert stream_salary.current_max_salary(spark, out).collect() == []
 
@@ -202,9 +225,8 @@ def test_stream_per_employee_table_matches_batch(spark, scratch, compact_every):
 @given(
     rows=st.lists(st.tuples(st.integers(1, 6), st.integers(1, 3), st.integers(-50, 500)), min_size=1, max_size=24),
     cuts=st.lists(st.integers(1, 23), max_size=3),
-    k=st.integers(1, 3),
 )
-def test_stream_max_salary_any_batching(spark, rows, cuts, k):
+def test_stream_max_salary_any_batching(spark, rows, cuts):
     """Random rows cut into random batches: after every batch the streamed
     value equals the batch query over the rows seen so far."""
     import tempfile
@@ -217,7 +239,7 @@ def test_stream_max_salary_any_batching(spark, rows, cuts, k):
     _land_chunks(spark, scratch, landing, len(chunks), chunks=chunks)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     stream = stream_salary.salary_record_stream(spark, landing, max_files_per_trigger=1)
-    run(stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, k=k, compact_every=2))
+    run(stream_salary.start_max_salary(spark, stream, out, ckpt, trigger=ONCE, compact_every=2))
     history = {r["batch_id"]: r["max_salary"] for r in stream_salary.result_history(spark, out).collect()}
     for i in range(len(chunks)):
         seen = [r for c in chunks[: i + 1] for r in c]
@@ -244,21 +266,20 @@ def test_stream_line_numbers_exact_when_a_file_spans_many_splits(spark, scratch)
 
 def test_batch_output_helpers(spark, scratch):
     out = os.path.join(scratch, "out")
-    for batch_id in (0, 1, 2, 3):
-        batches.write_batch(spark, records(spark, [(batch_id, 1, 10)]), out, batch_id)
-    # Batch 4 stopped halfway: a folder without a success marker.
-    os.makedirs(os.path.join(out, "batch_id=4", "attempt=stopped"))
-    # Writing batch 1 again (a replay) keeps the first complete attempt.
-    first = batches.committed_attempt(spark, out, 1)
-    assert batches.write_batch(spark, records(spark, [(99, 9, 9)]), out, 1) == first
-    assert [b for b, _ in batches.committed_batches(spark, out)] == [0, 1, 2, 3]
-    assert [b for b, _ in batches.committed_batches(spark, out, after=1)] == [2, 3]
-    assert batches.latest_committed(spark, out)[0] == 3
-    assert batches.latest_committed(spark, out, before=2)[0] == 1
-    assert batches.latest_committed(spark, out, before=0) is None
     schema = records(spark, []).schema
-    assert sorted(r["employee_id"] for r in batches.read_committed(spark, out, schema).collect()) == [0, 1, 2, 3]
-    assert [r["employee_id"] for r in batches.read_latest(spark, out, schema).collect()] == [3]
+    assert batches.read_batches(spark, out, schema).collect() == []
+    for batch_id in (0, 1, 2, 10):
+        batches.write_batch(spark, records(spark, [(batch_id, 1, 10)]), out, batch_id)
+    # Writing batch 1 again (a replay) keeps what is there.
+    batches.write_batch(spark, records(spark, [(99, 9, 9)]), out, 1)
+    assert batches.batch_ids(spark, out) == [0, 1, 2, 10]
+
+    def seen(**after):
+        return sorted((r["employee_id"], r["batch_id"]) for r in batches.read_batches(spark, out, schema, **after).collect())
+
+    assert seen() == [(0, 0), (1, 1), (2, 2), (10, 10)]
+    assert seen(after=1) == [(2, 2), (10, 10)]
+    assert seen(after=10) == []
 
 
 def test_state_partitions_are_fixed_at_start(spark, scratch):
