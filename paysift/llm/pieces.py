@@ -16,20 +16,25 @@ import math
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from paysift.llm import tables as t
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-# Spans and boundaries that a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+# A Python worker remembers the paths of up to twice so many spans, and so many boundaries.
+REMEMBERED, BOUNDARIES = 150_000, 400_000
+# Texts whose ids are held at a time.
+ROWS = 500
 FALLBACK = -2
 
 
@@ -72,6 +77,7 @@ class Transducer:
             if len(piece) > 1:
                 self.halves[piece] = self._last_merge(piece)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.edges = {i: (self._edge(piece, 1), self._edge(piece, 0)) for piece, i in self.ids.items()}
         self.apart: dict[int, bool] = {}
 
@@ -103,7 +109,7 @@ class Transducer:
                 rank = self.rank.get(a + b)
                 if rank is not None and max(rank, a_from, b_from) < a_to and max(rank, a_from, b_from) <= b_to:
                     stands = False
-        if len(self.apart) >= REMEMBERED:
+        if len(self.apart) >= BOUNDARIES:
             self.apart.clear()
         self.apart[left << 32 | right] = stands
         return stands
@@ -169,13 +175,12 @@ class Transducer:
         return np.frombuffer(b"".join(paths), np.int32)
 
     def _remembered(self, span: str) -> bytes:
-        path = self.known.get(span)
-        if path is None:
-            path = self.shortest_path(span)
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            if len(span) <= 64:
-                self.known[span] = path
+        """Path of a span that isn't among the latest; the older half is dropped when the latest are full."""
+        path = self.known.get(span) or self.older.get(span) or self.shortest_path(span)
+        if len(self.known) >= REMEMBERED:
+            self.older, self.known = self.known, {}
+        if len(span) <= 64:
+            self.known[span] = path
         return path
 
     def decode(self, ids: np.ndarray) -> str:
@@ -189,43 +194,52 @@ def _compiled(pieces: tuple) -> Transducer:
     return Transducer(list(pieces))
 
 
-def piece_functions(spark: SparkSession, model_file: str):
-    """Column functions ``encode`` and ``decode`` of a model file.
+def _model_file(model_file: str | None) -> str:
+    return model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
-    ``encode`` gives a struct of ``piece_ids`` and ``exact``, whether these
-    decode to the text (with U+2581 read as a space); ``decode`` gives the text
-    of an array of ids. The file is read where the session runs; its pieces, a
-    table of fixed size, go to the executors. NULL stays NULL.
-    """
-    pieces = spark.sparkContext.broadcast(tuple(read_pieces(model_file)))
 
-    @pandas_udf("piece_ids array<int>, exact boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        model = _compiled(pieces.value)
-        ids = [None if x is None else model.encode(x) for x in texts]
-        exact = [None if x is None else model.decode(i) == x.replace(SPACE, " ") for x, i in zip(texts, ids)]
-        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=object)})
+def decoder(spark: SparkSession, model_file: str | None = None):
+    """Column function that gives the text of an array of piece ids; NULL stays NULL."""
+    pieces = spark.sparkContext.broadcast(tuple(read_pieces(_model_file(model_file))))
 
     @pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         model = _compiled(pieces.value)
         return pd.Series([None if x is None else model.decode(x) for x in ids], dtype=object)
 
-    return encode, decode
+    return decode
 
 
 def encode_texts(docs: DataFrame, model_file: str | None = None, text: str = "text") -> DataFrame:
     """Every row of ``docs`` as ``row`` with ``piece_ids`` and whether they decode to the text (``exact``).
 
     ``model_file`` defaults to the 32k model in the folder that the environment
-    variable TOKENIZER_DIR names. An empty text has no ids; a NULL text has
-    NULL for both columns.
+    variable TOKENIZER_DIR names. It is read where the session runs; its pieces,
+    a table of fixed size, go to the executors. An empty text has no ids; a NULL
+    text has NULL for both columns. U+2581 in a text compares as a space.
     """
-    encode, _ = piece_functions(docs.sparkSession, model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    return docs.select(t.whole_row(docs), encode(F.col(text)).alias("encoded")).select("row", "encoded.*")
+    pieces = docs.sparkSession.sparkContext.broadcast(tuple(read_pieces(_model_file(model_file))))
+    packed = docs.select(t.whole_row(docs))
+    place = docs.columns.index(text)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _compiled(pieces.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS).column(0)
+                ids, exact = [], []
+                for x in rows.field(place):
+                    x = x.as_py()
+                    ids.append(None if x is None else model.encode(x))
+                    exact.append(None if x is None else model.decode(ids[-1]) == x.replace(SPACE, " "))
+                columns = [rows, pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "piece_ids", "exact"])
+
+    added = T.StructType().add("piece_ids", T.ArrayType(T.IntegerType())).add("exact", T.BooleanType())
+    return packed.mapInArrow(encode, T.StructType([*packed.schema, *added]))
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Piece ids of every document: ``doc_id, piece_ids, n_pieces, exact``."""
-    rows = encode_texts(t.read(spark, tables, "documents"))
+    rows = encode_texts(t.read(spark, tables, "documents").select("doc_id", "text"))
     return rows.select("row.doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "exact")
