@@ -8,15 +8,19 @@ sketch are compared by aligning their shingles within a band; chains of similar
 texts form a class.
 
 Equal texts are one text throughout. Within a group of texts that share a
-sketch, each is compared with the most central one, the member that shares most
-sketches with others, so a group of any size gives as many comparisons as it
-has members. Texts still without a link go on to the next most central member.
+sketch, each is first compared with the most central one, the member that shares
+most sketches with others, and texts without a link with the next most central.
+That joins most copies with few comparisons. Where a group still holds several
+classes, its texts are compared across classes whenever they share one of their
+rarest shingles, as similar texts must. A passage that many texts hold is not
+among these, so it brings no unrelated texts together.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +37,8 @@ SIMILARITY = 0.8
 SKETCHES, KEPT = 20, 4
 # Texts with more shingles are hashed for one sketch at a time.
 WIDE = 50_000
+# Counters that tell rare shingles from common ones; several shingles may share one.
+COUNTERS = 1 << 18
 
 _WORD = re.compile(r"\w+")
 _SEEDS = np.random.default_rng(20).integers(1, 2**63, (3, 64), np.int64).astype(np.uint64) | np.uint64(1)
@@ -101,6 +107,16 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     return len(ends) >= needed
 
 
+def rarest(h: np.ndarray, counts: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """The shingles of which any text that is ``similarity`` similar has at least one among its own rarest.
+
+    All texts rank shingles alike, by counter and hash. Of two texts without a
+    common one among these, one lacks too many of the other's shingles.
+    """
+    order = np.lexsort((h, counts[h % np.uint64(len(counts))]))
+    return h[order[:len(h) - int(np.ceil(similarity * len(h) - 1e-9)) + 1]]
+
+
 @lru_cache(maxsize=4)
 def _shingles_again(text: str) -> np.ndarray:
     """:func:`shingles`, remembered for the next pair with the same text."""
@@ -134,23 +150,65 @@ def similar_links(docs: DataFrame, text: str = "text") -> DataFrame:
     members = t.staged(shared.select("key", "a").join(central, "a"), "sketch-members")
     bodies = t.staged(texts.join(central, "a", "left_semi").groupBy("a").agg(F.first("text").alias("text")), "shared-texts")
 
-    found, open_members = None, members
+    found, left, open_members = None, members, members
     while True:
-        centres = members.groupBy("key").agg(F.max(F.struct("central", "a")).alias("centre"))
+        centres = left.groupBy("key").agg(F.max(F.struct("central", "a")).alias("centre"))
         centres = t.staged(centres.select("key", F.col("centre.a").alias("b")), "centres")
-        pairs = open_members.join(centres, "key").where("a != b").select("a", "b").distinct()
-        compared = (
-            pairs.join(bodies, "a")
-            .join(bodies.select(F.col("a").alias("b"), F.col("text").alias("centre")), "b")
-            .where(_similar("text", "centre")).select("a", "b")
-        )
-        links = t.staged(compared, "links")
-        if links.isEmpty():
-            return found if found is not None else links
+        links = _similar_pairs(open_members.join(centres, "key").where("a != b").select("a", "b").distinct(), bodies)
         found = links if found is None else found.unionByName(links)
+        if links.isEmpty():
+            return found.unionByName(_links_across(members, bodies, connected(found)))
         linked = found.select("a").union(found.select("b")).distinct()
-        members = t.staged(members.join(centres.withColumnRenamed("b", "a"), ["key", "a"], "left_anti"), "members-left")
-        open_members = members.join(linked, "a", "left_anti")
+        left = t.staged(left.join(centres.withColumnRenamed("b", "a"), ["key", "a"], "left_anti"), "members-left")
+        open_members = left.join(linked, "a", "left_anti")
+
+
+def _similar_pairs(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` whose texts are similar."""
+    compared = (
+        pairs.join(bodies, "a")
+        .join(bodies.select(F.col("a").alias("b"), F.col("text").alias("centre")), "b")
+        .where(_similar("text", "centre")).select("a", "b")
+    )
+    return t.staged(compared, "links")
+
+
+def _links_across(members: DataFrame, bodies: DataFrame, classes: DataFrame) -> DataFrame:
+    """All links between texts of different classes, among the texts of sketch groups with several classes."""
+    held = members.select("key", "a").join(classes, "a", "left").withColumn("class", F.coalesce("class", "a"))
+    mixed = _of_several_classes(held, "key").select("a", "class").distinct()
+    texts = t.staged(bodies.join(mixed, "a"), "texts-across")
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for x in batch["text"]:
+                np.add.at(counts, shingles(x) % np.uint64(COUNTERS), 1)
+        at = np.flatnonzero(counts)
+        yield pd.DataFrame({"at": at, "n": counts[at]})
+
+    totals = texts.select("text").mapInPandas(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[totals["at"].to_numpy()] = totals["n"].to_numpy()
+    shared = members.sparkSession.sparkContext.broadcast(counts)
+
+    @pandas_udf("struct<size:int,rare:array<long>>")
+    def rare_shingles(texts: pd.Series) -> pd.DataFrame:
+        hashed = [shingles(x) for x in texts]
+        return pd.DataFrame({"size": [len(h) for h in hashed], "rare": [rarest(h, shared.value).view(np.int64) for h in hashed]})
+
+    rare = texts.select("a", "class", rare_shingles("text").alias("own")).select("a", "class", "own.size", F.explode("own.rare").alias("key"))
+    one = t.staged(_of_several_classes(t.staged(rare, "rare-shingles"), "key"), "rare-shared")
+    other = one.select("key", F.col("a").alias("b"), F.col("class").alias("other"), F.col("size").alias("length"))
+    fits = F.least("size", "length") >= SIMILARITY * F.greatest("size", "length") - 1e-6
+    pairs = one.join(other, "key").where((F.col("a") < F.col("b")) & (F.col("class") != F.col("other")) & fits)
+    return _similar_pairs(t.staged(pairs.select("a", "b").distinct(), "pairs-across"), bodies)
+
+
+def _of_several_classes(members: DataFrame, key: str) -> DataFrame:
+    """The rows of ``members`` whose key occurs in more than one class."""
+    keys = members.groupBy(key).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    return members.join(keys.select(key), key)
 
 
 def connected(links: DataFrame) -> DataFrame:
