@@ -28,7 +28,7 @@ def drop_boilerplate(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, min_page
     boilerplate only becomes ``''``; a NULL text stays NULL; a NULL host is the
     host ``''``. Repeated rows are all kept.
     """
-    return without_lines(docs, frequent_lines(docs, text, host, ratio, min_pages), text, host)
+    return without_lines(docs, frequent_lines(docs, text, host, min_pages, ratio), text, host)
 
 
 def cleaned_documents(spark: SparkSession, tables: str) -> DataFrame:

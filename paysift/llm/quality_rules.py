@@ -18,9 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from paysift.llm import tables as t
 from paysift.llm.host_lines import frequent_lines, without_lines
 
-# A line goes when it stands on at least this share of the host's documents
-# and on at least this many of them.
-LINE_SHARE = 0.05
+# A line goes when it stands on at least so many documents of a host, however large the host is.
 LINE_DOCUMENTS = 20
 # A document is depleted when less than this share of its word characters is left.
 MIN_LEFT = 0.3
@@ -68,8 +66,8 @@ def text_counts(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([count_words(x) for x in text], columns=_COUNTS)
 
 
-def apply_rules(docs: DataFrame, share: float = LINE_SHARE, min_documents: int = LINE_DOCUMENTS,
-                min_left: float = MIN_LEFT, text: str = "text", host: str = "source") -> DataFrame:
+def apply_rules(docs: DataFrame, min_documents: int = LINE_DOCUMENTS, min_left: float = MIN_LEFT,
+                text: str = "text", host: str = "source") -> DataFrame:
     """Every row of ``docs`` as ``row`` with its counts and verdicts.
 
     Columns: ``row``, the counts of :func:`count_words`, ``cleaned`` (the text
@@ -78,7 +76,7 @@ def apply_rules(docs: DataFrame, share: float = LINE_SHARE, min_documents: int =
     1.0 for a text without words) and ``kept``. NULL and empty texts fail.
     Equal texts of one host count as one document, NULL hosts as one host.
     """
-    rows = without_lines(docs, frequent_lines(docs, text, host, share, min_documents), text, host)
+    rows = without_lines(docs, frequent_lines(docs, text, host, min_documents), text, host)
     rows = rows.withColumn("counts", text_counts(F.col("row").getField(text))).select("row", "cleaned", "removed", "counts.*")
     left = F.length(F.regexp_replace("cleaned", r"[ \t-\r]+", "")) / F.col("word_chars")
     rows = rows.withColumns({
