@@ -17,9 +17,13 @@ from paysift.llm.host_lines import frequent_lines, without_lines
 BOILERPLATE_RATIO = 0.05
 # ... and at least this many pages: on a host of few pages a ratio says little.
 MIN_PAGES = 10
+# Long lines don't recur by chance, so far fewer pages tell.
+LONG_RATIO = 0.001
+LONG_MIN_PAGES = 5
 
 
 def drop_boilerplate(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES,
+                     long_ratio: float = LONG_RATIO, long_min_pages: int = LONG_MIN_PAGES,
                      text: str = "text", host: str = "source") -> DataFrame:
     """Every row of ``docs`` as ``row``, its ``cleaned`` text and how many lines were ``removed``.
 
@@ -28,7 +32,7 @@ def drop_boilerplate(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, min_page
     boilerplate only becomes ``''``; a NULL text stays NULL; a NULL host is the
     host ``''``. Repeated rows are all kept.
     """
-    return without_lines(docs, frequent_lines(docs, text, host, min_pages, ratio), text, host)
+    return without_lines(docs, frequent_lines(docs, text, host, min_pages, ratio, long_min_pages, long_ratio), text, host)
 
 
 def cleaned_documents(spark: SparkSession, tables: str) -> DataFrame:
