@@ -21,8 +21,8 @@ from paysift.llm import tables as t
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# At a similarity of 0.8, fingerprints differ in 10 of 64 bits on average.
-RADIUS = 15
+# At a similarity of 0.8, fingerprints differ in 10 of 64 bits on average, and hardly ever in more than 20.
+RADIUS = 20
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -60,6 +60,11 @@ def _blocks(fingerprint: Column, radius: int) -> Column:
     ])
 
 
+def _first_common(a: Column, b: Column, radius: int) -> Column:
+    """The number of the first block on which two fingerprints agree."""
+    return F.array_position(F.zip_with(_blocks(a, radius), _blocks(b, radius), lambda x, y: x == y), True) - 1
+
+
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Common shingles divided by all, each weighted by how often it occurs."""
     def times(shingles: Column, h: Column) -> Column:
@@ -103,6 +108,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", radius:
     return (
         windows.join(targets, ["length", "block", "bits"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+        .where(F.col("block") == _first_common(F.col("print"), F.col("item_print"), radius))
         .where(weighted_similarity(F.col("window"), F.col("shingles")) >= similarity)
         .groupBy("fingerprint").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
