@@ -148,7 +148,7 @@ class Network:
             self.slope -= 0.05 * ((error * z).mean() + 1e-3 * (self.slope - 1))
             self.offset -= 0.05 * error.mean()
         true = np.sort(self.probability(codes)[labels > 0])
-        self.threshold = max(0.5, true[int((1 - recall) * len(true))])
+        self.threshold = true[int((1 - recall) * len(true))]
 
     def probability(self, codes: np.ndarray) -> np.ndarray:
         """Calibrated probability that each window holds a secret."""
