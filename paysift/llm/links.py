@@ -47,7 +47,8 @@ def links_by_keys(entries: DataFrame, bodies: DataFrame, compare: Compare, room:
     items of different classes can't both be in the largest.
     """
     keys = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("a").alias("low"), F.max("a").alias("high"))
-    posted = t.staged(entries.join(keys.where("low != high").select("key", "n"), "key").distinct(), "shared-keys")
+    keys = t.small(t.staged(keys.where("low != high").select("key", "n"), "repeated-keys"))
+    posted = t.staged(entries.join(keys, "key").distinct(), "shared-keys")
     homes = t.staged(posted.groupBy("a").agg(F.max("size").alias("size"), F.max(F.struct("n", "key")).alias("home")), "homes")
     held = t.staged(posted.select("key", "a").join(homes, "a"), "held-keys")
     mixed = held.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low != high").select("key")
@@ -55,7 +56,7 @@ def links_by_keys(entries: DataFrame, bodies: DataFrame, compare: Compare, room:
     hosts = held.select("key", F.col("home").alias("host")).distinct()
     visits = held.join(hosts, "key").where("host > home").select("a", "size", F.col("host").alias("home")).distinct()
     visits = t.staged(visits, "visits")
-    met = t.staged(bodies.join(homes.select("a"), "a", "left_semi").dropDuplicates(["a"]), "met-bodies")
+    met = t.staged(bodies.join(t.small(homes.select("a")), "a", "left_semi").dropDuplicates(["a"]), "met-bodies")
 
     links, blocks = _compared(homes, visits, met, compare, True, room, load)
     large = homes.join(blocks.where("blocks > 1").select("home"), "home")

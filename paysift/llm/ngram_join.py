@@ -38,6 +38,8 @@ SPARE = 3
 # Bytes of a text that are hashed at once.
 PIECE = 1 << 20
 
+# A line break separates words and counts nothing.
+_BYTES = np.random.default_rng(6).integers(1, 2**63, 256, np.int64).astype(np.uint64) * (np.arange(256) != 10).astype(np.uint64)
 _FACTORS = np.random.default_rng(4).integers(1, 2**63, 64, np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -47,18 +49,25 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+@lru_cache(maxsize=32)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of a base, and of its inverse modulo 2**64."""
+    base = int(_FACTORS[2])
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(n, x, np.uint64))) for x in (base, pow(base, -1, 1 << 64)))
+
+
 def _word_hashes(text: bytes) -> np.ndarray:
-    """One hash for each word between ASCII white space, in order."""
+    """One hash for each word between line breaks, in order: a polynomial in its bytes."""
     found, at = [], 0
     while at < len(text):
         end = text.find(b"\n", at + PIECE)
         end = len(text) if end < 0 else end
         raw = np.frombuffer(text, np.uint8, end - at, at)
-        filled = np.flatnonzero(raw != 10)
-        if len(filled):
-            starts = np.flatnonzero(np.diff(filled, prepend=-2) > 1)
-            place = np.arange(len(filled)) - np.repeat(starts, np.diff(np.append(starts, len(filled))))
-            found.append(np.add.reduceat(_mixed((place.astype(np.uint64) << np.uint64(8)) + raw[filled]), starts))
+        filled = raw != 10
+        starts = np.flatnonzero(filled & ~np.append(False, filled[:-1]))
+        if len(starts):
+            powers, inverse = _powers(1 << int(len(raw)).bit_length())
+            found.append(_mixed(np.add.reduceat(_BYTES[raw] * powers[:len(raw)], starts) * inverse[starts]))
         at = end
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
@@ -76,7 +85,9 @@ def shingle_set(text: str | None, size: int = SHINGLE) -> np.ndarray:
     if not len(words):
         return words
     size = min(size, len(words))
-    return np.unique(_mixed(sum(words[k:len(words) - size + 1 + k] * _FACTORS[2 + k] for k in range(size)) + np.uint64(size)))
+    found = _mixed(sum(words[k:len(words) - size + 1 + k] * _FACTORS[3 + k] for k in range(size)) + np.uint64(size))
+    found.sort()
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def common_at_least(a: int, b: int, percent: int = PERCENT) -> int:
@@ -141,11 +152,11 @@ def part_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     Linked sets have at least ``SPARE`` + 1 equal parts. A set with no more than
     ``SPARE`` empty parts needn't list these.
     """
-    keys = []
+    keys, mixed = [], _mixed(elements)
     for number, parts in _part_classes(len(elements), percent):
         part = (elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # ascends with the elements
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        sums, filled = np.add.reduceat(_mixed(elements), starts), part[starts]
+        sums, filled = np.add.reduceat(mixed, starts), part[starts]
         if parts - len(starts) > SPARE:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)
             sums, filled = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(filled, empty)

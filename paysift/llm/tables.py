@@ -33,3 +33,8 @@ def whole_row(df: DataFrame) -> Column:
     ``df``; ``select("row.*")`` gives the columns back.
     """
     return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+
+
+def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, marked for a broadcast if it has at most ``rows`` rows; for narrow stored tables."""
+    return F.broadcast(df) if df.count() <= rows else df
