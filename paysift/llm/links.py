@@ -36,26 +36,32 @@ def merged(classes: np.ndarray, members: np.ndarray) -> None:
 
 
 def links_by_keys(entries: DataFrame, bodies: DataFrame, compare: Compare, room: int = ROOM, load: int = LOAD) -> DataFrame:
-    """``a, b``: links that connect all items that ``compare`` connects among those with a common key.
+    """``a, b``: links that connect all items that ``compare`` connects among those with enough common keys.
 
-    ``entries`` has ``key``, the item ``a`` and its ``size`` (rows may repeat),
-    ``bodies`` one ``body`` for every item ``a``. Each item is linked with one
-    member of its class, so there are no more links than items in groups.
+    ``entries`` has the item ``a``, its ``size`` and a ``key`` (rows may repeat),
+    ``bodies`` one ``body`` for every item ``a``. With several kinds of keys, two
+    items are compared if they have ``need`` common ones of a ``kind``, by the
+    lower ``need`` of the two; ``kind`` must follow from the key, and ``need`` from
+    item and kind. Each item is linked with one member of its class, so there are
+    no more links than items in groups.
 
     A home that is too large for one task is split into blocks with a few items in
     common. Those that its largest class leaves out then visit every block: two
     items of different classes can't both be in the largest.
     """
-    keys = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("a").alias("low"), F.max("a").alias("high"))
-    keys = t.small(t.staged(keys.where("low != high").select("key", "n"), "repeated-keys"))
-    posted = t.staged(entries.join(keys, "key").distinct(), "shared-keys")
+    posted = entries
+    for name in ("shared-keys", "often-shared-keys"):  # leaving items out makes further keys single
+        keys = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("a").alias("low"), F.max("a").alias("high"))
+        keys = t.small(t.staged(keys.where("low != high").select("key", "n"), "repeated-keys"))
+        posted = t.staged(posted.drop("n").join(keys, "key").distinct(), name)
+        enough = posted.groupBy("a", "kind").agg(F.count(F.lit(1)).alias("held"), F.max("need").alias("least")).where("held >= least")
+        posted = posted.join(t.small(t.staged(enough.select("a", "kind"), "sharing-items")), ["a", "kind"])
     homes = t.staged(posted.groupBy("a").agg(F.max("size").alias("size"), F.max(F.struct("n", "key")).alias("home")), "homes")
-    held = t.staged(posted.select("key", "a").join(homes, "a"), "held-keys")
-    mixed = held.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low != high").select("key")
-    held = held.join(mixed, "key")
-    hosts = held.select("key", F.col("home").alias("host")).distinct()
-    visits = held.join(hosts, "key").where("host > home").select("a", "size", F.col("host").alias("home")).distinct()
-    visits = t.staged(visits, "visits")
+    visits = _visits(posted, homes)
+    # Most items can live where they would visit, and then need no visit.
+    nearer = visits.groupBy("a").agg(F.max("home").alias("host"))
+    homes = t.staged(homes.join(nearer, "a", "left").select("a", "size", F.coalesce("host", "home").alias("home")), "homes")
+    visits = _visits(posted, homes)
     met = t.staged(bodies.join(t.small(homes.select("a")), "a", "left_semi").dropDuplicates(["a"]), "met-bodies")
 
     links, blocks = _compared(homes, visits, met, compare, True, room, load)
@@ -71,6 +77,19 @@ def links_by_keys(entries: DataFrame, bodies: DataFrame, compare: Compare, room:
     return links.unionByName(_compared(large.select("a", "size", "home"), left_out, met, compare, False, room, load)[0])
 
 
+def _visits(posted: DataFrame, homes: DataFrame) -> DataFrame:
+    """``a, size, home``: the later homes where an item has enough keys in common with residents."""
+    held = t.staged(posted.select("key", "a", "kind", "need").join(homes, "a"), "held-keys")
+    mixed = held.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low != high").select("key")
+    held = held.join(t.small(t.staged(mixed, "mixed-keys")), "key")
+    hosts = held.select("key", F.col("home").alias("host")).distinct()
+    visits = (
+        held.join(hosts, "key").where("host > home").groupBy("a", "kind", "host")
+        .agg(F.max("size").alias("size"), F.max("need").alias("need"), F.count(F.lit(1)).alias("common")).where("common >= need")
+    )
+    return t.staged(visits.select("a", "size", F.col("host").alias("home")).distinct(), "visits")
+
+
 def _compared(residents: DataFrame, visits: DataFrame, bodies: DataFrame, compare: Compare, among: bool,
               room: int, load: int) -> tuple[DataFrame, DataFrame]:
     """Links of residents with visitors of their home and, if ``among``, with one another; the number of blocks by home."""

@@ -4,9 +4,9 @@ A text's set holds its distinct shingles. Small sets list all their subsets of t
 size that two linked sets must have in common at least: linked sets list an equal
 one, and sets that list an equal one are linked, so no text is read again. For
 large sets that would be too many. Their shingles are dealt into more parts than
-two linked sets can differ in, so one part at least is equal. Inverted lists of
-parts bring such sets together, and inverted lists of their shingles give the
-exact sizes of all intersections. The boundary between small and large is the size
+two linked sets can differ in, so some parts are equal. Inverted lists of parts
+bring sets together that have enough of them in common, and inverted lists of their
+shingles give the exact sizes of all intersections. The boundary between small and large is the size
 at which subsets begin to cost more than lists.
 
 Shingles and texts stand for themselves by 64-bit hashes.
@@ -33,8 +33,11 @@ SHINGLE = 4
 PERCENT = 85
 # Sizes from one limit to the next are dealt into equally many parts.
 STEP = 1.5
-# Parts more than needed, so that a set may have a few empty ones.
-SPARE = 3
+# Parts that linked sets have in common beyond one. Sets that share a few shingles
+# by chance have fewer.
+SPARE = 8
+# Inverted lists up to this length are short; columns of long ones that are multiplied at once.
+SHORT, COLUMNS = 16, 4_000
 # Bytes of a text that are hashed at once.
 PIECE = 1 << 20
 
@@ -146,51 +149,71 @@ def subset_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def part_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of a large set's parts in each of its size classes.
+def part_keys(elements: np.ndarray, percent: int = PERCENT) -> list[dict]:
+    """Keys of a large set's parts in each of its size classes, and how many it has in common with a linked set.
 
-    Linked sets have at least ``SPARE`` + 1 equal parts. A set with no more than
-    ``SPARE`` empty parts needn't list these.
+    Linked sets have at least ``SPARE`` + 1 equal parts. Empty ones aren't listed
+    unless a set has more than ``SPARE``.
     """
-    keys, mixed = [], _mixed(elements)
+    found, mixed = [], _mixed(elements)
     for number, parts in _part_classes(len(elements), percent):
         part = (elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # ascends with the elements
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        sums, filled = np.add.reduceat(mixed, starts), part[starts]
-        if parts - len(starts) > SPARE:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)
-            sums, filled = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(filled, empty)
-        keys.append(_mixed(sums + _mixed(filled + np.uint64(number << 32))))
-    return np.concatenate(keys)
+        sums, filled, empty = np.add.reduceat(mixed, starts), part[starts], parts - len(starts)
+        if empty > SPARE:
+            sums = np.append(sums, np.zeros(empty, np.uint64))
+            filled, empty = np.append(filled, np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)), SPARE
+        keys = _mixed(sums + _mixed(filled + np.uint64(number << 32)))
+        found.append({"kind": number, "need": SPARE + 1 - empty, "keys": keys.view(np.int64)})
+    return found
 
 
-def linked_sets(sets: list[np.ndarray], resident: np.ndarray, among: bool, percent: int = PERCENT) -> np.ndarray:
-    """Classes of sets connected by links between residents and others or, if ``among``, any residents.
+def intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets at ``left`` (rows) with those at ``right`` (columns).
 
-    Each set scans the inverted lists of its shingles, which counts its
-    intersections with all residents.
+    Short inverted lists are scanned. Long ones are columns of zeros and ones, whose
+    product counts the same much faster.
     """
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    owner, ends = np.repeat(np.arange(len(sets)), sizes), np.cumsum(sizes)
-    held = resident[owner]
-    lists = owner[held][np.argsort(shingle[held], kind="stable")]
-    lengths = np.bincount(shingle[held], minlength=shingle.max() + 1)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingle, kind="stable")
+    owner, lengths = owner[order], np.bincount(shingle)
     starts = np.cumsum(lengths) - lengths
-    classes = np.arange(len(sets))
-    for x in np.arange(len(sets)) if among else np.flatnonzero(~resident):
-        own = shingle[ends[x] - sizes[x]:ends[x]]
-        n = lengths[own]
-        places = np.arange(n.sum()) + np.repeat(starts[own] - np.cumsum(n) + n, n)
-        common = np.bincount(lists[places], minlength=len(sets))
-        linked = 100 * common >= percent * (sizes + sizes[x] - common)
-        linked[x] = True
-        merged(classes, np.flatnonzero(linked))
+    row, column = np.full(len(sets), -1), np.full(len(sets), -1)
+    row[left], column[right] = np.arange(len(left)), np.arange(len(right))
+    common = np.zeros((len(left), len(right)), np.float32)
+    for length in range(2, SHORT + 1):
+        lists = owner[starts[lengths == length][:, None] + np.arange(length)]
+        rows, columns = row[lists], column[lists]
+        for k in range(1, length):  # each list against itself, turned by k places
+            turned = np.roll(columns, k, axis=1)
+            met = (rows >= 0) & (turned >= 0)
+            np.add.at(common, (rows[met], turned[met]), 1)
+    long = np.flatnonzero(lengths > SHORT)
+    for part in np.array_split(long, len(long) // COLUMNS + 1):
+        ones = np.zeros((len(sets), len(part)), np.float32)
+        for k, at in enumerate(part):
+            ones[owner[starts[at]:starts[at] + lengths[at]], k] = 1
+        common += ones[left] @ ones[right].T
+    return common.astype(np.int64)
+
+
+def linked_sets(sets: list[np.ndarray], resident: np.ndarray, among: bool, percent: int = PERCENT) -> np.ndarray:
+    """Classes of sets connected by links between residents and others or, if ``among``, any residents."""
+    sizes, classes = np.fromiter(map(len, sets), np.int64, len(sets)), np.arange(len(sets))
+    left, right = np.arange(len(sets)) if among else np.flatnonzero(~resident), np.flatnonzero(resident)
+    common = intersections(sets, left, right)
+    linked = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+    for x, others in zip(left, linked):
+        merged(classes, np.append(right[others], x))
     return classes
 
 
 _KEYS = T.StructType([T.StructField("n", T.LongType()), T.StructField("subsets", T.ArrayType(T.LongType())),
-                      T.StructField("parts", T.ArrayType(T.LongType()))])
+                      T.StructField("parts", T.ArrayType(T.StructType([
+                          T.StructField("kind", T.IntegerType()), T.StructField("need", T.IntegerType()),
+                          T.StructField("keys", T.ArrayType(T.LongType()))])))])
 
 
 @pandas_udf(_KEYS)
@@ -201,7 +224,7 @@ def _keys(texts: pd.Series) -> pd.DataFrame:
         n, most = len(elements), small_limit()
         rows.append((
             n, subset_keys(elements).view(np.int64) if 0 < n <= most else none,
-            part_keys(elements).view(np.int64) if 100 * n // PERCENT > most else none,
+            part_keys(elements) if 100 * n // PERCENT > most else [],
         ))
     return pd.DataFrame(rows, columns=_KEYS.names)
 
@@ -230,7 +253,8 @@ def shingle_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     stars = stars.where((F.col("b") != F.col("last")) & (same_size | (F.col("low") < F.col("high")))).select("key", "b")
     small = subsets.join(stars, "key").where("a != b").select("a", "b").distinct()
 
-    entries = rows.select("a", F.col("n").alias("size"), F.explode("parts").alias("key"))
+    entries = rows.select("a", F.col("n").alias("size"), F.inline("parts"))
+    entries = entries.select("a", "size", "kind", "need", F.explode("keys").alias("key"))
     classes = connected(links_by_keys(entries, texts, _compare, room).unionByName(small))
     rows = rows.select("doc_id", "n", "a").join(classes, "a", "left").withColumn("class", F.coalesce("class", "a"))
     rows = t.staged(rows, "component-members")
