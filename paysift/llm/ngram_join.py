@@ -33,9 +33,9 @@ SHINGLE = 4
 PERCENT = 85
 # Sizes from one limit to the next are dealt into equally many parts.
 STEP = 1.5
-# Parts that linked sets have in common beyond one. Sets that share a few shingles
-# by chance have fewer.
-SPARE = 8
+# Parts that linked sets have in common beyond one: so many, and one more for so many
+# differences. Sets that share some shingles by chance have fewer.
+SPARE, SPARE_SHARE = 8, 8
 # Inverted lists up to this length are short; columns of long ones that are multiplied at once.
 SHORT, COLUMNS = 16, 4_000
 # Bytes of a text that are hashed at once.
@@ -104,8 +104,8 @@ def _partner_sizes(size: int, percent: int) -> range:
 
 
 @lru_cache
-def _part_classes(size: int, percent: int) -> tuple[tuple[int, int], ...]:
-    """Number and parts of the size classes in which a set of ``size`` is listed.
+def _part_classes(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
+    """Number, parts and spare parts of the size classes in which a set of ``size`` is listed.
 
     A pair belongs to the class of its larger set, so a set also stands in the
     next class if partners can be that large.
@@ -115,7 +115,8 @@ def _part_classes(size: int, percent: int) -> tuple[tuple[int, int], ...]:
         high = int(low * STEP)
         if size <= high:
             differences = (100 - percent) * 2 * high // (100 + percent)  # of linked sets with ``high`` shingles at most
-            found.append((number, differences + 1 + SPARE))
+            spare = SPARE + differences // SPARE_SHARE
+            found.append((number, differences + 1 + spare, spare))
         number, low = number + 1, high + 1
     return tuple(found)
 
@@ -126,7 +127,7 @@ def small_limit(percent: int = PERCENT) -> int:
     size = 1
     while True:
         subsets = sum(comb(size, common_at_least(size, other, percent)) for other in _partner_sizes(size, percent))
-        if subsets > size + sum(parts for _, parts in _part_classes(size, percent)):
+        if subsets > size + sum(parts for _, parts, _ in _part_classes(size, percent)):
             return size - 1
         size += 1
 
@@ -152,19 +153,19 @@ def subset_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 def part_keys(elements: np.ndarray, percent: int = PERCENT) -> list[dict]:
     """Keys of a large set's parts in each of its size classes, and how many it has in common with a linked set.
 
-    Linked sets have at least ``SPARE`` + 1 equal parts. Empty ones aren't listed
-    unless a set has more than ``SPARE``.
+    Linked sets have one more equal part than there are spare ones. Empty parts
+    aren't listed unless a set has more of them than that.
     """
     found, mixed = [], _mixed(elements)
-    for number, parts in _part_classes(len(elements), percent):
+    for number, parts, spare in _part_classes(len(elements), percent):
         part = (elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # ascends with the elements
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         sums, filled, empty = np.add.reduceat(mixed, starts), part[starts], parts - len(starts)
-        if empty > SPARE:
+        if empty > spare:
             sums = np.append(sums, np.zeros(empty, np.uint64))
-            filled, empty = np.append(filled, np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)), SPARE
+            filled, empty = np.append(filled, np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)), spare
         keys = _mixed(sums + _mixed(filled + np.uint64(number << 32)))
-        found.append({"kind": number, "need": SPARE + 1 - empty, "keys": keys.view(np.int64)})
+        found.append({"kind": number, "need": spare + 1 - empty, "keys": keys.view(np.int64)})
     return found
 
 
