@@ -22,6 +22,8 @@ from paysift.llm import tables as t
 ROOM, LOAD = 2_000, 2_000_000
 # Items of a home too large for one task that stand in each of its blocks, on average.
 SHARED = 20
+# Inverted lists up to this length are short; columns of long ones that are multiplied at once.
+SHORT, COLUMNS = 16, 4_000
 
 # Bodies of a group, which of them are residents, and whether these are to be compared
 # with one another too; gives each a class number, equal for those connected by links.
@@ -35,6 +37,37 @@ def merged(classes: np.ndarray, members: np.ndarray) -> None:
         classes[np.isin(classes, found)] = found[0]
 
 
+def intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets at ``left`` (rows) with those at ``right`` (columns).
+
+    No set repeats an element. Short inverted lists are scanned. Long ones are columns of zeros and ones, whose
+    product counts the same much faster.
+    """
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    element = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(element, kind="stable")
+    owner, lengths = owner[order], np.bincount(element)
+    starts = np.cumsum(lengths) - lengths
+    row, column = np.full(len(sets), -1), np.full(len(sets), -1)
+    row[left], column[right] = np.arange(len(left)), np.arange(len(right))
+    common = np.zeros((len(left), len(right)), np.float32)
+    for length in range(2, SHORT + 1):
+        lists = owner[starts[lengths == length][:, None] + np.arange(length)]
+        rows, columns = row[lists], column[lists]
+        for k in range(1, length):  # each list against itself, turned by k places
+            turned = np.roll(columns, k, axis=1)
+            met = (rows >= 0) & (turned >= 0)
+            np.add.at(common, (rows[met], turned[met]), 1)
+    long = np.flatnonzero(lengths > SHORT)
+    for part in np.array_split(long, len(long) // COLUMNS + 1):
+        ones = np.zeros((len(sets), len(part)), np.float32)
+        for k, at in enumerate(part):
+            ones[owner[starts[at]:starts[at] + lengths[at]], k] = 1
+        common += ones[left] @ ones[right].T
+    return common.astype(np.int64)
+
+
 def links_by_keys(entries: DataFrame, bodies: DataFrame, compare: Compare, room: int = ROOM, load: int = LOAD) -> DataFrame:
     """``a, b``: links that connect all items that ``compare`` connects among those with enough common keys.
 

@@ -7,21 +7,15 @@ text: equal sketches need common shingles in a common order. Texts that share a
 sketch are compared by aligning their shingles within a band; chains of similar
 texts form a class.
 
-Equal texts are one text throughout. Within a group of texts that share a
-sketch, each is first compared with the most central one, the member that shares
-most sketches with others, and texts without a link with the next most central.
-That joins most copies with few comparisons. Where a group still holds several
-classes, its texts are compared across classes whenever they share one of their
-rarest shingles, as similar texts must. A passage that many texts hold is not
-among these, so it brings no unrelated texts together.
+Equal texts are one text throughout. All texts with a common sketch are compared,
+however many there are, but each group of copies meets only once and links no text
+that is already in the same class.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,14 +25,15 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from paysift.llm import tables as t
+from paysift.llm.links import connected, intersections, links_by_keys, merged
 
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES, KEPT = 20, 4
+# Characters of all texts that one task compares with one another.
+LOAD = 16_000_000
 # Texts with more shingles are hashed for one sketch at a time.
 WIDE = 50_000
-# Counters that tell rare shingles from common ones; several shingles may share one.
-COUNTERS = 1 << 18
 
 _WORD = re.compile(r"\w+")
 _SEEDS = np.random.default_rng(20).integers(1, 2**63, (3, 64), np.int64).astype(np.uint64) | np.uint64(1)
@@ -107,20 +102,20 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     return len(ends) >= needed
 
 
-def rarest(h: np.ndarray, counts: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
-    """The shingles of which any text that is ``similarity`` similar has at least one among its own rarest.
+def similar_texts(texts: list[str], resident: np.ndarray, among: bool) -> np.ndarray:
+    """Classes of texts connected by alignments of residents with others or, if ``among``, with any residents.
 
-    All texts rank shingles alike, by counter and hash. Of two texts without a
-    common one among these, one lacks too many of the other's shingles.
+    Only pairs with enough common shingles are aligned, and only while their classes differ.
     """
-    order = np.lexsort((h, counts[h % np.uint64(len(counts))]))
-    return h[order[:len(h) - int(np.ceil(similarity * len(h) - 1e-9)) + 1]]
-
-
-@lru_cache(maxsize=4)
-def _shingles_again(text: str) -> np.ndarray:
-    """:func:`shingles`, remembered for the next pair with the same text."""
-    return shingles(text)
+    hashed = [shingles(text) for text in texts]
+    sizes, classes = np.fromiter(map(len, hashed), np.int64, len(hashed)), np.arange(len(hashed))
+    left, right = np.arange(len(hashed)) if among else np.flatnonzero(~resident), np.flatnonzero(resident)
+    enough = intersections(hashed, left, right) >= SIMILARITY * np.maximum(sizes[left][:, None], sizes[right]) - 1e-6
+    for x, others in zip(left, enough):
+        for y in right[others]:
+            if classes[x] != classes[y] and aligned(hashed[x], hashed[y]):
+                merged(classes, np.array([x, y]))
+    return classes
 
 
 @pandas_udf(T.ArrayType(T.LongType()))
@@ -128,125 +123,32 @@ def _sketch_keys(texts: pd.Series) -> pd.Series:
     return pd.Series([sketches(shingles(x)) for x in texts], dtype=object)
 
 
-@pandas_udf(T.BooleanType())
-def _similar(texts: pd.Series, centres: pd.Series) -> pd.Series:
-    return pd.Series([aligned(_shingles_again(x), _shingles_again(y)) for x, y in zip(texts, centres)], dtype=bool)
-
-
 def fingerprint(text: Column) -> Column:
     """128 bits that stand for a text; NULL and ``''`` are the same text."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
 def similar_links(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``a, b``: fingerprints of different texts found similar; every class of similar texts is connected."""
-    texts = docs.select(fingerprint(F.col(text)).alias("a"), F.coalesce(text, F.lit("")).alias("text"))
-    entries = t.staged(
-        texts.select("a", F.explode(_sketch_keys("text")).alias("key")).distinct(), "sketches"
-    )
-    groups = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = t.staged(entries.join(groups, "key"), "shared-sketches")
-    central = shared.groupBy("a").agg(F.sum("size").alias("central"))
-    members = t.staged(shared.select("key", "a").join(central, "a"), "sketch-members")
-    bodies = t.staged(texts.join(central, "a", "left_semi").groupBy("a").agg(F.first("text").alias("text")), "shared-texts")
-
-    found, left, open_members = None, members, members
-    while True:
-        centres = left.groupBy("key").agg(F.max(F.struct("central", "a")).alias("centre"))
-        centres = t.staged(centres.select("key", F.col("centre.a").alias("b")), "centres")
-        links = _similar_pairs(open_members.join(centres, "key").where("a != b").select("a", "b").distinct(), bodies)
-        found = links if found is None else found.unionByName(links)
-        if links.isEmpty():
-            return found.unionByName(_links_across(members, bodies, connected(found)))
-        linked = found.select("a").union(found.select("b")).distinct()
-        left = t.staged(left.join(centres.withColumnRenamed("b", "a"), ["key", "a"], "left_anti"), "members-left")
-        open_members = left.join(linked, "a", "left_anti")
-
-
-def _similar_pairs(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose texts are similar."""
-    compared = (
-        pairs.join(bodies, "a")
-        .join(bodies.select(F.col("a").alias("b"), F.col("text").alias("centre")), "b")
-        .where(_similar("text", "centre")).select("a", "b")
-    )
-    return t.staged(compared, "links")
-
-
-def _links_across(members: DataFrame, bodies: DataFrame, classes: DataFrame) -> DataFrame:
-    """All links between texts of different classes, among the texts of sketch groups with several classes."""
-    held = members.select("key", "a").join(classes, "a", "left").withColumn("class", F.coalesce("class", "a"))
-    mixed = _of_several_classes(held, "key").select("a", "class").distinct()
-    texts = t.staged(bodies.join(mixed, "a"), "texts-across")
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for x in batch["text"]:
-                np.add.at(counts, shingles(x) % np.uint64(COUNTERS), 1)
-        at = np.flatnonzero(counts)
-        yield pd.DataFrame({"at": at, "n": counts[at]})
-
-    totals = texts.select("text").mapInPandas(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[totals["at"].to_numpy()] = totals["n"].to_numpy()
-    shared = members.sparkSession.sparkContext.broadcast(counts)
-
-    @pandas_udf("struct<size:int,rare:array<long>>")
-    def rare_shingles(texts: pd.Series) -> pd.DataFrame:
-        hashed = [shingles(x) for x in texts]
-        return pd.DataFrame({"size": [len(h) for h in hashed], "rare": [rarest(h, shared.value).view(np.int64) for h in hashed]})
-
-    rare = texts.select("a", "class", rare_shingles("text").alias("own")).select("a", "class", "own.size", F.explode("own.rare").alias("key"))
-    one = t.staged(_of_several_classes(t.staged(rare, "rare-shingles"), "key"), "rare-shared")
-    other = one.select("key", F.col("a").alias("b"), F.col("class").alias("other"), F.col("size").alias("length"))
-    fits = F.least("size", "length") >= SIMILARITY * F.greatest("size", "length") - 1e-6
-    pairs = one.join(other, "key").where((F.col("a") < F.col("b")) & (F.col("class") != F.col("other")) & fits)
-    return _similar_pairs(t.staged(pairs.select("a", "b").distinct(), "pairs-across"), bodies)
-
-
-def _of_several_classes(members: DataFrame, key: str) -> DataFrame:
-    """The rows of ``members`` whose key occurs in more than one class."""
-    keys = members.groupBy(key).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    return members.join(keys.select(key), key)
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """``a, class``: the smallest fingerprint each text of ``links`` is connected with.
-
-    Each round takes the smallest class among a text's neighbours and then the
-    class of that class, so long chains close in few rounds.
-    """
-    edges = t.staged(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
-    classes = t.staged(edges.groupBy("a").agg(F.min("b").alias("near")).select("a", F.least("a", "near").alias("class")), "classes")
-    while True:
-        near = edges.join(classes.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("class").alias("near"))
-        closer = classes.join(near, "a").select("a", F.col("class").alias("old"), F.least("class", "near").alias("class"))
-        jump = closer.select(F.col("a").alias("class"), F.col("class").alias("next"))
-        after = t.staged(closer.join(jump, "class").select("a", "old", F.col("next").alias("class")), "classes")
-        if after.where("old != class").isEmpty():
-            return after.select("a", "class")
-        classes = after.select("a", "class")
+    """``a, b``: fingerprints of different texts in one class; every class of similar texts is connected."""
+    texts = docs.select(fingerprint(F.col(text)).alias("a"), F.coalesce(text, F.lit("")).alias("body"))
+    rows = t.staged(texts.select("a", F.length("body").alias("size"), _sketch_keys("body").alias("keys")), "sketches")
+    entries = rows.select("a", "size", F.lit(0).alias("kind"), F.lit(1).alias("need"), F.explode("keys").alias("key"))
+    return links_by_keys(entries, texts, similar_texts, load=LOAD)
 
 
 def text_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, fingerprint, class_id, n_links``.
+    """One row per row of ``docs``: ``doc_id, fingerprint, class_id, class``.
 
     ``class_id`` is the smallest ``doc_id`` of the class (NULL if it has only
-    NULL ids), ``n_links`` how many links to different texts were found for the
-    text. A text without words is similar to equal texts only.
+    NULL ids). A text without words is similar to equal texts only.
     """
-    links = similar_links(docs, text)
-    ends = links.select("a").unionAll(links.select("b")).groupBy("a").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = connected(links).join(ends, "a").withColumnRenamed("a", "fingerprint")
+    classes = connected(similar_links(docs, text)).withColumnRenamed("a", "fingerprint")
     rows = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text)).alias("fingerprint"))
     rows = t.staged(
         rows.join(classes, "fingerprint", "left").withColumn("class", F.coalesce("class", "fingerprint")), "text-classes"
     )
     names = rows.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(names, "class").select(
-        "doc_id", "fingerprint", "class_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "class"
-    )
+    return rows.join(names, "class").select("doc_id", "fingerprint", "class_id", "class")
 
 
 def one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -261,5 +163,5 @@ def one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
 
 def classed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Class of near duplicates of every document: ``doc_id, class_id, n_links``."""
-    return text_classes(t.read(spark, tables, "documents")).select("doc_id", "class_id", "n_links")
+    """Class of near duplicates of every document: ``doc_id, class_id``."""
+    return text_classes(t.read(spark, tables, "documents")).select("doc_id", "class_id")

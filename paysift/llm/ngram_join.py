@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from paysift.llm import tables as t
-from paysift.llm.links import ROOM, connected, links_by_keys, merged
+from paysift.llm.links import ROOM, connected, intersections, links_by_keys, merged
 
 SHINGLE = 4
 # Two sets are linked when their intersection has so many percent of their union.
@@ -36,8 +36,6 @@ STEP = 1.5
 # Parts that linked sets have in common beyond one: so many, and one more for so many
 # differences. Sets that share some shingles by chance have fewer.
 SPARE, SPARE_SHARE = 8, 8
-# Inverted lists up to this length are short; columns of long ones that are multiplied at once.
-SHORT, COLUMNS = 16, 4_000
 # Bytes of a text that are hashed at once.
 PIECE = 1 << 20
 
@@ -169,37 +167,6 @@ def part_keys(elements: np.ndarray, percent: int = PERCENT) -> list[dict]:
     return found
 
 
-def intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Sizes of the intersections of the sets at ``left`` (rows) with those at ``right`` (columns).
-
-    Short inverted lists are scanned. Long ones are columns of zeros and ones, whose
-    product counts the same much faster.
-    """
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(shingle, kind="stable")
-    owner, lengths = owner[order], np.bincount(shingle)
-    starts = np.cumsum(lengths) - lengths
-    row, column = np.full(len(sets), -1), np.full(len(sets), -1)
-    row[left], column[right] = np.arange(len(left)), np.arange(len(right))
-    common = np.zeros((len(left), len(right)), np.float32)
-    for length in range(2, SHORT + 1):
-        lists = owner[starts[lengths == length][:, None] + np.arange(length)]
-        rows, columns = row[lists], column[lists]
-        for k in range(1, length):  # each list against itself, turned by k places
-            turned = np.roll(columns, k, axis=1)
-            met = (rows >= 0) & (turned >= 0)
-            np.add.at(common, (rows[met], turned[met]), 1)
-    long = np.flatnonzero(lengths > SHORT)
-    for part in np.array_split(long, len(long) // COLUMNS + 1):
-        ones = np.zeros((len(sets), len(part)), np.float32)
-        for k, at in enumerate(part):
-            ones[owner[starts[at]:starts[at] + lengths[at]], k] = 1
-        common += ones[left] @ ones[right].T
-    return common.astype(np.int64)
-
-
 def linked_sets(sets: list[np.ndarray], resident: np.ndarray, among: bool, percent: int = PERCENT) -> np.ndarray:
     """Classes of sets connected by links between residents and others or, if ``among``, any residents."""
     sizes, classes = np.fromiter(map(len, sets), np.int64, len(sets)), np.arange(len(sets))
