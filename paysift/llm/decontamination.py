@@ -1,13 +1,11 @@
-"""Documents that hold benchmark items, by SimHash windows and Hamming blocks.
-
-Each stretch of a document as long as an item gets a 64-bit SimHash of its
-five-word shingles. Fingerprints within a radius of each other agree on at
-least one of radius + 1 blocks of bits, so a join on blocks misses none of them.
-Pairs within the radius are verified by the weighted share of common shingles.
-
-Only stretches that line up one of their shingles with the same shingle of an
-item are formed: a stretch without a common shingle has a similarity of 0.
-DataFrame functions only.
+"""Documents that hold benchmark items, by SimHashes of item-sized windows.
+
+A shingle that a document shares with an item lines the two up and gives a window of
+the item's length; a window without a common shingle has a similarity of 0. Windows
+and items have 64-bit SimHashes of their five-word shingles. Each window is compared
+with the item that lined it up: if their SimHashes are within a radius of each other,
+the weighted share of common shingles decides. So the work grows with the shared
+shingles, not with windows times items. DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -50,21 +48,6 @@ def sim_hash(shingles: Column) -> Column:
     )
 
 
-def _blocks(fingerprint: Column, radius: int) -> Column:
-    """``radius`` + 1 disjoint blocks of the fingerprint, numbered."""
-    cuts = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*[
-        F.struct(F.lit(k).alias("block"),
-                 F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
-        for k, (low, high) in enumerate(zip(cuts, cuts[1:]))
-    ])
-
-
-def _first_common(a: Column, b: Column, radius: int) -> Column:
-    """The number of the first block on which two fingerprints agree."""
-    return F.array_position(F.zip_with(_blocks(a, radius), _blocks(b, radius), lambda x, y: x == y), True) - 1
-
-
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Common shingles divided by all, each weighted by how often it occurs."""
     def times(shingles: Column, h: Column) -> Column:
@@ -84,32 +67,29 @@ def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", radius:
     no shingle and are never found.
     """
     known = t.staged(
-        items.select("item_id", shingle_hashes(F.col("text")).alias("shingles")).where("size(shingles) > 0")
-        .withColumn("print", sim_hash(F.col("shingles"))), "item-prints",
+        items.select("item_id", shingle_hashes(F.col("text")).alias("item_shingles")).where("size(item_shingles) > 0")
+        .withColumns({"item_print": sim_hash(F.col("item_shingles")), "item": F.monotonically_increasing_id()}), "item-prints",
     )
-    spots = known.select(F.size("shingles").alias("length"), F.posexplode("shingles").alias("offset", "hash")).distinct()
+    spots = known.select("item", F.posexplode("item_shingles").alias("offset", "hash")).distinct()
     texts = docs.select(F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("fingerprint"), shingle_hashes(F.col(text)).alias("shingles"))
     stretches = (
         texts.select("fingerprint", F.posexplode("shingles").alias("at", "hash"))
         .join(t.staged(spots, "item-shingles"), "hash")
-        .select("fingerprint", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct()
-        .groupBy("fingerprint").agg(F.collect_list(F.struct("start", "length")).alias("stretches"))
+        .select("fingerprint", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "item").distinct()
+        .groupBy("fingerprint").agg(F.collect_list(F.struct("start", "item")).alias("stretches"))
     )
     stretches = t.staged(stretches, "stretches")
-    formed = t.staged(
+    windows = (
         texts.join(stretches, "fingerprint").dropDuplicates(["fingerprint"])
         .select("fingerprint", "shingles", F.explode("stretches").alias("stretch"))
-        .select("fingerprint", "stretch.length", F.slice("shingles", F.col("stretch.start") + 1, F.col("stretch.length")).alias("window"))
-        .distinct().withColumn("print", sim_hash(F.col("window"))), "windows",
+        .join(known, F.col("stretch.item") == known["item"])
+        .select("fingerprint", "item_id", "item_shingles", "item_print",
+                F.slice("shingles", F.col("stretch.start") + 1, F.size("item_shingles")).alias("window"))
     )
-    windows = formed.select("fingerprint", "length", "window", "print", F.inline(_blocks(F.col("print"), radius)))
-    targets = known.select("item_id", "shingles", F.size("shingles").alias("length"), F.col("print").alias("item_print"),
-                           F.inline(_blocks(F.col("print"), radius)))
     return (
-        windows.join(targets, ["length", "block", "bits"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-        .where(F.col("block") == _first_common(F.col("print"), F.col("item_print"), radius))
-        .where(weighted_similarity(F.col("window"), F.col("shingles")) >= similarity)
+        t.staged(windows.distinct(), "windows")
+        .where(F.bit_count(sim_hash(F.col("window")).bitwiseXOR(F.col("item_print"))) <= radius)
+        .where(weighted_similarity(F.col("window"), F.col("item_shingles")) >= similarity)
         .groupBy("fingerprint").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
 
