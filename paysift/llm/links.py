@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm import tables as t
@@ -68,15 +68,19 @@ def intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
     return common.astype(np.int64)
 
 
-def links_by_keys(entries: DataFrame, bodies: DataFrame, compare: Compare, room: int = ROOM, load: int = LOAD) -> DataFrame:
+def key_kind(key: Column) -> Column:
+    """The kind of a key, a number below 64, stands in its lowest bits."""
+    return key.bitwiseAND(F.lit(63)).cast("int")
+
+
+def links_by_keys(entries: DataFrame, items: DataFrame, bodies: DataFrame, compare: Compare, room: int = ROOM, load: int = LOAD) -> DataFrame:
     """``a, b``: links that connect all items that ``compare`` connects among those with enough common keys.
 
-    ``entries`` has the item ``a``, its ``size`` and a ``key`` (rows may repeat),
-    ``bodies`` one ``body`` for every item ``a``. With several kinds of keys, two
-    items are compared if they have ``need`` common ones of a ``kind``, by the
-    lower ``need`` of the two; ``kind`` must follow from the key, and ``need`` from
-    item and kind. Each item is linked with one member of its class, so there are
-    no more links than items in groups.
+    ``entries`` has a ``key`` and the item ``a`` (rows may repeat), ``items`` each
+    item's ``size`` and how many common keys of a ``kind`` it ``need``s to be linked;
+    ``bodies`` has a ``body`` for every item. Two items are compared if the lower need
+    of the two is met for any kind. Each item is linked with one member of its class,
+    so there are no more links than items in groups.
 
     A home that is too large for one task is split into blocks with a few items in
     common. Those that its largest class leaves out then visit every block: two
@@ -85,10 +89,12 @@ def links_by_keys(entries: DataFrame, bodies: DataFrame, compare: Compare, room:
     posted = entries
     for name in ("shared-keys", "often-shared-keys"):  # leaving items out makes further keys single
         keys = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("a").alias("low"), F.max("a").alias("high"))
-        keys = t.small(t.staged(keys.where("low != high").select("key", "n"), "repeated-keys"))
-        posted = t.staged(posted.drop("n").join(keys, "key").distinct(), name)
-        enough = posted.groupBy("a", "kind").agg(F.count(F.lit(1)).alias("held"), F.max("need").alias("least")).where("held >= least")
-        posted = posted.join(t.small(t.staged(enough.select("a", "kind"), "sharing-items")), ["a", "kind"])
+        keys = t.staged(keys.where("low != high").select("key", "n"), "repeated-keys")
+        posted = posted.select("key", "a").join(keys, "key").distinct().withColumn("kind", key_kind(F.col("key")))
+        posted = t.staged(posted, name)
+        held = t.staged(posted.groupBy("a", "kind").agg(F.count(F.lit(1)).alias("held")), "keys-held")
+        enough = t.staged(items.join(t.small(held), ["a", "kind"]).where("held >= need").distinct(), "sharing-items")
+        posted = posted.join(t.small(enough.drop("held")), ["a", "kind"])
     homes = t.staged(posted.groupBy("a").agg(F.max("size").alias("size"), F.max(F.struct("n", "key")).alias("home")), "homes")
     visits = _visits(posted, homes)
     # Most items can live where they would visit, and then need no visit.

@@ -132,8 +132,9 @@ def similar_links(docs: DataFrame, text: str = "text") -> DataFrame:
     """``a, b``: fingerprints of different texts in one class; every class of similar texts is connected."""
     texts = docs.select(fingerprint(F.col(text)).alias("a"), F.coalesce(text, F.lit("")).alias("body"))
     rows = t.staged(texts.select("a", F.length("body").alias("size"), _sketch_keys("body").alias("keys")), "sketches")
-    entries = rows.select("a", "size", F.lit(0).alias("kind"), F.lit(1).alias("need"), F.explode("keys").alias("key"))
-    return links_by_keys(entries, texts, similar_texts, load=LOAD)
+    entries = rows.select("a", F.explode("keys").alias("key")).withColumn("key", F.col("key").bitwiseAND(F.lit(-64).cast("long")))
+    items = rows.select("a", "size", F.lit(0).alias("kind"), F.lit(1).alias("need"))
+    return links_by_keys(entries, items, texts, similar_texts, load=LOAD)
 
 
 def text_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

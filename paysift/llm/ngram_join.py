@@ -162,7 +162,7 @@ def part_keys(elements: np.ndarray, percent: int = PERCENT) -> list[dict]:
         if empty > spare:
             sums = np.append(sums, np.zeros(empty, np.uint64))
             filled, empty = np.append(filled, np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)), spare
-        keys = _mixed(sums + _mixed(filled + np.uint64(number << 32)))
+        keys = _mixed(sums + _mixed(filled + np.uint64(number << 32))) & ~np.uint64(63) | np.uint64(number)
         found.append({"kind": number, "need": spare + 1 - empty, "keys": keys.view(np.int64)})
     return found
 
@@ -221,9 +221,9 @@ def shingle_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     stars = stars.where((F.col("b") != F.col("last")) & (same_size | (F.col("low") < F.col("high")))).select("key", "b")
     small = subsets.join(stars, "key").where("a != b").select("a", "b").distinct()
 
-    entries = rows.select("a", F.col("n").alias("size"), F.inline("parts"))
-    entries = entries.select("a", "size", "kind", "need", F.explode("keys").alias("key"))
-    classes = connected(links_by_keys(entries, texts, _compare, room).unionByName(small))
+    items = rows.select("a", F.col("n").alias("size"), F.inline("parts")).drop("keys")
+    entries = rows.select("a", F.explode(F.flatten("parts.keys")).alias("key"))
+    classes = connected(links_by_keys(entries, items, texts, _compare, room).unionByName(small))
     rows = rows.select("doc_id", "n", "a").join(classes, "a", "left").withColumn("class", F.coalesce("class", "a"))
     rows = t.staged(rows, "component-members")
     names = rows.groupBy("class").agg(F.min("doc_id").alias("component_id"))
