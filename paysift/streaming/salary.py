@@ -84,8 +84,8 @@ def employee_state(records: DataFrame) -> DataFrame:
     )
 
 
-def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None,
-           state_partitions: int | None = None) -> StreamingQuery:
+def start_update_stream(stream: DataFrame, process, checkpoint: str, trigger: dict | None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Start a stream; ``state_partitions`` sets its number of state partitions.
 
     Spark fixes that number (``spark.sql.shuffle.partitions`` as the stream
@@ -145,7 +145,7 @@ def start_max_salary_by_employee(spark: SparkSession, records: DataFrame, output
     def process(changed: DataFrame, batch_id: int) -> None:
         _record_changes(spark, changed, batch_id, output, compact_every)
 
-    return _start(employee_state(records), process, checkpoint, trigger, state_partitions)
+    return start_update_stream(employee_state(records), process, checkpoint, trigger, state_partitions)
 
 
 def fold_changelog(log: DataFrame) -> DataFrame:
@@ -200,7 +200,7 @@ def start_max_salary(spark: SparkSession, records: DataFrame, output: str, check
             f"{output.rstrip('/')}/result", batch_id,
         )
 
-    return _start(employee_state(records), process, checkpoint, trigger, state_partitions)
+    return start_update_stream(employee_state(records), process, checkpoint, trigger, state_partitions)
 
 
 def result_history(spark: SparkSession, output: str) -> DataFrame:
