@@ -83,6 +83,15 @@ def windows(text: str, start: int, end: int) -> list[str]:
     return out
 
 
+def bare_windows(text: str, start: int, end: int, kind: str) -> list[str]:
+    """Windows of a pattern's finding without the key word or prefix that gave it away."""
+    found = ASSIGNMENT.match(text, start) if kind == "assign" else None
+    value = text[found.start(2) if found else start + 4 * (kind == "access"):end]
+    before = text[max(0, start - BEFORE):start]
+    bare = before + value + text[end:end + AFTER]
+    return [w for a, b in candidates(value) for w in windows(bare, len(before) + a, len(before) + b)]
+
+
 class Network:
     """Embedding, convolution, maximum over positions and a logistic output, in numpy."""
 
@@ -176,7 +185,12 @@ def train(findings: DataFrame, recall: float = MIN_RECALL) -> Network | None:
 
 
 def findings_by_pattern(docs: DataFrame, most: int = MAX_DOCUMENTS, text: str = "text") -> DataFrame:
-    """Labelled findings from at most ``most`` texts: every candidate, true where a fixed pattern covers it."""
+    """Labelled findings from at most ``most`` texts: every candidate, true where a fixed pattern covers it.
+
+    The patterns' findings come a second time without their key word or prefix,
+    so the network learns what a secret looks like where no pattern can see it.
+    Other candidates count as clean.
+    """
 
     @pandas_udf("array<struct<window:string,label:int>>")
     def labelled(texts: pd.Series) -> pd.Series:
@@ -186,7 +200,7 @@ def findings_by_pattern(docs: DataFrame, most: int = MAX_DOCUMENTS, text: str =
             out.append([
                 {"window": window, "label": int(any(a < end and start < b for a, b, _ in spans))}
                 for start, end in candidates(x) for window in windows(x, start, end)
-            ])
+            ] + [{"window": window, "label": 1} for span in spans for window in bare_windows(x, *span)])
         return pd.Series(out)
 
     place = F.xxhash64(*docs.columns)
