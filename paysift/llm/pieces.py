@@ -39,9 +39,21 @@ FALLBACK = -2
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float, str]]:
-    """``(piece, score, kind)`` by id; kind is ``piece``, ``byte`` or ``control``."""
-    from sentencepiece import SentencePieceProcessor
+    """``(piece, score, kind)`` by id; kind is ``piece``, ``byte`` or ``control``.
 
+    Refuses models that the transducer would encode wrongly: other kinds than
+    byte-pair models, and normalisers that do more than mark spaces.
+    """
+    from sentencepiece import SentencePieceProcessor
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+    with open(model_file, "rb") as file:
+        stored = ModelProto.FromString(file.read())
+    rules = stored.normalizer_spec
+    if stored.trainer_spec.model_type != TrainerSpec.BPE:
+        raise ValueError(f"{model_file} is not a byte-pair model")
+    if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
+        raise ValueError(f"{model_file} normalises texts by {rules.name or 'its own rules'}, which is not supported")
     model = SentencePieceProcessor(model_file=model_file)
     kinds = [
         "byte" if model.is_byte(i) else "control" if model.is_control(i) or model.is_unknown(i) else "piece"
