@@ -2,7 +2,7 @@
 
 Plain counts over the words of each text reject fragments and repetitive
 texts. Then lines on too many different documents of a host are taken out, and
-a document that loses most of its text that way is rejected as well.
+a document that loses much of its text that way is rejected as well.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from paysift.llm.host_lines import frequent_lines, without_lines
 
 # A line goes when it stands on at least so many documents of a host, however large the host is.
 LINE_DOCUMENTS = 20
-# A document is depleted when less than this share of its word characters is left.
-MIN_LEFT = 0.3
+# A document is depleted when less than this share of its word characters is left. Most
+# documents with a repeated line keep over 80 %; the few under 70 % are mainly boilerplate.
+MIN_LEFT = 0.7
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
