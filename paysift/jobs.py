@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import groups, lines as line_ops
-from paysift.plans import loader, profiles, runs, salary, schema_check
+from paysift.plans import loader, payroll_profiles, profiles, runs, salary, salary_periods, schema_check
 from paysift.schemas import EMPLOYEE_SALARY, SALARY_QUERY_COLUMNS, STAFF_PROFILE, declared_schema
 from paysift.sources import fs
 from paysift.sources import lines as line_sources
@@ -80,6 +80,16 @@ def max_salary_summary(spark: SparkSession, tables: str) -> DataFrame:
     return salary.max_salary_summary(salary_records(spark, tables))
 
 
+def salary_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Per employee, which department and salary applied from when until when."""
+    return salary_periods.salary_periods(salary_records(spark, tables))
+
+
+def department_payroll_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Headcount and payroll of each department after each month that changes them."""
+    return salary_periods.department_payroll_by_month(salary_records(spark, tables))
+
+
 # --- generic operators applied to the salary table ---------------------------
 
 def project_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -234,3 +244,18 @@ def single_grade_employees(spark: SparkSession, tables: str) -> DataFrame:
     """Employees whose profile snapshots with a grade all show one grade."""
     return profiles.single_grade_employees(table(spark, tables, STAFF_PROFILES))
 
+
+# --- salary records and staff profiles together ------------------------------
+
+def payroll_profile_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Employees paid without a profile or while inactive, and active ones never paid."""
+    return payroll_profiles.payroll_profile_audit(
+        salary_records(spark, tables), table(spark, tables, STAFF_PROFILES)
+    )
+
+
+def salary_quartiles_by_grade(spark: SparkSession, tables: str) -> DataFrame:
+    """The exact quartiles of employees' highest salaries in each pay grade."""
+    return payroll_profiles.salary_quartiles_by_grade(
+        salary_records(spark, tables), table(spark, tables, STAFF_PROFILES)
+    )

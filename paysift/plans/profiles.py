@@ -49,7 +49,7 @@ def _float_value(f: str, sql_type: str) -> str:
     )
 
 
-_PROFILE_CHECKS_SQL = f"""
+PROFILE_CHECKS_SQL = f"""
 WITH split AS (
   SELECT source_file, line_no, value,
          CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
@@ -79,18 +79,18 @@ WITH split AS (
 """
 
 INVALID_PROFILE_LINES_SQL = (
-    _PROFILE_CHECKS_SQL
+    PROFILE_CHECKS_SQL
     + "SELECT source_file, line_no, n_fields, CASE WHEN failure <> 'field_count' THEN failure END AS column "
     + "FROM judged WHERE failure IS NOT NULL"
 )
 
 LOADED_PROFILES_SQL = (
-    _PROFILE_CHECKS_SQL
+    PROFILE_CHECKS_SQL
     + "SELECT employee_id, active, grade, badge_no, fte, hourly_rate, title FROM typed"
 )
 
 PROFILES_CAST_TO_SCHEMA_SQL = (
-    _PROFILE_CHECKS_SQL
+    PROFILE_CHECKS_SQL
     + """SELECT j.source_file, j.line_no, t.employee_id, t.active, t.grade, t.badge_no, t.fte, t.hourly_rate,
        t.title, j.failure AS error
 FROM judged j LEFT JOIN typed t USING (source_file, line_no)
@@ -109,7 +109,7 @@ FROM split WHERE len(fields) = 7
 """
 
 PROFILE_LOAD_SUMMARY_SQL = (
-    _PROFILE_CHECKS_SQL
+    PROFILE_CHECKS_SQL
     + """, per_line AS (
   SELECT l.source_file, l.line_no, length(l.value) = 0 AS empty, j.failure
   FROM profile_lines l LEFT JOIN judged j USING (source_file, line_no)

@@ -52,18 +52,16 @@ _MANIFEST = "_INPUT.json"
 _ATTEMPT = "attempt-"
 
 
-def input_signature(df: DataFrame) -> str:
+def input_signature(es: DataFrame, input_path: str) -> str:
     """A digest of the schema and of the name, size and modification time of each input file.
 
-    The files' own digests are summed where they are read, so the result doesn't
-    depend on their order and no list of files is collected.
+    Only the list of files is read, none of their rows. The files' own digests are
+    summed in Spark, so the result doesn't depend on their order.
     """
-    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = df.select(file.alias("file")).distinct()
-    sums = files.agg(
-        F.count(F.lit(1)), *[F.sum(F.xxhash64("file", F.lit(k)).cast("decimal(20,0)")) for k in range(2)]
-    ).first()
-    return hashlib.sha256("|".join([df.schema.json(), *map(str, sums)]).encode()).hexdigest()
+    files = es.sparkSession.read.format("binaryFile").load(input_path)
+    file = F.struct("path", "length", "modificationTime")
+    sums = files.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64(file, F.lit(k)).cast("decimal(20,0)")) for k in range(2)])
+    return hashlib.sha256("|".join([es.schema.json(), *map(str, sums.first())]).encode()).hexdigest()
 
 
 def _complete_attempt(spark: SparkSession, tmp: str, signature: str) -> str | None:
@@ -77,14 +75,13 @@ def _complete_attempt(spark: SparkSession, tmp: str, signature: str) -> str | No
     return None
 
 
-def build_per_employee(spark: SparkSession, es: DataFrame, tmp: str, source: DataFrame | None = None) -> str:
+def build_per_employee(spark: SparkSession, es: DataFrame, input_path: str, tmp: str) -> str:
     """Return the path of a complete per-employee table for ``es`` under ``tmp``.
 
-    Reuses a complete attempt built from the same input files, else writes a new
-    one. ``source`` is the plain read of the files behind ``es``, where ``es`` has
-    checks on it that the comparison needn't run.
+    ``es`` holds the rows of the files in ``input_path``. Reuses a complete attempt
+    built from the same files, else writes a new one.
     """
-    signature = input_signature(es if source is None else source)
+    signature = input_signature(es, input_path)
     found = _complete_attempt(spark, tmp, signature)
     if found:
         return found
@@ -114,7 +111,7 @@ def run_max_salary(spark: SparkSession, input_path: str, tmp: str | None, output
     if tmp is None:
         per_employee = max_salary_by_employee(es)
     else:
-        per_employee = spark.read.parquet(build_per_employee(spark, es, tmp, spark.read.parquet(input_path)))
+        per_employee = spark.read.parquet(build_per_employee(spark, es, input_path, tmp))
         require_columns(
             per_employee.schema,
             {f.name: f.dataType for f in MAX_SALARY_BY_EMPLOYEE.fields},

@@ -12,7 +12,7 @@ import os
 import pytest
 
 from paysift import jobs
-from paysift.plans import loader, profiles, runs, salary, schema_check
+from paysift.plans import loader, payroll_profiles, profiles, runs, salary, salary_periods, schema_check
 from paysift.sources import parquet
 from tests.helpers import bag, duckdb_rows
 
@@ -46,6 +46,12 @@ CASES = {
     "resolve_declared_schema": (jobs.resolve_declared_schema, schema_check.RESOLVED_DECLARED_SCHEMAS_SQL),
     "check_input_schema": (jobs.check_input_schema, schema_check.STORED_VS_DECLARED_SALARY_SCHEMA_SQL),
     "max_rate_by_grade": (jobs.max_rate_by_grade, profiles.MAX_RATE_BY_GRADE_SQL),
+    "salary_history": (jobs.salary_history, salary_periods.SALARY_PERIODS_SQL),
+    "department_payroll_by_month": (
+        jobs.department_payroll_by_month, salary_periods.DEPARTMENT_PAYROLL_BY_MONTH_SQL),
+    "payroll_profile_audit": (jobs.payroll_profile_audit, payroll_profiles.PAYROLL_PROFILE_AUDIT_SQL),
+    "salary_quartiles_by_grade": (
+        jobs.salary_quartiles_by_grade, payroll_profiles.SALARY_QUARTILES_BY_GRADE_SQL),
     "single_grade_employees": (jobs.single_grade_employees, profiles.SINGLE_GRADE_EMPLOYEES_SQL),
 }
 
