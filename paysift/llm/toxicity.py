@@ -26,8 +26,6 @@ BLOCK = 1 << 18
 MAX_LABELLED = 20_000
 # An n-gram is used when its share among toxic texts differs by this many standard errors.
 MIN_Z = 4.0
-# Of those, the classifier takes at most so many, by the same measure.
-MAX_GRAMS = 2_000
 THRESHOLD = 0.3
 
 
@@ -82,27 +80,35 @@ def _fit_logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, labels
     return w[:-1], float(w[-1])
 
 
+def telling_grams(labelled: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """``gram, ratio``: every n-gram that tells the classes apart, with its log-count ratio.
+
+    Counted over all ``labelled`` texts, of which ``n_toxic`` and ``n_clean`` are of
+    either class; at most ``2 ** BITS`` rows.
+    """
+    p, q = (F.col("toxic") + 1) / (n_toxic + 2), (F.col("clean") + 1) / (n_clean + 2)
+    both = (F.col("toxic") + F.col("clean") + 1) / (n_toxic + n_clean + 2)
+    return (
+        labelled.mapInPandas(_class_counts, "gram int, clean int, toxic int")
+        .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .where("clean + toxic >= 5")
+        .where(F.abs(p - q) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean)) >= MIN_Z)
+        .select("gram", F.log(p / q).alias("ratio"))
+    )
+
+
 def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """Weight per n-gram id and offset from ``labelled`` (``text``, ``label`` 0 or 1).
 
     Spark sums the n-gram counts of both classes and picks the telling n-grams;
-    only these and their places in the labelled texts reach the driver. Without texts of both classes every weight is 0.
+    only these and their places in the labelled texts reach the driver. Labels of one class only, or none, tell nothing: then no text scores as toxic.
     """
     totals = {int(r["label"]): r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     weights = np.zeros(1 << BITS, np.float32)
     if not n_toxic or not n_clean:
-        return weights, float(np.log((n_toxic + 1) / (n_clean + 1)))
-    p, q = (F.col("toxic") + 1) / (n_toxic + 2), (F.col("clean") + 1) / (n_clean + 2)
-    both = (F.col("toxic") + F.col("clean") + 1) / (n_toxic + n_clean + 2)
-    telling = (
-        labelled.mapInPandas(_class_counts, "gram int, clean int, toxic int")
-        .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where("clean + toxic >= 5")
-        .withColumn("z", F.abs(p - q) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean)))
-        .where(F.col("z") >= MIN_Z).orderBy(F.desc("z"), "gram").limit(MAX_GRAMS)
-        .select("gram", F.log(p / q).alias("ratio")).toPandas()
-    )
+        return weights, float("-inf")
+    telling = telling_grams(labelled, n_toxic, n_clean).toPandas().sort_values("gram")
     grams, ratio = telling["gram"].to_numpy(), telling["ratio"].to_numpy()
     used = np.zeros(1 << BITS, bool)
     used[grams] = True
