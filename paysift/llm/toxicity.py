@@ -26,6 +26,8 @@ BLOCK = 1 << 18
 MAX_LABELLED = 20_000
 # An n-gram is used when its share among toxic texts differs by this many standard errors.
 MIN_Z = 4.0
+# Features of the classifier, at most: those n-grams that differ most. Bounds the memory that fitting takes.
+MAX_GRAMS = 2_000
 THRESHOLD = 0.3
 
 
@@ -81,7 +83,7 @@ def _fit_logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, labels
 
 
 def telling_grams(labelled: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """``gram, ratio``: every n-gram that tells the classes apart, with its log-count ratio.
+    """``gram, ratio, z``: every n-gram that tells the classes apart, its log-count ratio and how far it differs.
 
     Counted over all ``labelled`` texts, of which ``n_toxic`` and ``n_clean`` are of
     either class; at most ``2 ** BITS`` rows.
@@ -92,15 +94,16 @@ def telling_grams(labelled: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
         labelled.mapInPandas(_class_counts, "gram int, clean int, toxic int")
         .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where("clean + toxic >= 5")
-        .where(F.abs(p - q) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean)) >= MIN_Z)
-        .select("gram", F.log(p / q).alias("ratio"))
+        .select("gram", F.log(p / q).alias("ratio"),
+                (F.abs(p - q) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean))).alias("z"))
+        .where(F.col("z") >= MIN_Z)
     )
 
 
-def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
+def fit(labelled: DataFrame, most_grams: int = MAX_GRAMS) -> tuple[np.ndarray, float]:
     """Weight per n-gram id and offset from ``labelled`` (``text``, ``label`` 0 or 1).
 
-    Spark sums the n-gram counts of both classes and picks the telling n-grams;
+    Spark sums the n-gram counts of both classes and picks the ``most_grams`` most telling n-grams;
     only these and their places in the labelled texts reach the driver. Labels of one class only, or none, tell nothing: then no text scores as toxic.
     """
     totals = {int(r["label"]): r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -108,7 +111,7 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     weights = np.zeros(1 << BITS, np.float32)
     if not n_toxic or not n_clean:
         return weights, float("-inf")
-    telling = telling_grams(labelled, n_toxic, n_clean).toPandas().sort_values("gram")
+    telling = telling_grams(labelled, n_toxic, n_clean).orderBy(F.desc("z"), "gram").limit(most_grams).toPandas()
     grams, ratio = telling["gram"].to_numpy(), telling["ratio"].to_numpy()
     used = np.zeros(1 << BITS, bool)
     used[grams] = True
