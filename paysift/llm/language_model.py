@@ -3,23 +3,19 @@
 The top restaurant serves words; a word's parent probability is that of its
 spelling, given by restaurants for the contexts of two, one and no preceding
 bytes, each sharing the parent of the shorter context. So every text has a
-probability, however rare its words. Restaurants for the preceding word say how
-much likelier the next one is there than by itself. They tell words apart by a
-hash in ``CLASSES`` classes and share one parent, the probability of each class
-under the word model: p(word | before) = p(class | class before) * p(word) /
-p(class). The seating (how many tables serve a dish)
-is drawn by Gibbs sampling: each sweep seats all words given the spelling model
-and then the spelling model given the tables of the words. Predictive
+probability, however rare its words. Every word also has a restaurant for the
+words that follow it; their parent is the top restaurant. The seating (how many
+tables serve a dish) is drawn by Gibbs sampling: each sweep seats all words given
+the spelling model and then the spelling model given the tables of the words;
+then the words after each word are seated given the word model. Predictive
 probabilities are averaged over sweeps.
 
-The word counts grow with the corpus and stay in tables; only the spelling
-counts, at most one per three bytes, and the counts of class pairs meet in one
-place.
+The counts of words and word pairs grow with the corpus and stay in tables; only
+the spelling counts, at most one per three bytes, meet in one place.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,18 +31,15 @@ from paysift.llm import tables as t
 
 # Ends a text; no word is empty.
 END = b""
-# Words with more than this part of all tokens are looked up in memory: at most so many exist.
+LN_10 = float(np.log(10))
+# Words and word pairs with more than this part of all tokens are looked up in memory: at most so many exist.
 FREQUENT = 500_000
 BURN_IN, SAMPLES = 1, 2
 STRENGTH = 1.0
-# Contexts hold few tokens per class: of 1 to 400, about 100 gave held-out texts the highest probabilities.
+# Weight of the word model in each context: high, so that words in random order lose little.
 CONTEXT_STRENGTH = 100.0
-# Classes of words in contexts. Their pairs are counted in an array of this size squared.
-CLASSES = 2048
-# Contexts whose seating is drawn at a time.
-CONTEXTS = 128
-# Distinct words a task counts before it passes them on.
-HELD_WORDS = 300_000
+# Distinct words, and tokens, that a task counts before it passes them on.
+HELD_WORDS, HELD_TOKENS = 300_000, 2_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -54,10 +47,9 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-def class_pairs(words: list[bytes]) -> np.ndarray:
-    """For each token of a text, the code of its class and the class before it; an end stands before the first."""
-    own = np.fromiter(map(zlib.crc32, [END, *words]), np.int64, len(words) + 1) % CLASSES
-    return own[:-1] * CLASSES + own[1:]
+def word_pairs(words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each token of a text after the one before it; an end stands before the first."""
+    return zip([END, *words], words)
 
 
 def discount_of(once: int, twice: int) -> float:
@@ -139,58 +131,32 @@ class Spelling:
         return np.add.reduceat(logs, starts)
 
 
-def context_gains(pairs: np.ndarray, counts: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Log10 of how much likelier each class is after each class than by itself, by code of the pair.
-
-    ``pairs`` are the distinct codes that occur, ascending, ``counts`` how often,
-    and ``shares`` the probability of each class in the parent. Given their
-    parent, contexts don't depend on each other; a few are sampled at a time.
-    """
-    discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
-    gains = np.empty((CLASSES, CLASSES), np.float32)
-    for first in range(0, CLASSES, CONTEXTS):
-        start, end = np.searchsorted(pairs, [first * CLASSES, (first + CONTEXTS) * CLASSES])
-        before, own = np.divmod(pairs[start:end] - first * CLASSES, CLASSES)
-        n = counts[start:end]
-        customers = np.bincount(before, n, CONTEXTS) + CONTEXT_STRENGTH
-        tables, seated, rest = np.minimum(n, 1), np.zeros(len(n)), np.zeros(CONTEXTS)
-        for sweep in range(BURN_IN + SAMPLES):
-            new = CONTEXT_STRENGTH + discount * np.bincount(before, tables, CONTEXTS)
-            tables = seat(n, new[before] * shares[own], discount, rng)
-            if sweep >= BURN_IN:
-                seated += (n - discount * tables) / SAMPLES
-                rest += (CONTEXT_STRENGTH + discount * np.bincount(before, tables, CONTEXTS)) / SAMPLES
-        part = gains[first:first + CONTEXTS]
-        part[:] = (rest / customers)[:, None]
-        part[before, own] += seated / customers[before] / shares[own]
-        np.log10(part, out=part)
-    return gains.ravel()
-
-
 def _token_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each word of a partition with its count in training texts (0 if only in others), then their class pairs."""
-    seen: Counter = Counter()
-    others: set = set()
-    pairs = np.zeros(CLASSES**2, np.int64)
-
-    def flush() -> pd.DataFrame:
-        words = [*seen, *(others - seen.keys())]
-        out = pd.DataFrame({"word": words, "pair": -1, "n": [seen[w] for w in words]})
-        seen.clear()
-        others.clear()
-        return out
+    """Each word of a partition with its count in training texts (0 if only in others), then their word pairs."""
+    places: dict = {}
+    codes: list = []
+    held = 0
+
+    def flush() -> Iterator[pd.DataFrame]:
+        words = np.empty(len(places), object)
+        words[:] = list(places)
+        pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *codes]), return_counts=True)
+        before, own = pairs >> 32, pairs & 0xFFFFFFFF
+        yield pd.DataFrame({"before": None, "word": words, "n": np.bincount(own, n, len(words)).astype(np.int64)})
+        yield pd.DataFrame({"before": words[before], "word": words[own], "n": n})
+        places.clear()
+        codes.clear()
 
     for batch in batches:
         for text, learn in zip(batch["text"], batch["learn"]):
-            words = tokens(text)
-            (seen if learn else others).update(words)
+            at = np.array([places.setdefault(word, len(places)) for word in [END, *tokens(text)]])
             if learn:
-                np.add.at(pairs, class_pairs(words), 1)
-            if len(seen) + len(others) > HELD_WORDS:
-                yield flush()
-    yield flush()
-    found = np.flatnonzero(pairs)
-    yield pd.DataFrame({"word": None, "pair": found, "n": pairs[found]})
+                codes.append(at[:-1] << 32 | at[1:])
+                held += len(at)
+            if len(places) > HELD_WORDS or held > HELD_TOKENS:
+                yield from flush()
+                held = 0
+    yield from flush()
 
 
 def _spelling_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,15 +171,59 @@ def _spelling_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"code": found, "n": np.bincount(at, times).astype(np.int64)})
 
 
+def seat_contexts(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Seat the words that follow each word, given their probabilities by themselves.
+
+    ``pairs``: ``before``, ``word`` and how often (``n``) the word follows;
+    ``words``: ``word`` and ``log_p``. Returns the contexts (``before`` and
+    ``log_rest``, the log of the share left to their parent) and the pairs with
+    ``gain``: log of how much likelier the word is there than by that share alone.
+    """
+    pairs = t.staged(pairs.join(words.select("word", "log_p"), "word"), "context-pairs")
+    once, twice = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    discount = discount_of(once, twice)
+    # One customer sits at one table in every sweep.
+    fixed = pairs.where("n = 1").withColumn("mean", F.lit(1.0))
+    alone = fixed.groupBy("before").agg(F.count("*").alias("tables"))
+    state = pairs.where("n > 1").select("*", F.lit(1).cast("long").alias("tables"), F.lit(0.0).alias("mean"))
+    schema = state.schema
+    for sweep in range(BURN_IN + SAMPLES):
+        opened = state.groupBy("before").agg(F.sum("tables").alias("tables")).unionByName(alone)
+
+        def resample(batches: Iterator[pd.DataFrame], sweep: int = sweep) -> Iterator[pd.DataFrame]:
+            for at, batch in enumerate(batches):
+                counts = batch["n"].to_numpy()
+                pull = (CONTEXT_STRENGTH + discount * batch.pop("opened").to_numpy()) * np.exp(batch["log_p"].to_numpy())
+                tables = seat(counts, pull, discount, np.random.default_rng([sweep, at, len(batch), int(counts.sum())]))
+                if sweep >= BURN_IN:
+                    batch["mean"] += tables / SAMPLES
+                yield batch.assign(tables=tables)
+
+        state = t.staged(
+            state.join(opened.groupBy("before").agg(F.sum("tables").alias("opened")), "before")
+            .select(*schema.names, "opened").mapInPandas(resample, schema), "context-seating",
+        )
+    seated = fixed.unionByName(state.drop("tables"))
+    contexts = t.staged(
+        seated.groupBy("before").agg(F.sum("n").alias("n"), (CONTEXT_STRENGTH + discount * F.sum("mean")).alias("rest"))
+        .select("before", "rest", F.log(F.col("rest") / (F.col("n") + CONTEXT_STRENGTH)).alias("log_rest")), "contexts",
+    )
+    # The log of 1 + exp(more), for any size of more.
+    more = F.log((F.col("n") - discount * F.col("mean")) / F.col("rest")) - F.col("log_p")
+    gain = F.greatest(more, F.lit(0.0)) + F.log1p(F.exp(-F.abs(more)))
+    return contexts.drop("rest"), t.staged(seated.join(contexts, "before").select("before", "word", "n", gain.alias("gain")), "gains")
+
+
 @dataclass
 class Model:
-    """``words``: every word with ``n`` (training count) and ``log_p`` (log of its probability without a context).
+    """``words``: every word with ``n`` (training count), ``log_p`` (log of its probability without a context)
+    and ``log_rest`` (of its context, see :func:`seat_contexts`).
 
-    ``contexts``: what :func:`context_gains` returns.
+    ``pairs``: the word pairs of training texts with their ``gain``.
     """
 
     words: DataFrame
-    contexts: np.ndarray
+    pairs: DataFrame
     tokens: int
     distinct: int
 
@@ -223,10 +233,10 @@ def fit(docs: DataFrame, learn: Column, text: str = "text") -> Model:
     spark = docs.sparkSession
     counted = t.staged(
         docs.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-        .mapInPandas(_token_counts, "word binary, pair int, n long").groupBy("word", "pair").agg(F.sum("n").alias("n")),
+        .mapInPandas(_token_counts, "before binary, word binary, n long").groupBy("before", "word").agg(F.sum("n").alias("n")),
         "token-counts",
     )
-    words = counted.where("word IS NOT NULL").select("word", "n")
+    words = counted.where("before IS NULL").select("word", "n")
     total, distinct, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
@@ -254,19 +264,18 @@ def fit(docs: DataFrame, learn: Column, text: str = "text") -> Model:
                 yield batch.assign(tables=tables)
 
         state = t.staged(state.mapInPandas(resample, state.schema), "seating")
-    held = state.groupBy((F.crc32("word") % CLASSES).alias("class")).agg(F.sum(F.exp("log_p")).alias("p")).toPandas()
-    shares = np.full(CLASSES, max(0.0, 1 - held["p"].sum()) / CLASSES)  # unknown words spread evenly
-    shares[held["class"].to_numpy(int)] += held["p"]
-    found = counted.where("word IS NULL").select("pair", "n").toArrow()  # as columns, without an object for each row
-    pairs, counts = found["pair"].to_numpy(), found["n"].to_numpy()
-    order = np.argsort(pairs)
-    contexts = context_gains(pairs[order].astype(np.int64), counts[order], shares, np.random.default_rng(BURN_IN))
-    return Model(state.select("word", "n", "log_p"), contexts, total, distinct)
+    contexts, pairs = seat_contexts(counted.where("before IS NOT NULL"), state)
+    # A word that nothing followed leaves all to the parent.
+    words = state.join(contexts.withColumnRenamed("before", "word"), "word", "left").select(
+        "word", "n", "log_p", F.coalesce("log_rest", F.lit(0.0)).alias("log_rest")
+    )
+    return Model(t.staged(words, "words"), pairs, total, distinct)
 
 
 _SUMS = T.StructType([T.StructField(name, kind) for name, kind in (
     ("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base", T.DoubleType()), ("score", T.DoubleType()),
-    ("words", T.ArrayType(T.BinaryType())), ("times", T.ArrayType(T.IntegerType())))])
+    ("words", T.ArrayType(T.BinaryType())), ("times", T.ArrayType(T.IntegerType())),
+    ("before", T.ArrayType(T.BinaryType())), ("after", T.ArrayType(T.BinaryType())), ("pair_times", T.ArrayType(T.IntegerType())))])
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -277,35 +286,45 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     frequencies with one added to each count), ``score`` (the model) and
     ``perplexity``. NULL counts as an empty text, which has its end only.
 
-    Contexts and the few frequent words are summed where the text is read; the
-    others are joined with the word table. No such word has more than one in ``FREQUENT``
-    tokens, so the join has no large keys.
+    Every token of a text, its end included, is once a word and once the context
+    of another, so both are looked up together. The few frequent words and pairs
+    are summed where the text is read; the others are joined with their tables.
+    None of them has more than one in ``FREQUENT`` tokens, so the joins have no large keys.
     """
     spread = model.tokens + model.distinct + 1
     words = model.words.select(
         "word", "n", (F.col("n") > 0).cast("long").alias("known"),
-        F.log10((F.col("n") + 1) / F.lit(float(spread))).alias("base"), (F.col("log_p") / F.lit(float(np.log(10)))).alias("score"),
+        F.log10((F.col("n") + 1) / F.lit(float(spread))).alias("base"), ((F.col("log_p") + F.col("log_rest")) / LN_10).alias("score"),
     )
+    pairs = model.pairs.select("before", "word", "n", (F.col("gain") / LN_10).alias("gain"))
     frequent = F.col("n") * FREQUENT > model.tokens
-    table = words.where(frequent).toPandas()
+    table, gains = words.where(frequent).toPandas(), pairs.where(frequent).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (dict(zip(table["word"], range(len(table)))), table["base"].to_numpy(), table["score"].to_numpy(), model.contexts)
+        (dict(zip(table["word"], range(len(table)))), table["base"].to_numpy(), table["score"].to_numpy(),
+         dict(zip(zip(gains["before"], gains["word"]), gains["gain"])))
     )
 
     @pandas_udf(_SUMS)
     def sums(texts: pd.Series) -> pd.DataFrame:
-        places, base, score, contexts = shared.value
+        places, base, score, gains = shared.value
         rows = []
         for x in texts:
             words = tokens(x)
-            context = contexts[class_pairs(words)].sum(dtype=np.float64)
+            gain, others = 0.0, []
+            for pair, often in Counter(word_pairs(words)).items():
+                if pair in gains:
+                    gain += often * gains[pair]
+                else:
+                    others.append((*pair, often))
+            before, after, often = zip(*others) if others else ((), (), ())
             found = Counter(words)
             at = np.array([places.get(word, -1) for word in found])
             times = np.fromiter(found.values(), np.int64, len(found))
             here = at >= 0
             known, n = at[here], times[here]
             rare = [word for word, yes in zip(found, here) if not yes]
-            rows.append((times.sum(), n.sum(), n @ base[known], n @ score[known] + context, rare, times[~here].astype(np.int32)))
+            rows.append((times.sum(), n.sum(), n @ base[known], n @ score[known] + gain, rare, times[~here].astype(np.int32),
+                         before, after, often))
         return pd.DataFrame(rows, columns=_SUMS.names)
 
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != text])
@@ -313,10 +332,15 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         docs.select(t.whole_row(kept), F.monotonically_increasing_id().alias("id"), sums(text).alias("sums")), "text-sums"
     )
     rare = rows.select("id", F.inline(F.arrays_zip("sums.words", "sums.times")).alias("word", "times"))
-    rare = (
-        rare.join(words.where(~frequent).drop("n"), "word").groupBy("id")
-        .agg(*[F.sum(F.col("times") * F.col(c)).alias(f"rare_{c}") for c in ("known", "base", "score")])
+    rare = rare.join(words.where(~frequent).drop("n"), "word").select(
+        "id", *[(F.col("times") * F.col(c)).alias(c) for c in ("known", "base", "score")]
     )
+    after = rows.select("id", F.inline(F.arrays_zip("sums.before", "sums.after", "sums.pair_times")).alias("before", "word", "times"))
+    after = after.join(pairs.where(~frequent).drop("n"), ["before", "word"]).select(
+        "id", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), (F.col("times") * F.col("gain")).alias("score")
+    )
+    rare = rare.unionByName(after).groupBy("id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
+
     def both(sums: str, rare: str) -> Column:
         return F.col(f"sums.{sums}") + F.coalesce(rare, F.lit(0))
 
