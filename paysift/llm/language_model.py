@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from paysift.llm import tables as t
+from paysift.sources import fs
 
 # Ends a text; no word is empty.
 END = b""
@@ -179,7 +180,8 @@ def seat_contexts(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFr
     ``log_rest``, the log of the share left to their parent) and the pairs with
     ``gain``: log of how much likelier the word is there than by that share alone.
     """
-    pairs = t.staged(pairs.join(words.select("word", "log_p"), "word"), "context-pairs")
+    spark = pairs.sparkSession
+    pairs, pairs_path = t.stage(pairs.join(words.select("word", "log_p"), "word"), "context-pairs")
     once, twice = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = discount_of(once, twice)
     # One customer sits at one table in every sweep.
@@ -187,6 +189,8 @@ def seat_contexts(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFr
     alone = fixed.groupBy("before").agg(F.count("*").alias("tables"))
     state = pairs.where("n > 1").select("*", F.lit(1).cast("long").alias("tables"), F.lit(0.0).alias("mean"))
     schema = state.schema
+    # Work tables to remove: that of the pairs at the end, that of a sweep after the next one.
+    old = [pairs_path]
     for sweep in range(BURN_IN + SAMPLES):
         opened = state.groupBy("before").agg(F.sum("tables").alias("tables")).unionByName(alone)
 
@@ -199,10 +203,13 @@ def seat_contexts(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFr
                     batch["mean"] += tables / SAMPLES
                 yield batch.assign(tables=tables)
 
-        state = t.staged(
+        state, path = t.stage(
             state.join(opened.groupBy("before").agg(F.sum("tables").alias("opened")), "before")
             .select(*schema.names, "opened").mapInPandas(resample, schema), "context-seating",
         )
+        if sweep:
+            fs.remove(spark, old.pop())
+        old.append(path)
     seated = fixed.unionByName(state.drop("tables"))
     contexts = t.staged(
         seated.groupBy("before").agg(F.sum("n").alias("n"), (CONTEXT_STRENGTH + discount * F.sum("mean")).alias("rest"))
@@ -211,7 +218,10 @@ def seat_contexts(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFr
     # The log of 1 + exp(more), for any size of more.
     more = F.log((F.col("n") - discount * F.col("mean")) / F.col("rest")) - F.col("log_p")
     gain = F.greatest(more, F.lit(0.0)) + F.log1p(F.exp(-F.abs(more)))
-    return contexts.drop("rest"), t.staged(seated.join(contexts, "before").select("before", "word", "n", gain.alias("gain")), "gains")
+    gains = t.staged(seated.join(contexts, "before").select("before", "word", "n", gain.alias("gain")), "gains")
+    for path in old:
+        fs.remove(spark, path)
+    return contexts.drop("rest"), gains
 
 
 @dataclass
@@ -231,7 +241,7 @@ class Model:
 def fit(docs: DataFrame, learn: Column, text: str = "text") -> Model:
     """Model learned from the rows where ``learn`` holds; the words of all rows get a probability."""
     spark = docs.sparkSession
-    counted = t.staged(
+    counted, counted_path = t.stage(
         docs.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
         .mapInPandas(_token_counts, "before binary, word binary, n long").groupBy("before", "word").agg(F.sum("n").alias("n")),
         "token-counts",
@@ -242,6 +252,7 @@ def fit(docs: DataFrame, learn: Column, text: str = "text") -> Model:
     ).first()
     discount = discount_of(once, twice)
     state = words.select("word", "n", F.least("n", F.lit(1)).cast("long").alias("tables"), F.lit(float("-inf")).alias("log_p"))
+    old = [counted_path]
     for sweep in range(BURN_IN + SAMPLES):
         spelled = (
             state.where("tables > 0").mapInPandas(_spelling_counts, "code long, n long")
@@ -263,13 +274,19 @@ def fit(docs: DataFrame, learn: Column, text: str = "text") -> Model:
                     batch["log_p"] = np.logaddexp(batch["log_p"], np.logaddexp(own, parent) - np.log((total + STRENGTH) * SAMPLES))
                 yield batch.assign(tables=tables)
 
-        state = t.staged(state.mapInPandas(resample, state.schema), "seating")
+        state, path = t.stage(state.mapInPandas(resample, state.schema), "seating")
+        if sweep:
+            fs.remove(spark, old.pop())
+        old.append(path)
     contexts, pairs = seat_contexts(counted.where("before IS NOT NULL"), state)
     # A word that nothing followed leaves all to the parent.
     words = state.join(contexts.withColumnRenamed("before", "word"), "word", "left").select(
         "word", "n", "log_p", F.coalesce("log_rest", F.lit(0.0)).alias("log_rest")
     )
-    return Model(t.staged(words, "words"), pairs, total, distinct)
+    words = t.staged(words, "words")
+    for path in old:
+        fs.remove(spark, path)
+    return Model(words, pairs, total, distinct)
 
 
 _SUMS = T.StructType([T.StructField(name, kind) for name, kind in (

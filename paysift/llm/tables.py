@@ -21,9 +21,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     size: a later join broadcasts the table only under
     ``spark.sql.autoBroadcastJoinThreshold``.
     """
+    return stage(df, name)[0]
+
+
+def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """As :func:`staged`, with the path, so that the caller can remove the table once nothing reads it any more."""
     path = fs.new_work_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
 def whole_row(df: DataFrame) -> Column:
