@@ -11,14 +11,19 @@ then the words after each word are seated given the word model. Predictive
 probabilities are averaged over sweeps.
 
 The counts of words and word pairs grow with the corpus and stay in tables; only
-the spelling counts, at most one per three bytes, meet in one place.
+the spelling counts, at most one per three bytes, meet in one place. Word pairs
+take many times the room of the texts while Spark shuffles them, so a large
+corpus has its contexts dealt into parts that are summed, seated and looked up
+one after the other.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -41,6 +46,8 @@ STRENGTH = 1.0
 CONTEXT_STRENGTH = 100.0
 # Distinct words, and tokens, that a task counts before it passes them on.
 HELD_WORDS, HELD_TOKENS = 300_000, 2_000_000
+# Parts that the contexts are dealt into, and the tokens up to which one part holds all.
+PARTS, UNDIVIDED = 6, 1_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -172,18 +179,23 @@ def _spelling_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"code": found, "n": np.bincount(at, times).astype(np.int64)})
 
 
-def seat_contexts(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pair_discount(pairs: DataFrame) -> float:
+    """Discount of the contexts whose ``pairs`` these are."""
+    return discount_of(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+
+
+def seat_contexts(pairs: DataFrame, words: DataFrame, discount: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Seat the words that follow each word, given their probabilities by themselves.
 
     ``pairs``: ``before``, ``word`` and how often (``n``) the word follows;
-    ``words``: ``word`` and ``log_p``. Returns the contexts (``before`` and
-    ``log_rest``, the log of the share left to their parent) and the pairs with
-    ``gain``: log of how much likelier the word is there than by that share alone.
+    ``words``: ``word`` and ``log_p``; ``discount``: that of ``pairs`` if not given.
+    Returns the contexts (``before`` and ``log_rest``, the log of the share left to
+    their parent) and the pairs with ``gain``: log of how much likelier the word is
+    there than by that share alone.
     """
     spark = pairs.sparkSession
     pairs, pairs_path = t.stage(pairs.join(words.select("word", "log_p"), "word"), "context-pairs")
-    once, twice = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = discount_of(once, twice)
+    discount = pair_discount(pairs) if discount is None else discount
     # One customer sits at one table in every sweep.
     fixed = pairs.where("n = 1").withColumn("mean", F.lit(1.0))
     alone = fixed.groupBy("before").agg(F.count("*").alias("tables"))
@@ -229,30 +241,40 @@ class Model:
     """``words``: every word with ``n`` (training count), ``log_p`` (log of its probability without a context)
     and ``log_rest`` (of its context, see :func:`seat_contexts`).
 
-    ``pairs``: the word pairs of training texts with their ``gain``.
+    ``pairs``: the word pairs of training texts with their ``gain``, in parts by :func:`crc32` of ``before``.
     """
 
     words: DataFrame
-    pairs: DataFrame
+    pairs: list[DataFrame]
     tokens: int
     distinct: int
 
 
 def fit(docs: DataFrame, learn: Column, text: str = "text") -> Model:
     """Model learned from the rows where ``learn`` holds; the words of all rows get a probability."""
-    spark = docs.sparkSession
-    counted, counted_path = t.stage(
-        docs.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-        .mapInPandas(_token_counts, "before binary, word binary, n long").groupBy("before", "word").agg(F.sum("n").alias("n")),
-        "token-counts",
-    )
-    words = counted.where("before IS NULL").select("word", "n")
+    with t.little_disk(docs.sparkSession):
+        return _fit(docs.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")))
+
+
+def _fit(texts: DataFrame) -> Model:
+    spark = texts.sparkSession
+    # Counted by task, so the texts are read once; every part is then summed by itself.
+    counted, counted_path = t.stage(texts.mapInPandas(_token_counts, "before binary, word binary, n long"), "token-counts")
+    known = counted.where("before IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    parts = PARTS if known > UNDIVIDED else 1
+    dealt = F.crc32(F.coalesce("before", "word")) % parts
+    counts = [
+        t.stage(counted.where(dealt == part).groupBy("before", "word").agg(F.sum("n").alias("n")), "part-counts") for part in range(parts)
+    ]
+    fs.remove(spark, counted_path)
+    both = reduce(DataFrame.unionByName, [found for found, _ in counts])
+    words = both.where("before IS NULL").select("word", "n")
     total, distinct, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
     discount = discount_of(once, twice)
     state = words.select("word", "n", F.least("n", F.lit(1)).cast("long").alias("tables"), F.lit(float("-inf")).alias("log_p"))
-    old = [counted_path]
+    old = []
     for sweep in range(BURN_IN + SAMPLES):
         spelled = (
             state.where("tables > 0").mapInPandas(_spelling_counts, "code long, n long")
@@ -275,24 +297,28 @@ def fit(docs: DataFrame, learn: Column, text: str = "text") -> Model:
                 yield batch.assign(tables=tables)
 
         state, path = t.stage(state.mapInPandas(resample, state.schema), "seating")
-        if sweep:
+        if old:
             fs.remove(spark, old.pop())
         old.append(path)
-    contexts, pairs = seat_contexts(counted.where("before IS NOT NULL"), state)
+    discount = pair_discount(both.where("before IS NOT NULL"))
+    contexts, gains = [], []
+    for found, path in counts:
+        for seated, table in zip((contexts, gains), seat_contexts(found.where("before IS NOT NULL"), state, discount)):
+            seated.append(table)
+        fs.remove(spark, path)
     # A word that nothing followed leaves all to the parent.
-    words = state.join(contexts.withColumnRenamed("before", "word"), "word", "left").select(
+    words = state.join(reduce(DataFrame.unionByName, contexts).withColumnRenamed("before", "word"), "word", "left").select(
         "word", "n", "log_p", F.coalesce("log_rest", F.lit(0.0)).alias("log_rest")
     )
     words = t.staged(words, "words")
     for path in old:
         fs.remove(spark, path)
-    return Model(words, pairs, total, distinct)
+    return Model(words, gains, total, distinct)
 
 
 _SUMS = T.StructType([T.StructField(name, kind) for name, kind in (
     ("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base", T.DoubleType()), ("score", T.DoubleType()),
-    ("words", T.ArrayType(T.BinaryType())), ("times", T.ArrayType(T.IntegerType())),
-    ("before", T.ArrayType(T.BinaryType())), ("after", T.ArrayType(T.BinaryType())), ("pair_times", T.ArrayType(T.IntegerType())))])
+    ("words", T.ArrayType(T.BinaryType())), ("times", T.ArrayType(T.IntegerType())))])
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -308,17 +334,31 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     are summed where the text is read; the others are joined with their tables.
     None of them has more than one in ``FREQUENT`` tokens, so the joins have no large keys.
     """
+    with t.little_disk(docs.sparkSession):
+        rows, rare = _sums(docs, model, text)
+    rare = rare.groupBy("id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
+
+    def both(sums: str, rare: str) -> Column:
+        return F.col(f"sums.{sums}") + F.coalesce(rare, F.lit(0))
+
+    return rows.join(rare, "id", "left").select(
+        "row", "sums.n_tokens", both("n_known", "rare_known").alias("n_known"), both("base", "rare_base").alias("base_score"),
+        both("score", "rare_score").alias("score"),
+    ).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+
+
+def _sums(docs: DataFrame, model: Model, text: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with the sums over their frequent words and pairs, and by ``id`` the terms of the others."""
     spread = model.tokens + model.distinct + 1
     words = model.words.select(
         "word", "n", (F.col("n") > 0).cast("long").alias("known"),
         F.log10((F.col("n") + 1) / F.lit(float(spread))).alias("base"), ((F.col("log_p") + F.col("log_rest")) / LN_10).alias("score"),
     )
-    pairs = model.pairs.select("before", "word", "n", (F.col("gain") / LN_10).alias("gain"))
     frequent = F.col("n") * FREQUENT > model.tokens
-    table, gains = words.where(frequent).toPandas(), pairs.where(frequent).toPandas()
+    table, gains = words.where(frequent).toPandas(), reduce(DataFrame.unionByName, model.pairs).where(frequent).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(
         (dict(zip(table["word"], range(len(table)))), table["base"].to_numpy(), table["score"].to_numpy(),
-         dict(zip(zip(gains["before"], gains["word"]), gains["gain"])))
+         dict(zip(zip(gains["before"], gains["word"]), gains["gain"] / LN_10)))
     )
 
     @pandas_udf(_SUMS)
@@ -327,44 +367,48 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         rows = []
         for x in texts:
             words = tokens(x)
-            gain, others = 0.0, []
-            for pair, often in Counter(word_pairs(words)).items():
-                if pair in gains:
-                    gain += often * gains[pair]
-                else:
-                    others.append((*pair, often))
-            before, after, often = zip(*others) if others else ((), (), ())
+            gain = sum(gains.get(pair, 0.0) for pair in word_pairs(words))
             found = Counter(words)
             at = np.array([places.get(word, -1) for word in found])
             times = np.fromiter(found.values(), np.int64, len(found))
             here = at >= 0
             known, n = at[here], times[here]
             rare = [word for word, yes in zip(found, here) if not yes]
-            rows.append((times.sum(), n.sum(), n @ base[known], n @ score[known] + gain, rare, times[~here].astype(np.int32),
-                         before, after, often))
+            rows.append((times.sum(), n.sum(), n @ base[known], n @ score[known] + gain, rare, times[~here].astype(np.int32)))
         return pd.DataFrame(rows, columns=_SUMS.names)
 
+    parts = len(model.pairs)
+
+    def rare_pairs(part: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            gains = shared.value[3]
+            for batch in batches:
+                found, ids, sizes = [], batch["id"].to_numpy(), []
+                for x in batch["text"]:
+                    words = tokens(x)
+                    here = {word for word in {END, *words} if crc32(word) % parts == part}
+                    own = [pair for pair in word_pairs(words) if pair[0] in here and pair not in gains]
+                    found += own
+                    sizes.append(len(own))
+                before, word = zip(*found) if found else ((), ())
+                yield pd.DataFrame({"id": np.repeat(ids, sizes), "before": before, "word": word})
+
+        return find
+
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     rows = t.staged(
-        docs.select(t.whole_row(kept), F.monotonically_increasing_id().alias("id"), sums(text).alias("sums")), "text-sums"
+        docs.select(t.whole_row(kept), F.monotonically_increasing_id().alias("id"), sums(text).alias("sums"), F.col(text).alias("text")),
+        "text-sums",
     )
     rare = rows.select("id", F.inline(F.arrays_zip("sums.words", "sums.times")).alias("word", "times"))
     rare = rare.join(words.where(~frequent).drop("n"), "word").select(
         "id", *[(F.col("times") * F.col(c)).alias(c) for c in ("known", "base", "score")]
     )
-    after = rows.select("id", F.inline(F.arrays_zip("sums.before", "sums.after", "sums.pair_times")).alias("before", "word", "times"))
-    after = after.join(pairs.where(~frequent).drop("n"), ["before", "word"]).select(
-        "id", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), (F.col("times") * F.col("gain")).alias("score")
-    )
-    rare = rare.unionByName(after).groupBy("id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
-
-    def both(sums: str, rare: str) -> Column:
-        return F.col(f"sums.{sums}") + F.coalesce(rare, F.lit(0))
-
-    return rows.join(rare, "id", "left").select(
-        "row", "sums.n_tokens", both("n_known", "rare_known").alias("n_known"), both("base", "rare_base").alias("base_score"),
-        both("score", "rare_score").alias("score"),
-    ).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+    for part, pairs in enumerate(model.pairs):
+        after = rows.select("id", "text").mapInPandas(rare_pairs(part), "id long, before binary, word binary")
+        after = after.join(pairs.where(~frequent).drop("n"), ["before", "word"]).groupBy("id").agg((F.sum("gain") / LN_10).alias("score"))
+        rare = rare.unionByName(t.staged(after.select("id", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "score"), "pair-sums"))
+    return rows, rare
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

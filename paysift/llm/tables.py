@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.sources import fs
 
+LITTLE_DISK = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.parquet.compression.codec": "zstd"}
+
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Table ``name`` of the folder ``tables``."""
@@ -31,6 +36,23 @@ def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
+@contextmanager
+def little_disk(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark writes small tables and deletes a query's shuffle files as soon as the query ends.
+
+    For steps that are written and read back: nothing reads their shuffle files again,
+    which otherwise stay until the driver's garbage collection finds them unused.
+    """
+    before = {key: spark.conf.get(key) for key in LITTLE_DISK}
+    try:
+        for key, value in LITTLE_DISK.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct ``row``.
 
